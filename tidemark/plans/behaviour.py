@@ -1,13 +1,20 @@
-"""Shop click-stream jobs: hot items, distinct visitors and the raw readers."""
+"""User-behaviour jobs: hot items and URLs, distinct visitors, ad clicks,
+click blacklists, order timeouts and payment reconciliation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import date_of_epoch_seconds
+from tidemark.operators.detectors import click_blacklist, passing_clicks, unpaid_orders
+from tidemark.operators.joins import reconcile, unmatched_sides
+from tidemark.operators.sequences import next_step_outcomes
 from tidemark.operators.topk import hot_items, ranking_report
 from tidemark.operators.visitors import running_visitors, unique_visitors
-from tidemark.sources.files import BEHAVIOR_SCHEMA, behavior_rows, load_table
+from tidemark.operators.windows import tumbling_count
+from tidemark.sources.files import (AD_CLICK_SCHEMA, BEHAVIOR_SCHEMA, ORDER_EVENT_SCHEMA,
+                                    access_log_rows, behavior_rows, load_table)
 from tidemark.sources.sinks import publish
 from tidemark.sources.split import Split
 
@@ -130,3 +137,196 @@ READ_BEHAVIOR_SQL = """
 SELECT user_id, item_id, category_id, behavior, to_timestamp(ts) AS ts
 FROM behavior_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- access log
+
+def access_log(spark: SparkSession, table_dir: str) -> Split:
+    """Web-server log lines parsed into (ip, ts, url); bad lines set aside."""
+    return access_log_rows(load_table(spark, table_dir, "access_log"))
+
+
+def read_access_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    return access_log(spark, table_dir).rows
+
+
+def hot_urls_top3(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Three most requested URLs per one-hour window sliding by one minute."""
+    requests = access_log(spark, table_dir).rows.withColumn("ts_ms", F.unix_millis("ts"))
+    return hot_items(requests, "ts_ms", "url", n=3, size="1 hour", slide="1 minute",
+                     measure="hits")
+
+
+ACCESS_LOG_SQL = """
+WITH f AS (SELECT string_split(line, ' ') AS p FROM access_log),
+t AS (SELECT p[1] AS ip, p[7] AS url,
+             CASE WHEN len(p) >= 7 THEN try_strptime(p[4], '%d/%m/%Y:%H:%M:%S') END AS t
+      FROM f)
+SELECT ip, timezone('UTC', t) AS ts, url FROM t WHERE t IS NOT NULL
+"""
+
+READ_ACCESS_LOG_SQL = ACCESS_LOG_SQL
+
+HOT_URLS_TOP3_SQL = f"""
+WITH r AS ({ACCESS_LOG_SQL}),
+e AS (SELECT (epoch_ms(ts) // 60000 + i) * 60000 AS window_end, url
+      FROM r, range(1, 61) AS g(i)),
+c AS (SELECT window_end, url, count(*) AS hits FROM e GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY hits DESC, url) AS rank FROM c)
+SELECT window_end, CAST(rank AS INTEGER) AS rank, url, hits FROM k WHERE rank <= 3
+"""
+
+# ---------------------------------------------------------------- ad clicks
+
+def ad_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
+    return load_table(spark, table_dir, "ad_clicks", AD_CLICK_SCHEMA)
+
+
+def province_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per province in five-second windows; null provinces left out."""
+    c = clicks.where(F.col("province").isNotNull()).withColumn("ts_ms", F.col("ts") * 1000)
+    return tumbling_count(c, "ts_ms", ["province"], size="5 seconds", name="n")
+
+
+def ad_clicks_by_province(spark: SparkSession, table_dir: str) -> DataFrame:
+    return province_counts(ad_clicks(spark, table_dir))
+
+
+BLACKLIST_LIMIT = 3
+
+
+def click_blacklist_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per user, ad and UTC day: two clicks pass, the third warns, the rest drop."""
+    clicks = ad_clicks(spark, table_dir)
+    return click_blacklist(clicks, ["user_id", "ad_id"], "ts", limit=BLACKLIST_LIMIT,
+                           day=date_of_epoch_seconds("ts"))
+
+
+def blacklist_warnings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The warning output of the blacklist: one row per warned group."""
+    return click_blacklist_job(spark, table_dir).where("warned")
+
+
+def blacklist_then_geo_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Province counts over only the clicks the blacklist lets through."""
+    clicks = ad_clicks(spark, table_dir)
+    order = [F.col(c).asc_nulls_first() for c in ("ts", "province", "city")]
+    passed = passing_clicks(clicks, ["user_id", "ad_id"], order, limit=BLACKLIST_LIMIT,
+                            day=date_of_epoch_seconds("ts"))
+    return province_counts(passed)
+
+
+AD_CLICKS_BY_PROVINCE_SQL = """
+SELECT (ts * 1000 // 5000 + 1) * 5000 AS window_end, province, count(*) AS n
+FROM ad_clicks WHERE province IS NOT NULL GROUP BY ALL
+"""
+
+CLICK_BLACKLIST_SQL = """
+WITH g AS (
+  SELECT user_id, ad_id, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day, ts,
+         row_number() OVER (PARTITION BY user_id, ad_id, ts // 86400 ORDER BY ts) AS pos
+  FROM ad_clicks)
+SELECT user_id, ad_id, day, count(*) AS clicks, least(count(*), 2) AS passed,
+       count(*) >= 3 AS warned, greatest(count(*) - 3, 0) AS dropped,
+       max(CASE WHEN pos = 3 THEN ts END) AS warn_ts
+FROM g GROUP BY user_id, ad_id, day
+"""
+
+BLACKLIST_THEN_GEO_COUNTS_SQL = """
+WITH g AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, ts // 86400
+                               ORDER BY ts, province NULLS FIRST, city NULLS FIRST) AS pos
+  FROM ad_clicks)
+SELECT (ts * 1000 // 5000 + 1) * 5000 AS window_end, province, count(*) AS n
+FROM g WHERE pos <= 2 AND province IS NOT NULL GROUP BY ALL
+"""
+
+# ---------------------------------------------------------------- orders and payments
+
+ORDER_TIMEOUT_S = 5
+RECONCILE_TOLERANCE_MS = 1000
+
+
+def order_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Order actions with identical rows counted once."""
+    return load_table(spark, table_dir, "order_events", ORDER_EVENT_SCHEMA).dropDuplicates()
+
+
+def order_outcomes_all(spark: SparkSession, table_dir: str) -> DataFrame:
+    events = order_events(spark, table_dir)
+    found = next_step_outcomes(
+        events, ["order_id"], ["ts", "action", "tx_id"], "ts",
+        is_start=F.col("action") == "create", is_end=F.col("action") == "pay",
+        within=ORDER_TIMEOUT_S)
+    return found.select("order_id", F.col("ts").alias("create_ts"), "outcome",
+                        F.when(F.col("outcome") == "success", F.col("_next.ts")).alias("pay_ts"))
+
+
+def order_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per creation: success when payment directly follows within 5 s, else timeout."""
+    return order_outcomes_all(spark, table_dir)
+
+
+def order_timeouts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The timeout output of :func:`order_outcomes`."""
+    return order_outcomes_all(spark, table_dir).where(F.col("outcome") == "TimeOut")
+
+
+def unpaid_orders_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Orders with no non-create event within 5 s of their first creation."""
+    return unpaid_orders(order_events(spark, table_dir), "order_id", "action", "ts",
+                         start="create", timeout=ORDER_TIMEOUT_S)
+
+
+def payment_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Payments and provider receipts paired by transaction id within one second."""
+    pays = (load_table(spark, table_dir, "order_events", ORDER_EVENT_SCHEMA)
+            .where((F.col("action") == "pay") & F.col("tx_id").isNotNull())
+            .select("tx_id", (F.col("ts") * 1000).alias("pay_ts")))
+    receipts = load_table(spark, table_dir, "receipts").select("tx_id", F.col("ts").alias("receipt_ts"))
+    return reconcile(pays, receipts, "tx_id", "pay_ts", "receipt_ts", RECONCILE_TOLERANCE_MS)
+
+
+def unmatched_payments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Payments and receipts left without a partner, one row per side."""
+    return unmatched_sides(payment_reconciliation(spark, table_dir), "tx_id")
+
+
+ORDER_EVENTS_SQL = """
+o AS (SELECT DISTINCT * FROM order_events),
+s AS (SELECT *, lead(ts) OVER w AS n_ts, lead(action) OVER w AS n_action FROM o
+      WINDOW w AS (PARTITION BY order_id ORDER BY ts, action, tx_id NULLS FIRST))"""
+
+ORDER_OUTCOMES_SQL = f"""
+WITH {ORDER_EVENTS_SQL}
+SELECT order_id, ts AS create_ts,
+       CASE WHEN n_ts - ts < 5 AND n_action = 'pay' THEN 'success' ELSE 'TimeOut' END AS outcome,
+       CASE WHEN n_ts - ts < 5 AND n_action = 'pay' THEN n_ts END AS pay_ts
+FROM s
+WHERE action = 'create' AND (n_ts IS NULL OR n_ts - ts >= 5 OR n_action = 'pay')
+"""
+
+UNPAID_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_events),
+d AS (SELECT order_id, min(ts) + 5 AS deadline FROM o WHERE action = 'create' GROUP BY 1)
+SELECT d.order_id, d.deadline FROM d
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.order_id = d.order_id AND o.action <> 'create'
+                  AND o.ts <= d.deadline)
+"""
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH p AS (SELECT tx_id, min(ts) * 1000 AS pay_ts FROM order_events
+           WHERE action = 'pay' AND tx_id IS NOT NULL GROUP BY 1),
+r AS (SELECT tx_id, min(ts) AS receipt_ts FROM receipts GROUP BY 1)
+SELECT coalesce(p.tx_id, r.tx_id) AS tx_id, pay_ts, receipt_ts,
+       CASE WHEN pay_ts IS NULL THEN 'receipt_only' WHEN receipt_ts IS NULL THEN 'pay_only'
+            WHEN abs(receipt_ts - pay_ts) <= 1000 THEN 'matched' ELSE 'apart' END AS outcome
+FROM p FULL OUTER JOIN r ON p.tx_id = r.tx_id
+"""
+
+UNMATCHED_PAYMENTS_SQL = f"""
+WITH x AS ({PAYMENT_RECONCILIATION_SQL})
+SELECT tx_id, 'pay' AS side, pay_ts AS ts FROM x WHERE outcome <> 'matched' AND pay_ts IS NOT NULL
+UNION ALL
+SELECT tx_id, 'receipt', receipt_ts FROM x WHERE outcome <> 'matched' AND receipt_ts IS NOT NULL
+"""
