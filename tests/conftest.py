@@ -56,12 +56,19 @@ def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 6)
-    if hasattr(value, "tzinfo") and value.tzinfo is not None:
-        return value.replace(tzinfo=None)
-    return value
+def normalise(v):
+    from pyspark.sql import Row
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, Row):
+        return tuple(normalise(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(normalise(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(normalise(x) for x in v)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
 
 
 def rows_of(df) -> list[tuple]:

@@ -30,9 +30,10 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload:
     df = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     scanned = df.withColumn(out, F.lead(nxt).over(w))
-    firsts = df.groupBy(*keys, "_bucket").agg(
-        F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                       *[F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)])).alias("_first"))
+    edge = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                    *[F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)])
+    firsts = df.groupBy(*keys, "_bucket").agg(F.min(edge).alias("_first"))
+    # One row per key and bucket: the carry table grows with the time span, not the rows.
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     following = firsts.select(*keys, "_bucket", F.lead("_first").over(wb).alias("_nb"))
     joined = scanned.join(following, [*keys, "_bucket"], "left")
@@ -41,6 +42,30 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload:
     return joined.withColumn(out, F.coalesce(F.col(out), patched)).drop("_nb", "_bucket")
 
 
+def with_prev(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str],
+              bucket: Column | None = None, out: str = "_prev") -> DataFrame:
+    """Add ``out``: a struct of ``payload`` columns of the previous row of the
+    same key in ``order`` (ascending, nulls first), or null for the first row.
+    Bucketed like :func:`with_next`."""
+    keys, order, payload = list(keys), list(order), list(payload)
+    prv = F.struct(*[F.col(c) for c in payload])
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return df.withColumn(out, F.lag(prv).over(w))
+    df = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    scanned = df.withColumn(out, F.lag(prv).over(w))
+    edge = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                    *[F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)])
+    lasts = df.groupBy(*keys, "_bucket").agg(F.max(edge).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    preceding = lasts.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_pb"))
+    joined = scanned.join(preceding, [*keys, "_bucket"], "left")
+    patched = F.when(F.col("_pb").isNotNull(),
+                     F.struct(*[F.col(f"_pb._p{i}").alias(c) for i, c in enumerate(payload)]))
+    return joined.withColumn(out, F.coalesce(F.col(out), patched)).drop("_pb", "_bucket")
+
+
 def next_step_outcomes(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,
                        is_start: Column, is_end: Column, within, payload: Sequence[str] = (),
                        success: str = "success", timeout: str = "TimeOut",
