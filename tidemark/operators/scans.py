@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 def bucketed_prefix(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
                     order_cols: Sequence[str | Column], value_col: str, out_col: str,
-                    how: str = "sum", inclusive: bool = True) -> DataFrame:
+                    how: str = "sum", inclusive: bool = True, frame: str = "range") -> DataFrame:
     """Add ``out_col``: the running ``sum`` or ``max`` of ``value_col`` within each
     group in ``(bucket_col, *order_cols)`` order.
 
     ``inclusive`` includes every row that ties with the current one on the
     order (a range frame); otherwise only rows strictly before it count, which
-    needs a single numeric order column.
+    needs a single numeric order column. ``frame="rows"`` counts rows up to
+    and including the current one instead, taking tied rows one at a time.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     groups = list(group_cols)
@@ -33,7 +34,9 @@ def bucketed_prefix(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
     carries = totals.select(*groups, bucket_col,
                             agg("_bucket_total").over(earlier).alias("_carry"))
     within = Window.partitionBy(*groups, bucket_col).orderBy(*order_cols)
-    if inclusive:
+    if frame == "rows":
+        within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    elif inclusive:
         within = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         within = within.rangeBetween(Window.unboundedPreceding, -1)
