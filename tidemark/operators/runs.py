@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scans import bucketed_prefix
+from tidemark.operators.scans import bucketed_prefix, join_null_safe
 from tidemark.operators.sequences import with_prev
 
 ALERT_COLUMNS = ["start_ts", "end_ts", "length"]
@@ -36,7 +36,7 @@ def number_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], opens:
     per_run = rows.groupBy(*keys, "run_id").agg(
         F.min(F.col("_cnt") - F.col("_m")).alias("_base"),
         F.min(F.when(F.col("_m") == 1, F.col(ts))).alias("run_start"))
-    out = rows.join(per_run, [*keys, "run_id"], "left")
+    out = join_null_safe(rows, per_run, [*keys, "run_id"])
     return out.withColumn("position", F.when(F.col("_m") == 1, F.col("_cnt") - F.col("_base")).cast("int")
                           ).drop("_open", "_m", "_b", "_cnt", "_base")
 

@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``on`` treating nulls as equal (a null key is one group, as in a
+    window partition); the right side's key columns are dropped."""
+    renamed = right
+    for c in on:
+        renamed = renamed.withColumnRenamed(c, f"_r_{c}")
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in on]
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
 def bucketed_prefix(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
                     order_cols: Sequence[str | Column], value_col: str, out_col: str,
                     how: str = "sum", inclusive: bool = True, frame: str = "range") -> DataFrame:
@@ -41,7 +51,7 @@ def bucketed_prefix(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
     else:
         within = within.rangeBetween(Window.unboundedPreceding, -1)
     scanned = df.withColumn("_within", agg(value_col).over(within))
-    joined = scanned.join(carries, on=[*groups, bucket_col], how="left")
+    joined = join_null_safe(scanned, carries, [*groups, bucket_col])
     if how == "sum":
         total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
     else:

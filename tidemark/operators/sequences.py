@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.scans import join_null_safe
+
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str],
               bucket: Column | None = None, out: str = "_next") -> DataFrame:
@@ -36,7 +38,7 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload:
     # One row per key and bucket: the carry table grows with the time span, not the rows.
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     following = firsts.select(*keys, "_bucket", F.lead("_first").over(wb).alias("_nb"))
-    joined = scanned.join(following, [*keys, "_bucket"], "left")
+    joined = join_null_safe(scanned, following, [*keys, "_bucket"])
     patched = F.when(F.col("_nb").isNotNull(),
                      F.struct(*[F.col(f"_nb._p{i}").alias(c) for i, c in enumerate(payload)]))
     return joined.withColumn(out, F.coalesce(F.col(out), patched)).drop("_nb", "_bucket")
@@ -60,7 +62,7 @@ def with_prev(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload:
     lasts = df.groupBy(*keys, "_bucket").agg(F.max(edge).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     preceding = lasts.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_pb"))
-    joined = scanned.join(preceding, [*keys, "_bucket"], "left")
+    joined = join_null_safe(scanned, preceding, [*keys, "_bucket"])
     patched = F.when(F.col("_pb").isNotNull(),
                      F.struct(*[F.col(f"_pb._p{i}").alias(c) for i, c in enumerate(payload)]))
     return joined.withColumn(out, F.coalesce(F.col(out), patched)).drop("_pb", "_bucket")
@@ -82,7 +84,7 @@ def next_step_outcomes(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     cols = [ts, "_end", *[c for c in payload if c != ts]]
     nexted = with_next(flagged, keys, order, cols, bucket=bucket)
     gap = F.col(f"_next.{ts}") - F.col(ts)
-    in_time = F.col("_next").isNotNull() & (gap < F.lit(within))
+    in_time = F.col("_next").isNotNull() & F.coalesce(gap < F.lit(within), F.lit(False))
     outcome = (F.when(in_time & F.col("_next._end"), F.lit(success))
                 .when(~in_time, F.lit(timeout)))
     return (nexted.where("_start").withColumn("outcome", outcome)
