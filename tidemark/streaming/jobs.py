@@ -28,7 +28,8 @@ def _read_batches(spark: SparkSession, sink: str, columns: list[str]) -> DataFra
     return spark.read.parquet(sink).select(*columns)
 
 
-def hot_items_stream(spark: SparkSession, table_dir: str, run_id: str | None = None) -> DataFrame:
+def hot_items_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                     close: bool = True, max_files: int | None = None) -> DataFrame:
     """Hot items from the click stream read as a stream with two seconds of
     disorder; each window's top three is appended once, when the window closes.
 
@@ -37,8 +38,8 @@ def hot_items_stream(spark: SparkSession, table_dir: str, run_id: str | None = N
     end); the ranking of those closed windows is a batch job per micro-batch.
     """
     replay = Replay(spark, "hot_items_stream", run_id)
-    raw = replay.with_end_marker(replay.table_stream(table_dir, "behavior_log"),
-                                 {"user_id": 0, "item_id": 0, "behavior": VIEW, "ts": END_OF_INPUT_TS_S})
+    raw = replay.with_end_marker(replay.table_stream(table_dir, "behavior_log", max_files),
+                                 {"user_id": 0, "item_id": 0, "behavior": VIEW, "ts": END_OF_INPUT_TS_S}, close)
     views = behavior_rows(raw).rows.where((F.col("behavior") == VIEW) & F.col("item_id").isNotNull())
     counts = (views.withWatermark("ts", "2 seconds")
                    .groupBy(F.window("ts", "1 hour", "5 minutes"), "item_id")
@@ -55,7 +56,8 @@ def hot_items_stream(spark: SparkSession, table_dir: str, run_id: str | None = N
     return _read_batches(spark, sink, ["window_end", "rank", "item_id", "views"])
 
 
-def unique_visitors_stream(spark: SparkSession, table_dir: str, run_id: str | None = None) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                     close: bool = True, max_files: int | None = None) -> DataFrame:
     """Distinct visitors per ten-minute window from the click stream.
 
     State holds one entry per (window, user) until the window closes, so a
@@ -63,8 +65,8 @@ def unique_visitors_stream(spark: SparkSession, table_dir: str, run_id: str | No
     window's users are all released in one micro-batch and counted there.
     """
     replay = Replay(spark, "unique_visitors_stream", run_id)
-    raw = replay.with_end_marker(replay.table_stream(table_dir, "behavior_log"),
-                                 {"user_id": 0, "item_id": 0, "behavior": VIEW, "ts": END_OF_INPUT_TS_S})
+    raw = replay.with_end_marker(replay.table_stream(table_dir, "behavior_log", max_files),
+                                 {"user_id": 0, "item_id": 0, "behavior": VIEW, "ts": END_OF_INPUT_TS_S}, close)
     views = behavior_rows(raw).rows.where((F.col("behavior") == VIEW) & F.col("item_id").isNotNull())
     visitors = (views.withWatermark("ts", "2 seconds")
                      .groupBy(F.window("ts", "10 minutes"), "user_id").agg(F.count(F.lit(1)).alias("_n")))
@@ -79,7 +81,8 @@ def unique_visitors_stream(spark: SparkSession, table_dir: str, run_id: str | No
     return _read_batches(spark, sink, ["window_end", "uv"])
 
 
-def ad_clicks_by_province_stream(spark: SparkSession, table_dir: str, run_id: str | None = None) -> DataFrame:
+def ad_clicks_by_province_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                     close: bool = True, max_files: int | None = None) -> DataFrame:
     """Ad clicks per province in five-second windows, appended once each window closes.
 
     Event time is declared ascending: the watermark trails the greatest time
@@ -88,9 +91,9 @@ def ad_clicks_by_province_stream(spark: SparkSession, table_dir: str, run_id: st
     window is written exactly once across restarts.
     """
     replay = Replay(spark, "ad_clicks_by_province_stream", run_id)
-    raw = replay.with_end_marker(replay.table_stream(table_dir, "ad_clicks"),
+    raw = replay.with_end_marker(replay.table_stream(table_dir, "ad_clicks", max_files),
                                  {"user_id": 0, "ad_id": 0, "province": "", "city": "",
-                                  "ts": END_OF_INPUT_TS_S})
+                                  "ts": END_OF_INPUT_TS_S}, close)
     clicks = raw.where(F.col("province").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
     counts = (clicks.withWatermark("event_time", "1 millisecond")
                     .groupBy(F.window("event_time", "5 seconds"), "province")
@@ -101,7 +104,8 @@ def ad_clicks_by_province_stream(spark: SparkSession, table_dir: str, run_id: st
     return spark.read.parquet(sink).select("window_end", "province", "n")
 
 
-def click_blacklist_stream(spark: SparkSession, table_dir: str, run_id: str | None = None) -> DataFrame:
+def click_blacklist_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                     close: bool = True, max_files: int | None = None) -> DataFrame:
     """The per-day click blacklist as the clicks arrive.
 
     Counters per (user, ad, UTC day) live in checkpointed state: the warning
@@ -114,9 +118,9 @@ def click_blacklist_stream(spark: SparkSession, table_dir: str, run_id: str | No
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     replay = Replay(spark, "click_blacklist_stream", run_id)
-    raw = replay.with_end_marker(replay.table_stream(table_dir, "ad_clicks"),
+    raw = replay.with_end_marker(replay.table_stream(table_dir, "ad_clicks", max_files),
                                  {"user_id": -1, "ad_id": -1, "province": "", "city": "",
-                                  "ts": END_OF_INPUT_TS_S})
+                                  "ts": END_OF_INPUT_TS_S}, close)
     clicks = (raw.withColumn("event_time", F.timestamp_seconds("ts"))
                  .withColumn("day", date_of_epoch_seconds("ts"))
                  .withWatermark("event_time", "5 seconds"))
@@ -138,7 +142,8 @@ def click_blacklist_stream(spark: SparkSession, table_dir: str, run_id: str | No
                                        "dropped", "warn_ts"])
 
 
-def order_outcomes_stream(spark: SparkSession, table_dir: str, run_id: str | None = None) -> DataFrame:
+def order_outcomes_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                     close: bool = True, max_files: int | None = None) -> DataFrame:
     """Order timeouts detected on the stream; successes and timeouts go to
     separate outputs, and each order's state lives only until its last
     creation is decided."""
@@ -147,8 +152,8 @@ def order_outcomes_stream(spark: SparkSession, table_dir: str, run_id: str | Non
 
     replay = Replay(spark, "order_outcomes_stream", run_id)
     marker_id = "\u0000end-of-input"
-    raw = replay.with_end_marker(replay.table_stream(table_dir, "order_events"),
-                                 {"order_id": marker_id, "action": "marker", "ts": END_OF_INPUT_TS_S})
+    raw = replay.with_end_marker(replay.table_stream(table_dir, "order_events", max_files),
+                                 {"order_id": marker_id, "action": "marker", "ts": END_OF_INPUT_TS_S}, close)
     events = raw.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "5 seconds")
     out = events.select("order_id", "action", "tx_id", "ts", "event_time").groupBy("order_id") \
         .applyInPandasWithState(order_timeouts(5), ORDER_OUTPUT, ORDER_STATE, "append",
@@ -166,7 +171,8 @@ def order_outcomes_stream(spark: SparkSession, table_dir: str, run_id: str | Non
     return _read_batches(spark, successes, cols).unionByName(_read_batches(spark, timeouts, cols))
 
 
-def payment_reconciliation_stream(spark: SparkSession, table_dir: str, run_id: str | None = None) -> DataFrame:
+def payment_reconciliation_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                     close: bool = True, max_files: int | None = None) -> DataFrame:
     """Payments and receipts reconciled as both streams arrive; unmatched
     payments and unmatched receipts go to their own outputs. The result is the
     last report per transaction."""
@@ -175,11 +181,11 @@ def payment_reconciliation_stream(spark: SparkSession, table_dir: str, run_id: s
     from pyspark.sql import Window
 
     replay = Replay(spark, "payment_reconciliation_stream", run_id)
-    pays = (replay.table_stream(table_dir, "order_events")
+    pays = (replay.table_stream(table_dir, "order_events", max_files)
                   .where((F.col("action") == "pay") & F.col("tx_id").isNotNull())
                   .select("tx_id", F.lit("pay").alias("side"), (F.col("ts") * 1000).alias("ts_ms")))
-    receipts = replay.with_end_marker(replay.table_stream(table_dir, "receipts"),
-                                      {"tx_id": "\u0000end-of-input", "ts": END_OF_INPUT_TS_S * 1000})
+    receipts = replay.with_end_marker(replay.table_stream(table_dir, "receipts", max_files),
+                                      {"tx_id": "\u0000end-of-input", "ts": END_OF_INPUT_TS_S * 1000}, close)
     receipts = receipts.select("tx_id", F.lit("receipt").alias("side"), F.col("ts").alias("ts_ms"))
     both = pays.unionByName(receipts).withColumn("event_time", F.timestamp_millis("ts_ms")) \
         .withWatermark("event_time", "5 seconds")
@@ -200,7 +206,8 @@ def payment_reconciliation_stream(spark: SparkSession, table_dir: str, run_id: s
                 .select("tx_id", "pay_ts", "receipt_ts", "outcome"))
 
 
-def graded_runs_stream(spark: SparkSession, table_dir: str, run_id: str | None = None) -> DataFrame:
+def graded_runs_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                     close: bool = True, max_files: int | None = None) -> DataFrame:
     """Graded device-run alerts from raw lines arriving out of order; each alert
     is emitted once, when its hours are settled by the two-hour watermark."""
     from tidemark.plans.devices import LEVEL_MIN_LEN, SEVERITY_BOUNDS
@@ -215,8 +222,8 @@ def graded_runs_stream(spark: SparkSession, table_dir: str, run_id: str | None =
         return None
 
     replay = Replay(spark, "graded_runs_stream", run_id)
-    raw = replay.with_end_marker(replay.table_stream(table_dir, "device_lines"),
-                                 {"line": "\u0000end-of-input,2100010100,220"})
+    raw = replay.with_end_marker(replay.table_stream(table_dir, "device_lines", max_files),
+                                 {"line": "\u0000end-of-input,2100010100,220"}, close)
     rows = device_line_rows(raw).rows.withColumn("ts_ms", F.unix_millis("ts")).withWatermark("ts", "2 hours")
     out = rows.groupBy("device").applyInPandasWithState(
         graded_run_tracker(grade, LEVEL_MIN_LEN, 3_600_000), RUNS_OUTPUT, RUNS_STATE, "append",

@@ -9,8 +9,6 @@ window never closes, so it never reaches the output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,13 +29,19 @@ class Replay:
         return f"{self.root}/{name}"
 
     def table_stream(self, table_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-        """The table read as a file stream, with its stored schema."""
-        schema = self.spark.read.parquet(f"{table_dir.rstrip('/')}/{table}.parquet").schema
+        """The table read as a file stream, with its stored schema.
+
+        The table is ``<table>.parquet`` in the folder, and new data arrives
+        as further files named ``<table>.part-<n>.parquet`` beside it.
+        """
+        folder = table_dir.rstrip("/")
+        pattern = f"{table}{{.parquet,.part-*.parquet}}"
+        schema = self.spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
         reader = (self.spark.readStream.schema(schema).format("parquet")
-                      .option("pathGlobFilter", f"{table}.parquet"))
+                      .option("pathGlobFilter", pattern))
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.load(table_dir)
+        return reader.load(folder)
 
     def folder_stream(self, folder: str, like: DataFrame, max_files: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(like.schema).format("parquet")
@@ -45,11 +49,17 @@ class Replay:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.load(folder)
 
-    def with_end_marker(self, stream: DataFrame, marker: dict) -> DataFrame:
-        """``stream`` followed by a one-row end-of-input marker with the given values."""
+    def with_end_marker(self, stream: DataFrame, marker: dict, close: bool = True) -> DataFrame:
+        """``stream`` joined by a marker source; with ``close`` the one-row
+        end-of-input marker (given values, others null) is placed in it, so
+        this run ends the input. Without it the source stays empty and a later
+        run of the same job can still add data and then close."""
         folder = f"{self.root}/end_marker"
         row = {f.name: marker.get(f.name) for f in stream.schema}
-        self.spark.createDataFrame([row], stream.schema).coalesce(1).write.mode("ignore").parquet(folder)
+        marker_df = self.spark.createDataFrame([row], stream.schema).coalesce(1)
+        marker_df.limit(0).write.mode("ignore").parquet(folder)
+        if close:
+            marker_df.write.mode("append").parquet(folder)
         return stream.unionByName(self.folder_stream(folder, stream))
 
     def run(self, writer: DataStreamWriter, timeout_s: int = 3600) -> None:
@@ -58,6 +68,3 @@ class Replay:
         query.awaitTermination(timeout_s)
         if query.exception() is not None:
             raise query.exception()
-
-    def batch_writer(self, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-        return write
