@@ -2,7 +2,7 @@
 
 Streams are read from the folder with the table's own schema. For a bounded
 replay, an end-of-input marker (one row far in the future of event time that
-passes the job's filters) is read alongside the data: it moves the watermark
+passes the job's filters) is delivered after all data: it moves the watermark
 past every real window and timer, so that all of them close, and its own
 window never closes, so it never reaches the output.
 """
@@ -22,6 +22,8 @@ class Replay:
 
     def __init__(self, spark: SparkSession, name: str, run_id: str | None = None):
         self.spark = spark
+        self._marker = None
+        self._close = False
         self.root = job_folder(spark, name, run_id)
         self.checkpoint = f"{self.root}/checkpoint"
 
@@ -50,20 +52,33 @@ class Replay:
         return reader.load(folder)
 
     def with_end_marker(self, stream: DataFrame, marker: dict, close: bool = True) -> DataFrame:
-        """``stream`` joined by a marker source; with ``close`` the one-row
-        end-of-input marker (given values, others null) is placed in it, so
-        this run ends the input. Without it the source stays empty and a later
-        run of the same job can still add data and then close."""
+        """``stream`` joined by an end-of-input source, empty at first.
+
+        With ``close``, :meth:`run` places the one-row marker (the given
+        values, others null) in that source after all data has been
+        processed, and processes it in a further micro-batch. Without it the
+        source stays empty, and a later run of the same job can add data and
+        then close.
+        """
         folder = f"{self.root}/end_marker"
         row = {f.name: marker.get(f.name) for f in stream.schema}
-        marker_df = self.spark.createDataFrame([row], stream.schema).coalesce(1)
-        marker_df.limit(0).write.mode("ignore").parquet(folder)
-        if close:
-            marker_df.write.mode("append").parquet(folder)
+        self._marker = (self.spark.createDataFrame([row], stream.schema).coalesce(1), folder)
+        self._close = close
+        self._marker[0].limit(0).write.mode("ignore").parquet(folder)
         return stream.unionByName(self.folder_stream(folder, stream))
 
     def run(self, writer: DataStreamWriter, timeout_s: int = 3600) -> None:
-        """Start with the run's checkpoint, process everything available, stop."""
+        """Start with the run's checkpoint, process everything available, stop;
+        then, when closing, deliver the end-of-input marker the same way."""
+        self._run_once(writer, timeout_s)
+        marker = self._marker
+        if marker is not None and self._close:
+            frame, folder = marker
+            if self.spark.read.parquet(folder).limit(1).count() == 0:
+                frame.write.mode("append").parquet(folder)
+                self._run_once(writer, timeout_s)
+
+    def _run_once(self, writer: DataStreamWriter, timeout_s: int) -> None:
         query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
         query.awaitTermination(timeout_s)
         if query.exception() is not None:
