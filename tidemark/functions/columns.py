@@ -61,10 +61,9 @@ def pane_window_ends(pane_start_ms: str | Column, pane_ms: int, size_ms: int,
     counts expanded, instead of expanding every row.
     """
     p = _col(pane_start_ms)
-    first_start = ceil_to(p + F.lit(pane_ms - size_ms), slide_ms)
-    last_start = floor_to(p, slide_ms)
-    starts = F.sequence(first_start, last_start, F.lit(slide_ms).cast("long"))
-    return F.transform(starts, lambda s: s + F.lit(size_ms))
+    first_end = ceil_to(p + F.lit(pane_ms - size_ms), slide_ms) + F.lit(size_ms)
+    last_end = floor_to(p, slide_ms) + F.lit(size_ms)
+    return F.sequence(first_end, last_end, F.lit(slide_ms).cast("long"))
 
 
 def date_of_epoch_seconds(ts_s: str | Column) -> Column:
