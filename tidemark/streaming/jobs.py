@@ -105,16 +105,19 @@ def ad_clicks_by_province_stream(spark: SparkSession, table_dir: str, run_id: st
 
 
 def click_blacklist_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
-                     close: bool = True, max_files: int | None = None) -> DataFrame:
+                           close: bool = True, max_files: int | None = None,
+                           state_slots: int = 256) -> DataFrame:
     """The per-day click blacklist as the clicks arrive.
 
     Counters per (user, ad, UTC day) live in checkpointed state: the warning
     is emitted once, when the third click arrives, to the warning output; the
     day's final counts are emitted once the watermark passes the end of the
-    day, and the state is cleared then.
+    day, and the state is cleared then. Groups share ``state_slots`` hashed
+    state slots (fixed once the checkpoint exists), each updated with
+    vectorised pandas code, so Python is entered per slot, not per group;
+    size it so a slot holds a few hundred of a day's groups.
     """
-    from tidemark.functions import date_of_epoch_seconds
-    from tidemark.streaming.stateful import BLACKLIST_OUTPUT, BLACKLIST_STATE, blacklist_counter
+    from tidemark.streaming.stateful import BLACKLIST_OUTPUT, BLACKLIST_SLOT_STATE, blacklist_slots
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     replay = Replay(spark, "click_blacklist_stream", run_id)
@@ -122,11 +125,12 @@ def click_blacklist_stream(spark: SparkSession, table_dir: str, run_id: str | No
                                  {"user_id": -1, "ad_id": -1, "province": "", "city": "",
                                   "ts": END_OF_INPUT_TS_S}, close)
     clicks = (raw.withColumn("event_time", F.timestamp_seconds("ts"))
-                 .withColumn("day", date_of_epoch_seconds("ts"))
+                 .withColumn("day_n", F.floor(F.col("ts") / 86400).cast("long"))
+                 .withColumn("_slot", F.pmod(F.xxhash64("user_id", "ad_id", "day_n"), F.lit(state_slots)))
                  .withWatermark("event_time", "5 seconds"))
-    out = clicks.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        blacklist_counter(3), BLACKLIST_OUTPUT, BLACKLIST_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    out = clicks.select("_slot", "user_id", "ad_id", "day_n", "ts", "event_time").groupBy("_slot") \
+        .applyInPandasWithState(blacklist_slots(3), BLACKLIST_OUTPUT, BLACKLIST_SLOT_STATE, "append",
+                                GroupStateTimeout.EventTimeTimeout)
     sink, warnings = replay.sink(), replay.sink("warnings")
 
     def write(batch: DataFrame, batch_id: int) -> None:

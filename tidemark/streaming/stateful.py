@@ -18,11 +18,6 @@ from pyspark.sql.types import (ArrayType, BooleanType, DateType, LongType, Strin
 
 DAY_MS = 86_400_000
 
-BLACKLIST_STATE = StructType([
-    StructField("clicks", LongType()),
-    StructField("earliest", ArrayType(LongType())),
-    StructField("warned", BooleanType()),
-])
 BLACKLIST_OUTPUT = StructType([
     StructField("kind", StringType()),
     StructField("user_id", LongType()),
@@ -36,43 +31,6 @@ BLACKLIST_OUTPUT = StructType([
 ])
 
 
-def blacklist_counter(limit: int):
-    """Per (user, ad, day): count clicks, keep the ``limit`` earliest times,
-    warn once when the count reaches ``limit``, and report the day's final
-    counts when the day has ended (then clear the state)."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, ad_id, day = key
-        if state.exists:
-            clicks, earliest, warned = state.get
-            earliest = list(earliest)
-        else:
-            clicks, earliest, warned = 0, [], False
-
-        def row(kind: str) -> pd.DataFrame:
-            warn_ts = earliest[limit - 1] if clicks >= limit else None
-            return pd.DataFrame([{
-                "kind": kind, "user_id": user_id, "ad_id": ad_id, "day": day, "clicks": clicks,
-                "passed": min(clicks, limit - 1), "warned": clicks >= limit,
-                "dropped": max(clicks - limit, 0), "warn_ts": warn_ts}])
-
-        if state.hasTimedOut:
-            state.remove()
-            yield row("final")
-            return
-        for pdf in batches:
-            clicks += len(pdf)
-            earliest = sorted(earliest + [int(t) for t in pdf["ts"]])[:limit]
-        if clicks >= limit and not warned:
-            warned = True
-            yield row("warning")
-        state.update((clicks, earliest, warned))
-        day_end = (pd.Timestamp(day).value // 1_000_000) + DAY_MS
-        state.setTimeoutTimestamp(max(day_end, state.getCurrentWatermarkMs() + 1))
-
-    return step
-
-
 ORDER_STATE = StructType([
     StructField("ts", ArrayType(LongType())),
     StructField("action", ArrayType(StringType())),
@@ -263,3 +221,86 @@ def graded_run_tracker(grade, min_len: dict[str, int], step_ms: int):
             yield pd.DataFrame(alerts, columns=[f.name for f in RUNS_OUTPUT])
 
     return step
+
+
+BLACKLIST_SLOT_STATE = StructType([
+    StructField("user_id", ArrayType(LongType())),
+    StructField("ad_id", ArrayType(LongType())),
+    StructField("day", ArrayType(LongType())),
+    StructField("clicks", ArrayType(LongType())),
+    StructField("earliest", ArrayType(ArrayType(LongType()))),
+    StructField("warned", ArrayType(BooleanType())),
+])
+_GROUP = ["user_id", "ad_id", "day"]
+
+
+def blacklist_slots(limit: int):
+    """The click blacklist with many (user, ad, day) groups per state slot.
+
+    Groups are hashed into a fixed number of slots; each slot's state holds
+    the open groups' counters column-wise, and every call updates all its
+    groups with vectorised pandas operations, so Python runs once per slot
+    and micro-batch rather than once per group. Per group: the click count,
+    the ``limit`` earliest click times, and whether the warning has gone out.
+    A group's final row is emitted, and the group dropped, once the watermark
+    has passed the end of its day. The slot's timer is its earliest open day end.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        if state.exists:
+            uid, ad, day, clicks, earliest, warned = state.get
+            groups = pd.DataFrame({"user_id": uid, "ad_id": ad, "day": day, "clicks": clicks,
+                                   "earliest": [list(e) for e in earliest], "warned": warned})
+        else:
+            groups = pd.DataFrame({"user_id": pd.Series(dtype="int64"), "ad_id": pd.Series(dtype="int64"),
+                                   "day": pd.Series(dtype="int64"), "clicks": pd.Series(dtype="int64"),
+                                   "earliest": pd.Series(dtype="object"), "warned": pd.Series(dtype="bool")})
+        frames = [] if state.hasTimedOut else [b for b in batches if len(b)]
+        out = []
+        if frames:
+            new = pd.concat(frames, ignore_index=True)[["user_id", "ad_id", "day_n", "ts"]].rename(
+                columns={"day_n": "day"})
+            old_times = groups[_GROUP + ["earliest"]].explode("earliest").dropna().rename(
+                columns={"earliest": "ts"})
+            times = pd.concat([old_times.astype({"ts": "int64"}), new[_GROUP + ["ts"]]], ignore_index=True)
+            first = (times.sort_values("ts", kind="stable").groupby(_GROUP, sort=False).head(limit)
+                          .groupby(_GROUP, sort=False)["ts"].agg(list).rename("earliest"))
+            counts = new.groupby(_GROUP, sort=False).size().rename("new_clicks")
+            merged = groups.drop(columns=["earliest"]).set_index(_GROUP).join(
+                counts, how="outer").join(first, how="left").reset_index()
+            merged["clicks"] = merged["clicks"].fillna(0).astype("int64") + merged["new_clicks"].fillna(0).astype("int64")
+            merged["warned"] = merged["warned"].astype("boolean").fillna(False).astype(bool)
+            groups = merged.drop(columns=["new_clicks"])
+            newly = groups[(groups["clicks"] >= limit) & ~groups["warned"]]
+            if len(newly):
+                out.append(_blacklist_rows(newly, "warning", limit))
+                groups.loc[newly.index, "warned"] = True
+        day_end = (groups["day"] + 1) * DAY_MS
+        done = groups[day_end <= wm]
+        if len(done):
+            out.append(_blacklist_rows(done, "final", limit))
+        groups = groups[day_end > wm]
+        if len(groups):
+            state.update((groups["user_id"].tolist(), groups["ad_id"].tolist(), groups["day"].tolist(),
+                          groups["clicks"].tolist(), [list(map(int, e)) for e in groups["earliest"]],
+                          groups["warned"].tolist()))
+            state.setTimeoutTimestamp(int(((groups["day"] + 1) * DAY_MS).min()))
+        elif state.exists:
+            state.remove()
+        for frame in out:
+            yield frame
+
+    return step
+
+
+def _blacklist_rows(groups: pd.DataFrame, kind: str, limit: int) -> pd.DataFrame:
+    clicks = groups["clicks"].astype("int64")
+    warn_ts = [int(e[limit - 1]) if c >= limit else None for e, c in zip(groups["earliest"], clicks)]
+    return pd.DataFrame({
+        "kind": kind, "user_id": groups["user_id"].astype("int64").values,
+        "ad_id": groups["ad_id"].astype("int64").values,
+        "day": pd.to_datetime(groups["day"].astype("int64"), unit="D").dt.date.values,
+        "clicks": clicks.values, "passed": clicks.clip(upper=limit - 1).values,
+        "warned": (clicks >= limit).values, "dropped": (clicks - limit).clip(lower=0).values,
+        "warn_ts": pd.array(warn_ts, dtype="Int64")})
