@@ -257,7 +257,7 @@ def order_outcomes_all(spark: SparkSession, table_dir: str) -> DataFrame:
     found = next_step_outcomes(
         events, ["order_id"], ["ts", "action", "tx_id"], "ts",
         is_start=F.col("action") == "create", is_end=F.col("action") == "pay",
-        within=ORDER_TIMEOUT_S)
+        within=ORDER_TIMEOUT_S, bucket=F.floor(F.col("ts") / 3600))
     return found.select("order_id", F.col("ts").alias("create_ts"), "outcome",
                         F.when(F.col("outcome") == "success", F.col("_next.ts")).alias("pay_ts"))
 
