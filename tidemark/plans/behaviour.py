@@ -15,7 +15,7 @@ from tidemark.operators.visitors import running_visitors, unique_visitors
 from tidemark.operators.windows import tumbling_count
 from tidemark.sources.files import (AD_CLICK_SCHEMA, BEHAVIOR_SCHEMA, ORDER_EVENT_SCHEMA,
                                     access_log_rows, behavior_rows, load_table)
-from tidemark.sources.sinks import publish
+from tidemark.sources.sinks import publish, write_results
 from tidemark.sources.split import Split
 
 VIEW = "pv"  # the behaviour code of a page view; compared exactly
@@ -287,6 +287,15 @@ def payment_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
     return reconcile(pays, receipts, "tx_id", "pay_ts", "receipt_ts", RECONCILE_TOLERANCE_MS)
 
 
+def write_reconciliation(spark: SparkSession, table_dir: str, path: str) -> dict[str, DataFrame]:
+    """Write matched pairs, unmatched payments and unmatched receipts to separate tables."""
+    rec = payment_reconciliation(spark, table_dir)
+    parts = {"pairs": rec.where(F.col("outcome").isin("matched", "apart")),
+             "unmatched_pays": rec.where(F.col("outcome") == "pay_only"),
+             "unmatched_receipts": rec.where(F.col("outcome") == "receipt_only")}
+    return {name: write_results(df, f"{path}/{name}") for name, df in parts.items()}
+
+
 def unmatched_payments(spark: SparkSession, table_dir: str) -> DataFrame:
     """Payments and receipts left without a partner, one row per side."""
     return unmatched_sides(payment_reconciliation(spark, table_dir), "tx_id")

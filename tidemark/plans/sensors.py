@@ -162,6 +162,11 @@ def split_late_job(spark: SparkSession, table_dir: str) -> DataFrame:
         "sensor_id", "ts", "ingest_ts", "is_late")
 
 
+def late_rows_output(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The side output of :func:`split_late_job`: late readings only."""
+    return split_late_job(spark, table_dir).where("is_late")
+
+
 def late_for_window_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Readings whose two-second window had closed before they arrived."""
     return late_for_window(readings(spark, table_dir), "ts", "ingest_ts", size="2 seconds",

@@ -33,14 +33,19 @@ TABLE_NAME = "tableName"
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def change_log(messages: DataFrame) -> DataFrame:
+def change_log(messages: DataFrame, redelivery_within: str | None = None) -> DataFrame:
     """Parse change messages once: add ``fields`` (map of field name to text,
     null when the value is not a JSON object), ``valid`` and ``n_keys``.
 
-    Copies of a message (same topic, partition and offset) are kept once.
-    Field names and values are case-sensitive and kept as text.
+    Copies of a message (same topic, partition and offset) are kept once. On
+    a stream, copies are recognised for ``redelivery_within`` of producer time,
+    so the state of seen message ids stays bounded. Field names and values
+    are case-sensitive and kept as text.
     """
-    unique = messages.dropDuplicates(MESSAGE_ID)
+    if redelivery_within is None:
+        unique = messages.dropDuplicates(MESSAGE_ID)
+    else:
+        unique = messages.withWatermark("ts", redelivery_within).dropDuplicatesWithinWatermark(MESSAGE_ID)
     keys = F.json_object_keys("value")
     parsed = unique.withColumn("_keys", keys).withColumn(
         "fields", F.from_json("value", "map<string,string>"))

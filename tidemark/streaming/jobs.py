@@ -280,3 +280,26 @@ def refreshing_point_lookup(spark: SparkSession, table_dir: str, run_id: str | N
 
     replay.run(readings.writeStream.foreachBatch(write))
     return _read_batches(spark, sink, ["gzdbh", "jldbh", "dfny", "zcbh"])
+
+
+def status_histogram_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """The running status histogram over the change topic.
+
+    The counts per status are a streaming aggregation in complete mode: after
+    every micro-batch the whole histogram is written, under the batch id, from
+    checkpointed state. The result is the last histogram written.
+    """
+    from tidemark.plans.billing import MIN_KEYS
+    from tidemark.sources.billing import change_log, field
+
+    replay = Replay(spark, "status_histogram_stream", run_id)
+    log = change_log(replay.table_stream(table_dir, "change_messages", max_files), redelivery_within="1 hour")
+    kept = log.where(F.col("valid") & (F.col("n_keys") >= MIN_KEYS)).withColumn("status", field("HSZTDM"))
+    hist = (kept.where(F.col("status").isNotNull() & (F.col("status") != ""))
+                .groupBy("status").agg(F.count(F.lit(1)).alias("n")))
+    sink = replay.sink()
+    replay.run(hist.writeStream.outputMode("complete").foreachBatch(_per_batch(sink)))
+    written = spark.read.parquet(sink)
+    last = written.agg(F.max("batch_id").alias("_b"))
+    return written.join(last, written["batch_id"] == last["_b"]).select("status", "n")
