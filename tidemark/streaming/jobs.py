@@ -147,11 +147,13 @@ def click_blacklist_stream(spark: SparkSession, table_dir: str, run_id: str | No
 
 
 def order_outcomes_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
-                     close: bool = True, max_files: int | None = None) -> DataFrame:
+                          close: bool = True, max_files: int | None = None,
+                          state_slots: int = 256) -> DataFrame:
     """Order timeouts detected on the stream; successes and timeouts go to
-    separate outputs, and each order's state lives only until its last
-    creation is decided."""
-    from tidemark.streaming.stateful import ORDER_OUTPUT, ORDER_STATE, order_timeouts
+    separate outputs, and each order's events stay in state only until its
+    last creation is decided. Orders share ``state_slots`` hashed state slots
+    (fixed once the checkpoint exists) updated with vectorised pandas code."""
+    from tidemark.streaming.stateful import ORDER_OUTPUT, ORDER_SLOT_STATE, order_timeout_slots
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     replay = Replay(spark, "order_outcomes_stream", run_id)
@@ -159,8 +161,10 @@ def order_outcomes_stream(spark: SparkSession, table_dir: str, run_id: str | Non
     raw = replay.with_end_marker(replay.table_stream(table_dir, "order_events", max_files),
                                  {"order_id": marker_id, "action": "marker", "ts": END_OF_INPUT_TS_S}, close)
     events = raw.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "5 seconds")
-    out = events.select("order_id", "action", "tx_id", "ts", "event_time").groupBy("order_id") \
-        .applyInPandasWithState(order_timeouts(5), ORDER_OUTPUT, ORDER_STATE, "append",
+    slot = F.pmod(F.xxhash64("order_id"), F.lit(state_slots))
+    out = events.select(slot.alias("_slot"), "order_id", "action", "tx_id", "ts", "event_time") \
+        .groupBy("_slot") \
+        .applyInPandasWithState(order_timeout_slots(5), ORDER_OUTPUT, ORDER_SLOT_STATE, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     successes, timeouts = replay.sink("successes"), replay.sink("timeouts")
 

@@ -31,11 +31,6 @@ BLACKLIST_OUTPUT = StructType([
 ])
 
 
-ORDER_STATE = StructType([
-    StructField("ts", ArrayType(LongType())),
-    StructField("action", ArrayType(StringType())),
-    StructField("tx_id", ArrayType(StringType())),
-])
 ORDER_OUTPUT = StructType([
     StructField("order_id", StringType()),
     StructField("create_ts", LongType()),
@@ -44,61 +39,6 @@ ORDER_OUTPUT = StructType([
 ])
 
 
-def order_timeouts(within_s: int, start: str = "create", end: str = "pay"):
-    """Per order: buffer events until the watermark passes a creation's
-    deadline, then decide it from the order's very next event (events ordered
-    by time, action, transaction id with nulls first; copies counted once):
-    success when it is a payment within the deadline, a timeout when nothing
-    comes in time, nothing when another event comes first."""
-
-    def sort_key(e):
-        return (e[0], e[1], e[2] is not None, e[2] or "")
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (order_id,) = key
-        events = set()
-        if state.exists:
-            ts, action, tx = state.get
-            events = set(zip(ts, action, tx))
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for t, a, x in zip(pdf["ts"], pdf["action"], pdf["tx_id"]):
-                    events.add((int(t), a, None if x is None or pd.isna(x) else x))
-        wm_s = state.getCurrentWatermarkMs() / 1000.0
-        ordered = sorted(events, key=sort_key)
-        out, keep_from = [], 0
-        for i, (t, a, _) in enumerate(ordered):
-            if a != start:
-                continue
-            if t + within_s > wm_s:
-                break
-            nxt = ordered[i + 1] if i + 1 < len(ordered) else None
-            if nxt is not None and nxt[0] - t < within_s:
-                if nxt[1] == end:
-                    out.append((order_id, t, "success", nxt[0]))
-            else:
-                out.append((order_id, t, "TimeOut", None))
-            keep_from = i + 1
-        rest = ordered[keep_from:]
-        first_pending = next((i for i, e in enumerate(rest) if e[1] == start), len(rest))
-        # Events before the first undecided creation matter only if a creation
-        # still to come (necessarily after the watermark) can precede them.
-        keep = [e for e in rest[:first_pending] if e[0] > wm_s] + rest[first_pending:]
-        pending = [t for t, a, _ in keep if a == start]
-        if keep:
-            state.update(([e[0] for e in keep], [e[1] for e in keep], [e[2] for e in keep]))
-            if pending:
-                state.setTimeoutTimestamp(int((min(pending) + within_s) * 1000))
-            else:
-                state.setTimeoutTimestamp(int(max(e[0] for e in keep) * 1000))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in ORDER_OUTPUT])
-
-    return step
-
-
 RECONCILE_STATE = StructType([
     StructField("pay_ts", LongType()),
     StructField("receipt_ts", LongType()),
@@ -304,3 +244,71 @@ def _blacklist_rows(groups: pd.DataFrame, kind: str, limit: int) -> pd.DataFrame
         "clicks": clicks.values, "passed": clicks.clip(upper=limit - 1).values,
         "warned": (clicks >= limit).values, "dropped": (clicks - limit).clip(lower=0).values,
         "warn_ts": pd.array(warn_ts, dtype="Int64")})
+
+
+ORDER_SLOT_STATE = StructType([
+    StructField("order_id", ArrayType(StringType())),
+    StructField("ts", ArrayType(LongType())),
+    StructField("action", ArrayType(StringType())),
+    StructField("tx_id", ArrayType(StringType())),
+])
+
+
+def order_timeout_slots(within_s: int, start: str = "create", end: str = "pay"):
+    """Order timeouts with many orders per state slot, updated with vectorised
+    pandas code. Each slot buffers the events of its orders in flight; once
+    the watermark passes a creation's deadline, the creation is decided from
+    the order's very next event (events ordered by time, action, transaction
+    id with nulls first; copies counted once): success when it is a payment
+    within the deadline, a timeout when nothing comes in time, nothing when
+    another event comes first. Decided creations and the events before them
+    are dropped, so a slot holds only orders still in flight."""
+    columns = ["order_id", "ts", "action", "tx_id"]
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        wm_s = wm / 1000.0
+        frames = []
+        if state.exists:
+            frames.append(pd.DataFrame(dict(zip(columns, state.get))))
+        if not state.hasTimedOut:
+            frames += [b[columns] for b in batches if len(b)]
+        if not frames:
+            return
+        ev = pd.concat(frames, ignore_index=True).astype({"ts": "int64"})
+        ev["tx_id"] = ev["tx_id"].where(ev["tx_id"].notna(), None)
+        ev = ev.drop_duplicates(columns)
+        ev["_has_tx"] = ev["tx_id"].notna()
+        ev = ev.sort_values(["order_id", "ts", "action", "_has_tx", "tx_id"], kind="stable",
+                            na_position="first").reset_index(drop=True)
+        by_order = ev.groupby("order_id", sort=False)
+        nxt_ts = by_order["ts"].shift(-1)
+        nxt_action = by_order["action"].shift(-1)
+        is_start = ev["action"] == start
+        decided = is_start & (ev["ts"] + within_s <= wm_s)
+        in_time = nxt_ts.notna() & ((nxt_ts - ev["ts"]) < within_s)
+        success = decided & in_time & (nxt_action == end)
+        timeout = decided & ~in_time
+        out = pd.DataFrame({
+            "order_id": ev["order_id"][success | timeout],
+            "create_ts": ev["ts"][success | timeout].astype("int64"),
+            "outcome": ["success" if s else "TimeOut" for s in success[success | timeout]],
+            "pay_ts": pd.array(nxt_ts[success | timeout].where(success[success | timeout]), dtype="Int64")})
+        pos = by_order.cumcount()
+        last_decided = pos.where(decided).groupby(ev["order_id"]).transform("max")
+        after_decided = last_decided.isna() | (pos > last_decided)
+        undecided_start = is_start & ~decided
+        seen_undecided = undecided_start.astype(int).groupby(ev["order_id"]).cumsum() > 0
+        keep = after_decided & (seen_undecided | (ev["ts"] > wm_s))
+        rest = ev[keep]
+        if len(rest):
+            state.update((rest["order_id"].tolist(), rest["ts"].astype("int64").tolist(),
+                          rest["action"].tolist(), [None if x is None else str(x) for x in rest["tx_id"]]))
+            wake = ((rest["ts"] + within_s) * 1000).where(rest["action"] == start, rest["ts"] * 1000)
+            state.setTimeoutTimestamp(int(wake[wake > wm].min()))
+        elif state.exists:
+            state.remove()
+        if len(out):
+            yield out
+
+    return step
