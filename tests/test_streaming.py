@@ -2,14 +2,18 @@
 part of the input, restarted with the same run id once the rest has arrived,
 and its final output must equal the batch job over the whole input."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import rows_of
-from tidemark.plans import behaviour, devices
+from tidemark.plans import behaviour, changes, devices
 from tidemark.streaming import jobs as streams
+from tidemark.streaming import replicas
 
 CASES = [
+    ("change_messages", "offset", replicas.replicate_to_table_stream, changes.replicate_to_table),
     ("behavior_log", "ts", streams.hot_items_stream, behaviour.hot_items_ranking),
     ("ad_clicks", "ts", streams.click_blacklist_stream, behaviour.click_blacklist_job),
     ("order_events", "ts", streams.order_outcomes_stream, behaviour.order_outcomes),
@@ -37,11 +41,16 @@ def split_by_time(src: str, dst_dir, table: str, ts: str, parts: int = 3, key=No
 @pytest.mark.parametrize("table,ts,stream,batch", CASES, ids=[c[2].__name__ for c in CASES])
 def test_restart_equals_batch(spark, sf_dir, tmp_path, table, ts, stream, batch):
     pieces = split_by_time(f"{sf_dir}/{table}.parquet", tmp_path, table, ts)
+    if table == "change_messages":
+        shutil.copy(f"{sf_dir}/metering_points.parquet", tmp_path / "metering_points.parquet")
     run_id = f"restart-{table}"
     for i, (path, frame) in enumerate(pieces):
         frame.to_parquet(path, index=False)
         last = i == len(pieces) - 1
-        result = stream(spark, str(tmp_path), run_id=run_id, close=last, max_files=1)
+        if stream is replicas.replicate_to_table_stream:
+            result = stream(spark, str(tmp_path), run_id=run_id, max_files=1)
+        else:
+            result = stream(spark, str(tmp_path), run_id=run_id, close=last, max_files=1)
     assert rows_of(result) == rows_of(batch(spark, sf_dir))
 
 

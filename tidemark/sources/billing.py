@@ -33,16 +33,20 @@ TABLE_NAME = "tableName"
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def change_log(messages: DataFrame, redelivery_within: str | None = None) -> DataFrame:
+def change_log(messages: DataFrame, redelivery_within: str | None = None,
+               dedupe: bool = True) -> DataFrame:
     """Parse change messages once: add ``fields`` (map of field name to text,
     null when the value is not a JSON object), ``valid`` and ``n_keys``.
 
     Copies of a message (same topic, partition and offset) are kept once. On
     a stream, copies are recognised for ``redelivery_within`` of producer time,
-    so the state of seen message ids stays bounded. Field names and values
-    are case-sensitive and kept as text.
+    so the state of seen message ids stays bounded; consumers whose result
+    a copy cannot change (replicas ordered by offset) pass ``dedupe=False``.
+    Field names and values are case-sensitive and kept as text.
     """
-    if redelivery_within is None:
+    if not dedupe:
+        unique = messages
+    elif redelivery_within is None:
         unique = messages.dropDuplicates(MESSAGE_ID)
     else:
         unique = messages.withWatermark("ts", redelivery_within).dropDuplicatesWithinWatermark(MESSAGE_ID)
