@@ -292,7 +292,9 @@ def status_histogram_stream(spark: SparkSession, table_dir: str, run_id: str | N
 
     The counts per status are a streaming aggregation in complete mode: after
     every micro-batch the whole histogram is written, under the batch id, from
-    checkpointed state. The result is the last histogram written.
+    checkpointed state. The result is the last histogram written. Redelivered
+    copies are recognised within an hour of producer time; a message more
+    than an hour behind the newest producer time seen counts as late.
     """
     from tidemark.plans.billing import MIN_KEYS
     from tidemark.sources.billing import change_log, field
