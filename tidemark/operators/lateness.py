@@ -82,12 +82,14 @@ def running_extremes_by_tick(df: DataFrame, keys: Sequence[str], ts_ms: str, val
                              size: str | int, tick: str | int = "1 second") -> DataFrame:
     """Extremes so far at every tick of event time holding a row, then at the window end.
 
-    A row's tick is the next whole tick after it. Rows are aggregated per
-    tick first, so the running minimum and maximum scan at most
-    ``size / tick`` rows per key and window.
+    A row's tick is the next whole tick after it; rows with a null value
+    still hold their tick, but the extremes ignore nulls (and are null when
+    no value came before the tick). Rows are aggregated per tick first, so
+    the running minimum and maximum scan at most ``size / tick`` rows per
+    key and window.
     """
     size_ms, tick_ms = to_ms(size), to_ms(tick)
-    rows = df.where(F.col(value).isNotNull()).withColumn(
+    rows = df.withColumn(
         "window_end", tumbling_end(ts_ms, size_ms)).withColumn(
         "tick", (F.floor(F.col(ts_ms) / F.lit(tick_ms)) + 1) * F.lit(tick_ms))
     per_tick = rows.groupBy(*keys, "window_end", "tick").agg(

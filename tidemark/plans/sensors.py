@@ -241,7 +241,7 @@ FROM s WHERE temperature > 10 AND y_t > 10
 EARLY_MIN_MAX_SQL = """
 WITH r AS (SELECT sensor_id, ts, temperature, (ts // 5000000 + 1) * 5000000 AS window_end,
                   (ts // 1000 + 1) * 1000 AS tick
-           FROM sensor_readings WHERE temperature IS NOT NULL),
+           FROM sensor_readings),
 t AS (SELECT DISTINCT sensor_id, window_end, tick FROM r
       UNION SELECT DISTINCT sensor_id, window_end, window_end FROM r)
 SELECT t.sensor_id, t.window_end, t.tick,
