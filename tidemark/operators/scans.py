@@ -57,3 +57,21 @@ def bucketed_prefix(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
     else:
         total = F.greatest(F.col("_carry"), F.col("_within"))
     return joined.withColumn(out_col, total).drop("_carry", "_within")
+
+
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                  out: str = "n") -> DataFrame:
+    """Number each row 1, 2, 3, ... within its key in ``order`` (one output per input)."""
+    counted = bucketed_prefix(df.withColumn("_one", F.lit(1)).withColumn("_rb", bucket), keys, "_rb",
+                              order, "_one", out, frame="rows")
+    return counted.withColumn(out, F.col(out).cast("long")).drop("_one", "_rb")
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], value: str | Column, order: Sequence[str],
+                bucket: Column, out: str = "total") -> DataFrame:
+    """Cumulative sum of ``value`` within each key in ``order``, one total per row;
+    null values add nothing."""
+    v = F.col(value) if isinstance(value, str) else value
+    summed = bucketed_prefix(df.withColumn("_v", v).withColumn("_rb", bucket), keys, "_rb", order,
+                             "_v", out, frame="rows")
+    return summed.drop("_v", "_rb")

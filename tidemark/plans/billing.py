@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import lenient_decimal, whole_number
 from tidemark.operators.joins import add_history, lookup_max, lookup_with_default, semi_join
-from tidemark.operators.scans import bucketed_prefix
+from tidemark.operators.scans import running_count, running_sum
 from tidemark.sources.billing import change_log, field, topic_order
 from tidemark.sources.files import load_table
 from tidemark.sources.tables import scan_where
@@ -51,11 +51,9 @@ def status_90_running_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Inserted rows with status 90, numbered 1, 2, 3, ... in topic order."""
     kept = messages(spark, table_dir).where(
         F.col("valid") & (field("eventType") == "INSERT") & (field("HSZTDM") == STATUS_90))
-    kept = kept.select("partition", "offset", "ts", field("GZDBH").alias("gzdbh"),
-                       F.lit(1).alias("_one"),
-                       F.floor(F.unix_micros("ts") / TS_BUCKET_US).alias("_b"))
-    counted = bucketed_prefix(kept, [], "_b", topic_order(), "_one", "n", frame="rows")
-    return counted.select("partition", "offset", "gzdbh", F.col("n").cast("long").alias("n"))
+    kept = kept.select("partition", "offset", "ts", field("GZDBH").alias("gzdbh"))
+    counted = running_count(kept, [], topic_order(), F.floor(F.unix_micros("ts") / TS_BUCKET_US))
+    return counted.select("partition", "offset", "gzdbh", "n")
 
 
 def status_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -89,10 +87,8 @@ def consumption_with_history(spark: SparkSession, table_dir: str) -> DataFrame:
 def running_sum_by_area(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running sum of the usage category code per region, one total per message."""
     rows = messages(spark, table_dir).where(F.col("valid") & field("DQBM").isNotNull()).select(
-        "partition", "offset", "ts", field("DQBM").alias("DQBM"),
-        whole_number(field("YDLBDM")).alias("_v"),
-        F.floor(F.unix_micros("ts") / TS_BUCKET_US).alias("_b"))
-    summed = bucketed_prefix(rows, ["DQBM"], "_b", topic_order(), "_v", "total", frame="rows")
+        "partition", "offset", "ts", field("DQBM").alias("DQBM"), whole_number(field("YDLBDM")).alias("code"))
+    summed = running_sum(rows, ["DQBM"], "code", topic_order(), F.floor(F.unix_micros("ts") / TS_BUCKET_US))
     return summed.select("partition", "offset", "DQBM", F.col("total").cast("decimal(38,0)"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.topk import top_n
 from tidemark.sources.files import behavior_rows
-from tidemark.streaming.replay import END_OF_INPUT_TS_S, Replay
+from tidemark.streaming.replay import END_OF_INPUT_TS_S, Replay, bounded_delay_time, in_order_time
 
 VIEW = "pv"
 
@@ -41,7 +41,7 @@ def hot_items_stream(spark: SparkSession, table_dir: str, run_id: str | None = N
     raw = replay.with_end_marker(replay.table_stream(table_dir, "behavior_log", max_files),
                                  {"user_id": 0, "item_id": 0, "behavior": VIEW, "ts": END_OF_INPUT_TS_S}, close)
     views = behavior_rows(raw).rows.where((F.col("behavior") == VIEW) & F.col("item_id").isNotNull())
-    counts = (views.withWatermark("ts", "2 seconds")
+    counts = (bounded_delay_time(views, "ts", "2 seconds")
                    .groupBy(F.window("ts", "1 hour", "5 minutes"), "item_id")
                    .agg(F.count(F.lit(1)).alias("views")))
     sink = replay.sink()
@@ -68,7 +68,7 @@ def unique_visitors_stream(spark: SparkSession, table_dir: str, run_id: str | No
     raw = replay.with_end_marker(replay.table_stream(table_dir, "behavior_log", max_files),
                                  {"user_id": 0, "item_id": 0, "behavior": VIEW, "ts": END_OF_INPUT_TS_S}, close)
     views = behavior_rows(raw).rows.where((F.col("behavior") == VIEW) & F.col("item_id").isNotNull())
-    visitors = (views.withWatermark("ts", "2 seconds")
+    visitors = (bounded_delay_time(views, "ts", "2 seconds")
                      .groupBy(F.window("ts", "10 minutes"), "user_id").agg(F.count(F.lit(1)).alias("_n")))
     sink = replay.sink()
 
@@ -95,7 +95,7 @@ def ad_clicks_by_province_stream(spark: SparkSession, table_dir: str, run_id: st
                                  {"user_id": 0, "ad_id": 0, "province": "", "city": "",
                                   "ts": END_OF_INPUT_TS_S}, close)
     clicks = raw.where(F.col("province").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
-    counts = (clicks.withWatermark("event_time", "1 millisecond")
+    counts = (in_order_time(clicks, "event_time")
                     .groupBy(F.window("event_time", "5 seconds"), "province")
                     .agg(F.count(F.lit(1)).alias("n"))
                     .select(F.unix_millis("window.end").alias("window_end"), "province", "n"))
@@ -127,7 +127,7 @@ def click_blacklist_stream(spark: SparkSession, table_dir: str, run_id: str | No
     clicks = (raw.withColumn("event_time", F.timestamp_seconds("ts"))
                  .withColumn("day_n", F.floor(F.col("ts") / 86400).cast("long"))
                  .withColumn("_slot", F.pmod(F.xxhash64("user_id", "ad_id", "day_n"), F.lit(state_slots)))
-                 .withWatermark("event_time", "5 seconds"))
+                 .transform(lambda s: bounded_delay_time(s, "event_time", "5 seconds")))
     out = clicks.select("_slot", "user_id", "ad_id", "day_n", "ts", "event_time").groupBy("_slot") \
         .applyInPandasWithState(blacklist_slots(3), BLACKLIST_OUTPUT, BLACKLIST_SLOT_STATE, "append",
                                 GroupStateTimeout.EventTimeTimeout)
@@ -160,7 +160,7 @@ def order_outcomes_stream(spark: SparkSession, table_dir: str, run_id: str | Non
     marker_id = "\u0000end-of-input"
     raw = replay.with_end_marker(replay.table_stream(table_dir, "order_events", max_files),
                                  {"order_id": marker_id, "action": "marker", "ts": END_OF_INPUT_TS_S}, close)
-    events = raw.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "5 seconds")
+    events = bounded_delay_time(raw.withColumn("event_time", F.timestamp_seconds("ts")), "event_time", "5 seconds")
     slot = F.pmod(F.xxhash64("order_id"), F.lit(state_slots))
     out = events.select(slot.alias("_slot"), "order_id", "action", "tx_id", "ts", "event_time") \
         .groupBy("_slot") \
@@ -195,8 +195,8 @@ def payment_reconciliation_stream(spark: SparkSession, table_dir: str, run_id: s
     receipts = replay.with_end_marker(replay.table_stream(table_dir, "receipts", max_files),
                                       {"tx_id": "\u0000end-of-input", "ts": END_OF_INPUT_TS_S * 1000}, close)
     receipts = receipts.select("tx_id", F.lit("receipt").alias("side"), F.col("ts").alias("ts_ms"))
-    both = pays.unionByName(receipts).withColumn("event_time", F.timestamp_millis("ts_ms")) \
-        .withWatermark("event_time", "5 seconds")
+    both = bounded_delay_time(pays.unionByName(receipts).withColumn("event_time", F.timestamp_millis("ts_ms")),
+                              "event_time", "5 seconds")
     out = both.groupBy("tx_id").applyInPandasWithState(
         reconciler(1000), RECONCILE_OUTPUT, RECONCILE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     reports = replay.sink("reports")
@@ -232,7 +232,7 @@ def graded_runs_stream(spark: SparkSession, table_dir: str, run_id: str | None =
     replay = Replay(spark, "graded_runs_stream", run_id)
     raw = replay.with_end_marker(replay.table_stream(table_dir, "device_lines", max_files),
                                  {"line": "\u0000end-of-input,2100010100,220"}, close)
-    rows = device_line_rows(raw).rows.withColumn("ts_ms", F.unix_millis("ts")).withWatermark("ts", "2 hours")
+    rows = bounded_delay_time(device_line_rows(raw).rows.withColumn("ts_ms", F.unix_millis("ts")), "ts", "2 hours")
     out = rows.groupBy("device").applyInPandasWithState(
         graded_run_tracker(grade, LEVEL_MIN_LEN, 3_600_000), RUNS_OUTPUT, RUNS_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)

@@ -17,6 +17,17 @@ from tidemark.session import job_folder
 END_OF_INPUT_TS_S = 4_102_444_800  # 2100-01-01 00:00:00 UTC, in epoch seconds
 
 
+def in_order_time(stream: DataFrame, ts: str) -> DataFrame:
+    """Event time for a feed declared ascending: the watermark trails the
+    greatest time seen by one millisecond, so a row at that same time is not late."""
+    return stream.withWatermark(ts, "1 millisecond")
+
+
+def bounded_delay_time(stream: DataFrame, ts: str, delay: str) -> DataFrame:
+    """Event time tolerating disorder up to ``delay`` behind the greatest time seen."""
+    return stream.withWatermark(ts, delay)
+
+
 class Replay:
     """Folders of one run of one streaming job: checkpoint, marker and sinks."""
 
