@@ -12,8 +12,13 @@ from tidemark.plans import behaviour, changes, devices
 from tidemark.streaming import jobs as streams
 from tidemark.streaming import replicas
 
+REPLICAS = (replicas.replicate_to_table_stream, replicas.replicate_to_cells_stream,
+            replicas.replicate_to_documents_stream)
+
 CASES = [
     ("change_messages", "offset", replicas.replicate_to_table_stream, changes.replicate_to_table),
+    ("change_messages", "offset", replicas.replicate_to_cells_stream, changes.replicate_to_cells),
+    ("change_messages", "offset", replicas.replicate_to_documents_stream, changes.replicate_to_documents),
     ("behavior_log", "ts", streams.hot_items_stream, behaviour.hot_items_ranking),
     ("ad_clicks", "ts", streams.click_blacklist_stream, behaviour.click_blacklist_job),
     ("order_events", "ts", streams.order_outcomes_stream, behaviour.order_outcomes),
@@ -43,11 +48,11 @@ def test_restart_equals_batch(spark, sf_dir, tmp_path, table, ts, stream, batch)
     pieces = split_by_time(f"{sf_dir}/{table}.parquet", tmp_path, table, ts)
     if table == "change_messages":
         shutil.copy(f"{sf_dir}/metering_points.parquet", tmp_path / "metering_points.parquet")
-    run_id = f"restart-{table}"
+    run_id = f"restart-{stream.__name__}"
     for i, (path, frame) in enumerate(pieces):
         frame.to_parquet(path, index=False)
         last = i == len(pieces) - 1
-        if stream is replicas.replicate_to_table_stream:
+        if stream in REPLICAS:
             result = stream(spark, str(tmp_path), run_id=run_id, max_files=1)
         else:
             result = stream(spark, str(tmp_path), run_id=run_id, close=last, max_files=1)
