@@ -28,32 +28,48 @@ def _read_batches(spark: SparkSession, sink: str, columns: list[str]) -> DataFra
     return spark.read.parquet(sink).select(*columns)
 
 
+def _closed_window_ranking(spark: SparkSession, replay: Replay, rows: DataFrame, item: str, measure: str,
+                           size: str, slide: str, delay: str, n: int = 3) -> DataFrame:
+    """Counts per item and sliding window as a streaming aggregation in append
+    mode (a window's counts are emitted in the one micro-batch where the
+    watermark passes its end), ranked per micro-batch by a batch top-n."""
+    counts = (bounded_delay_time(rows, "ts", delay)
+              .groupBy(F.window("ts", size, slide), item)
+              .agg(F.count(F.lit(1)).alias(measure)))
+    sink = replay.sink()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.select(F.unix_millis("window.end").alias("window_end"), item, measure)
+        ranked = top_n(closed, "window_end", measure, item, n)
+        ranked.select("window_end", F.col("rank").cast("int").alias("rank"), item, measure).write.mode(
+            "overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    replay.run(counts.writeStream.outputMode("append").foreachBatch(write))
+    return _read_batches(spark, sink, ["window_end", "rank", item, measure])
+
+
 def hot_items_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
                      close: bool = True, max_files: int | None = None) -> DataFrame:
     """Hot items from the click stream read as a stream with two seconds of
-    disorder; each window's top three is appended once, when the window closes.
-
-    The windowed counts are a streaming aggregation in append mode (a window's
-    counts are emitted in the one micro-batch where the watermark passes its
-    end); the ranking of those closed windows is a batch job per micro-batch.
-    """
+    disorder; each window's top three is appended once, when the window closes."""
     replay = Replay(spark, "hot_items_stream", run_id)
     raw = replay.with_end_marker(replay.table_stream(table_dir, "behavior_log", max_files),
                                  {"user_id": 0, "item_id": 0, "behavior": VIEW, "ts": END_OF_INPUT_TS_S}, close)
     views = behavior_rows(raw).rows.where((F.col("behavior") == VIEW) & F.col("item_id").isNotNull())
-    counts = (bounded_delay_time(views, "ts", "2 seconds")
-                   .groupBy(F.window("ts", "1 hour", "5 minutes"), "item_id")
-                   .agg(F.count(F.lit(1)).alias("views")))
-    sink = replay.sink()
+    return _closed_window_ranking(spark, replay, views, "item_id", "views", "1 hour", "5 minutes", "2 seconds")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.unix_millis("window.end").alias("window_end"), "item_id", "views")
-        ranked = top_n(closed, "window_end", "views", "item_id", 3)
-        ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id", "views").write.mode(
-            "overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    replay.run(counts.writeStream.outputMode("append").foreachBatch(write))
-    return _read_batches(spark, sink, ["window_end", "rank", "item_id", "views"])
+def hot_urls_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
+                    close: bool = True, max_files: int | None = None) -> DataFrame:
+    """The three most requested URLs per one-hour window sliding by one minute,
+    from the raw access log read as a stream with two seconds of disorder."""
+    from tidemark.sources.files import access_log_rows
+
+    replay = Replay(spark, "hot_urls_stream", run_id)
+    marker = "0.0.0.0 - - 01/01/2100:00:00:00 +0000 GET /end-of-input HTTP/1.1 200 0"
+    raw = replay.with_end_marker(replay.table_stream(table_dir, "access_log", max_files), {"line": marker}, close)
+    requests = access_log_rows(raw).rows
+    return _closed_window_ranking(spark, replay, requests, "url", "hits", "1 hour", "1 minute", "2 seconds")
 
 
 def unique_visitors_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
