@@ -163,3 +163,27 @@ def test_insert_delete_insert_keeps_second_insert(spark):
     table = apply_to_table(empty, shuffled.select(*empty.columns, "offset", "partition", "_op"),
                            "GZDBH", message_order(), "_op")
     assert [(r.GZDBH, r.JLDBH) for r in table.collect()] == [("g", "2")]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 50), st.integers(-3, 3)),
+                min_size=1, max_size=60))
+def test_bucketed_scans_equal_single_window(spark, rows):
+    from pyspark.sql import Window
+
+    from tidemark.operators.scans import bucketed_prefix
+    from tidemark.operators.sequences import with_next, with_prev
+
+    df = spark.createDataFrame([(k, t, i, v) for i, (k, t, v) in enumerate(rows)],
+                               "k string, t long, i long, v long")
+    bucket = F.floor(F.col("t") / 7)
+    w = Window.partitionBy("k").orderBy("t", "i")
+    cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("i", F.sum("v").over(cum).alias("s"), F.lead("v").over(w).alias("nx"),
+                     F.lag("v").over(w).alias("pv"))
+    summed = bucketed_prefix(df.withColumn("_b", bucket), ["k"], "_b", ["t", "i"], "v", "s", frame="rows")
+    nexted = with_next(df, ["k"], ["t", "i"], ["v"], bucket=bucket)
+    preved = with_prev(df, ["k"], ["t", "i"], ["v"], bucket=bucket)
+    got = (summed.select("i", "s").join(nexted.select("i", F.col("_next.v").alias("nx")), "i")
+                 .join(preved.select("i", F.col("_prev.v").alias("pv")), "i"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
