@@ -14,5 +14,3 @@ and Structured Streaming. Sub-packages:
 * ``plans``     - jobs that bind the operators to the billing, behaviour and
                   device tables; each takes ``(spark, table_dir)``.
 """
-
-__all__ = ["session"]
