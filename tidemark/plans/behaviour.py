@@ -66,7 +66,7 @@ def unique_visitors_bitmap(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def unique_visitors_approx(spark: SparkSession, table_dir: str) -> DataFrame:
-    return unique_visitors(views(spark, table_dir), "ts_ms", method="hll", rsd=0.01)
+    return unique_visitors(views(spark, table_dir), "ts_ms", method="hll", rsd=0.005)
 
 
 def running_visitors_job(spark: SparkSession, table_dir: str) -> DataFrame:
