@@ -19,7 +19,7 @@ from tidemark.sources.files import access_log_rows, device_line_rows
 
 
 def hour_step():
-    return F.expr("INTERVAL 1 HOUR")
+    return "1 hour"
 
 
 def _day(ts="ts"):

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.durations import to_ms
 from tidemark.operators.scans import bucketed_prefix, join_null_safe
 from tidemark.operators.sequences import with_prev
 
@@ -51,12 +52,14 @@ def row_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,
         F.col("position").alias("length"))
 
 
-def step_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, step: Column,
+def step_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, step: str | int,
               bucket: Column, min_len: Column | int = 3) -> DataFrame:
-    """Alerts on runs whose rows follow each other exactly ``step`` apart in ``ts``;
+    """Alerts on runs whose rows follow each other exactly ``step`` apart in ``ts``
+    (a duration, compared on the time line, so clock changes do not matter);
     any other difference (a gap or a repeated time) starts a new run."""
     prev = with_prev(df, keys, order, [ts], bucket=bucket)
-    opens = F.col("_prev").isNull() | ((F.col(ts) - F.col(f"_prev.{ts}")) != step)
+    gap = F.unix_micros(ts) - F.unix_micros(F.col(f"_prev.{ts}"))
+    opens = F.col("_prev").isNull() | (gap != F.lit(to_ms(step) * 1000))
     runs = number_runs(prev.withColumn("_opens", opens).drop("_prev"), keys, order,
                        F.col("_opens"), F.lit(True), ts, bucket).drop("_opens")
     threshold = min_len if isinstance(min_len, Column) else F.lit(min_len)

@@ -61,7 +61,7 @@ def abnormal_runs(spark: SparkSession, table_dir: str) -> DataFrame:
 def hourly_runs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Runs of three or more abnormal readings in consecutive hours."""
     r = clean_device_lines(spark, table_dir).where(F.col("value") != NORMAL_VOLTAGE)
-    return step_runs(r, ["device"], ORDER, "ts", F.expr("INTERVAL 1 HOUR"), _day(), MIN_RUN)
+    return step_runs(r, ["device"], ORDER, "ts", "1 hour", _day(), MIN_RUN)
 
 
 def graded_runs(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def graded_runs(spark: SparkSession, table_dir: str) -> DataFrame:
     min_len = F.element_at(F.create_map(*[x for k, v in LEVEL_MIN_LEN.items() for x in (F.lit(k), F.lit(v))]),
                            F.col("level"))
     out = step_runs(r.withColumn("_min", min_len), ["device", "level"], ORDER, "ts",
-                    F.expr("INTERVAL 1 HOUR"), _day(), F.col("_min"))
+                    "1 hour", _day(), F.col("_min"))
     return out.select("device", "level", "start_ts", "end_ts", "length")
 
 
