@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for any text rendering,
 # adaptive execution (runtime broadcast of small sides, skew-join splitting,
-# partition coalescing) and no web UI.
+# partition coalescing), streaming state in RocksDB (kept on local disk and
+# checkpointed, so state larger than memory is fine) and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
