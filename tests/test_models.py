@@ -187,3 +187,63 @@ def test_bucketed_scans_equal_single_window(spark, rows):
     got = (summed.select("i", "s").join(nexted.select("i", F.col("_next.v").alias("nx")), "i")
                  .join(preved.select("i", F.col("_prev.v").alias("pv")), "i"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def outcomes_model(events, within):
+    """Sequential two-step model: for each start, its very next event decides."""
+    out = []
+    by_key = {}
+    for k, t, a in sorted(set(events), key=lambda e: (e[0], e[1], e[2])):
+        by_key.setdefault(k, []).append((t, a))
+    for k, seq in by_key.items():
+        for i, (t, a) in enumerate(seq):
+            if a != "create":
+                continue
+            nxt = seq[i + 1] if i + 1 < len(seq) else None
+            if nxt is not None and nxt[0] - t < within:
+                if nxt[1] == "pay":
+                    out.append((k, t, "success", nxt[0]))
+            else:
+                out.append((k, t, "TimeOut", None))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["o1", "o2"]), st.integers(0, 40),
+                          st.sampled_from(["create", "pay", "modify"])), max_size=30))
+def test_order_outcomes_match_sequential_model(spark, events):
+    from tidemark.operators.sequences import next_step_outcomes
+
+    df = spark.createDataFrame(sorted(set(events)) or [("x", 0, "none")], "order_id string, ts long, action string")
+    found = next_step_outcomes(df, ["order_id"], ["ts", "action"], "ts", F.col("action") == "create",
+                               F.col("action") == "pay", 5, bucket=F.floor(F.col("ts") / 10))
+    got = sorted(((r.order_id, r.ts, r.outcome, r["_next"]["ts"] if r.outcome == "success" else None)
+                  for r in found.collect()), key=repr)
+    assert got == outcomes_model(events, 5)
+
+
+def runs_model(values, min_len):
+    """Alerts of adjacent abnormal readings (value other than 220) per sequential scan."""
+    out, start, length = [], None, 0
+    for t, v in values:
+        if v != 220:
+            start = t if length == 0 else start
+            length += 1
+            if length >= min_len:
+                out.append((start, t, length))
+        else:
+            length = 0
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.sampled_from([220, 230, 210, 290]), min_size=1, max_size=40))
+def test_abnormal_runs_match_sequential_model(spark, values):
+    from tidemark.operators.runs import row_runs
+
+    rows = [("d", h * 3600, v) for h, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "device string, t long, value int").withColumn("ts", F.timestamp_seconds("t"))
+    out = row_runs(df, ["device"], ["ts", "value"], "ts", F.col("value") != 220,
+                   F.floor(F.col("t") / 86400), 3)
+    got = sorted((int(r.start_ts.timestamp()), int(r.end_ts.timestamp()), r.length) for r in out.collect())
+    assert got == sorted(runs_model([(t, v) for _, t, v in rows], 3))
