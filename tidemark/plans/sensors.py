@@ -15,6 +15,7 @@ from tidemark.operators.lateness import (classify_lateness, counts_with_lateness
 from tidemark.operators.patterns import adjacent_pairs, match_rules, match_sequence, rising_alerts
 from tidemark.operators.windows import sliding_sum, tumbling_avg, tumbling_min_max
 from tidemark.sources.files import load_table
+from tidemark.streaming.replay import arrival_time, sql_over_stream
 
 SENSOR_VIEW = "sensor_stream"
 HOUR_BUCKET_MS = 3_600_000
@@ -40,9 +41,8 @@ def readings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def sensor_sql_filter(spark: SparkSession, table_dir: str) -> DataFrame:
     """One sensor's readings, selected with SQL over the feed registered as a view."""
-    readings(spark, table_dir).createOrReplaceTempView(SENSOR_VIEW)
-    return spark.sql(f"SELECT sensor_id, ts, temperature FROM {SENSOR_VIEW} "
-                     "WHERE sensor_id = 'sensor_0_1'")
+    return sql_over_stream(readings(spark, table_dir), SENSOR_VIEW,
+                           f"SELECT sensor_id, ts, temperature FROM {SENSOR_VIEW} WHERE sensor_id = 'sensor_0_1'")
 
 
 def sensor_sql_tumble(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -50,8 +50,7 @@ def sensor_sql_tumble(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Batch aggregation emits final results only, never retractions.
     """
-    readings(spark, table_dir).createOrReplaceTempView(SENSOR_VIEW)
-    return spark.sql(f"""
+    return sql_over_stream(readings(spark, table_dir), SENSOR_VIEW, f"""
         SELECT sensor_id, unix_millis(window.end) AS window_end, count(*) AS n,
                CAST(sum(CAST(temperature AS DECIMAL(38,10))) AS DOUBLE) / count(temperature) AS avg,
                min(ts) AS min_ts
@@ -73,7 +72,7 @@ def sensor_window_min_max(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def sensor_min_max_by_arrival(spark: SparkSession, table_dir: str) -> DataFrame:
     """Extremes per sensor in two-second windows of arrival time."""
-    r = readings(spark, table_dir).withColumn("arrival_ms", F.unix_millis("ingest_ts"))
+    r = arrival_time(readings(spark, table_dir), "ingest_ts").withColumn("arrival_ms", F.unix_millis("arrival"))
     return tumbling_min_max(r, "arrival_ms", ["sensor_id"], "temperature", size="2 seconds")
 
 

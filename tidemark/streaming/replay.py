@@ -10,6 +10,7 @@ window never closes, so it never reaches the output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.session import job_folder
@@ -17,6 +18,19 @@ from tidemark.session import job_folder
 END_OF_INPUT_TS_S = 4_102_444_800  # 2100-01-01 00:00:00 UTC, in epoch seconds
 
 
+def arrival_time(stream: DataFrame, column: str | None = None, out: str = "arrival") -> DataFrame:
+    """Time for feeds that carry no event time: the source's arrival timestamp
+    when it has one, else the time the row is processed."""
+    return stream.withColumn(out, F.col(column) if column else F.current_timestamp())
+
+
+def sql_over_stream(stream: DataFrame, view: str, query: str) -> DataFrame:
+    """Register a (streaming or batch) DataFrame as a view and run a SQL query
+    over it; the result streams when the input does."""
+    stream.createOrReplaceTempView(view)
+    return stream.sparkSession.sql(query)
+
+
 def in_order_time(stream: DataFrame, ts: str) -> DataFrame:
     """Event time for a feed declared ascending: the watermark trails the
     greatest time seen by one millisecond, so a row at that same time is not late."""
