@@ -75,8 +75,9 @@ def reconciler(tolerance_ms: int):
             p, r, reported = state.get
         if not state.hasTimedOut:
             for pdf in batches:
-                pays = pdf.loc[pdf["side"] == "pay", "ts_ms"]
-                recs = pdf.loc[pdf["side"] == "receipt", "ts_ms"]
+                side = pdf["side"].to_numpy()
+                ts = pdf["ts_ms"].to_numpy()
+                pays, recs = ts[side == "pay"], ts[side == "receipt"]
                 if len(pays):
                     p = int(pays.min()) if p is None else min(p, int(pays.min()))
                 if len(recs):
