@@ -69,3 +69,23 @@ def test_graded_runs_stream_over_several_batches(spark, sf_dir, tmp_path):
         frame.to_parquet(path, index=False)
     got = streams.graded_runs_stream(spark, str(tmp_path), max_files=1)
     assert rows_of(got) == rows_of(devices.graded_runs(spark, sf_dir))
+
+
+def test_reconciliation_restart_equals_batch(spark, sf_dir, tmp_path):
+    orders = pq.read_table(f"{sf_dir}/order_events.parquet").to_pandas()
+    receipts = pq.read_table(f"{sf_dir}/receipts.parquet").to_pandas()
+    cuts = [orders["ts"].quantile(q, interpolation="lower") for q in (0.33, 0.66)]
+    bounds = [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]
+    result = None
+    for i, (lo, hi) in enumerate(bounds):
+        suffix = ".parquet" if i == 0 else f".part-{i}.parquet"
+        for name, frame, scale in (("order_events", orders, 1), ("receipts", receipts, 1000)):
+            keep = frame["ts"].notna()
+            if lo is not None:
+                keep &= frame["ts"] > lo * scale
+            if hi is not None:
+                keep &= frame["ts"] <= hi * scale
+            frame[keep].to_parquet(tmp_path / f"{name}{suffix}", index=False)
+        result = streams.payment_reconciliation_stream(spark, str(tmp_path), run_id="restart-reconcile",
+                                                       close=i == len(bounds) - 1, max_files=1)
+    assert rows_of(result) == rows_of(behaviour.payment_reconciliation(spark, sf_dir))
