@@ -1,5 +1,5 @@
 """Operators on small inputs built here, with odd rows, against results
-worked out by hand."""
+worked out by hand. Every row in this file is made up for the tests."""
 
 from datetime import datetime, timezone
 

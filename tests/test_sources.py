@@ -29,6 +29,7 @@ def test_delimited_feed(spark):
 
 
 def test_topic_round_trip_keeps_partitions(spark, tmp_path):
+    # Made-up messages for the test, one of them deliberately cut-off JSON.
     rows = spark.createDataFrame([("k1", 0, '{"a": "1"}'), ("k2", 1, '{"a": "2"}'), ("k1", 0, "{bad")],
                                  "key string, partition int, value string")
     write_topic(rows, "t", {"path": str(tmp_path / "topic")})
