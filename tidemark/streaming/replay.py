@@ -104,7 +104,16 @@ class Replay:
                 self._run_once(writer, timeout_s)
 
     def _run_once(self, writer: DataStreamWriter, timeout_s: int) -> None:
-        query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+        # State is partitioned once, when the checkpoint is created: use no more
+        # state partitions than twice the cores, each a state store per batch.
+        conf = self.spark.conf
+        previous = conf.get("spark.sql.shuffle.partitions")
+        cores = self.spark.sparkContext.defaultParallelism
+        conf.set("spark.sql.shuffle.partitions", str(min(int(previous), 2 * cores)))
+        try:
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+        finally:
+            conf.set("spark.sql.shuffle.partitions", previous)
         query.awaitTermination(timeout_s)
         if query.exception() is not None:
             raise query.exception()
