@@ -114,6 +114,9 @@ class Replay:
             query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
         finally:
             conf.set("spark.sql.shuffle.partitions", previous)
-        query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s)
+        if not finished:
+            query.stop()
+            raise TimeoutError(f"streaming run did not finish within {timeout_s} s")
         if query.exception() is not None:
             raise query.exception()
