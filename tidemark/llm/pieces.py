@@ -54,8 +54,25 @@ class Pieces:
     texts: list[str]
     scores: dict[str, tuple[float, int]]
     byte_ids: list[int]
-    words: dict[str, tuple[int, ...]] = field(default_factory=dict)
-    pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
+    #: Number of each known word; word k has the ids from starts[k] to starts[k + 1].
+    words: dict[str, int] = field(default_factory=dict)
+    ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
+    starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    #: Whether piece b can follow piece a, by a * (number of pieces + 2) + b.
+    pairs: dict[int, bool] = field(default_factory=dict)
+
+    def __post_init__(self):
+        self.names = sorted(self.scores)
+        encoded = [name.encode() for name in self.names]
+        self.lengths = np.array([len(x) for x in encoded])
+        self.single = np.array([len(name) == 1 for name in self.names])
+        self.width = max(2, -(-int(self.lengths.max()) // 8))
+        self.lowest, self.highest = (
+            np.frombuffer(b"".join(x.ljust(8 * self.width, fill) for x in encoded), ">u8").reshape(-1, self.width).astype(np.uint64)
+            for fill in (b"\0", b"\xff"))
+        self.raw = [text.encode() for text in self.texts]
+        for byte, k in enumerate(self.byte_ids):
+            self.raw[k] = bytes([byte])
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -98,23 +115,13 @@ class Pieces:
                     heappush(heap, p)
         return [s for s in symbols if s]
 
-    def follows(self, last: str, piece: str) -> bool:
-        """Whether merging the two pieces' characters gives just these pieces."""
-        known = self.pairs.get((last, piece))
-        if known is None:
-            known = self.pairs[last, piece] = self.merged(last + piece) == ([last, piece] if last else [piece])
-        return known
+    def follows(self, last: int, piece: int) -> bool:
+        """Whether merging the characters of both pieces gives just these pieces; -1 stands for a word's start or a character without a piece."""
+        names = [self.names[k] for k in (last, piece) if k >= 0]
+        return self.merged("".join(names)) == names
 
     def edges(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, piece number) of all occurrences of pieces in the text's bytes, by start."""
-        if not hasattr(self, "names"):
-            self.names = sorted(self.scores)
-            encoded = [name.encode() for name in self.names]
-            self.lengths = np.array([len(x) for x in encoded])
-            self.width = -(-int(self.lengths.max()) // 8)
-            padded = [np.frombuffer(b"".join(x.ljust(8 * self.width, fill) for x in encoded), ">u8").reshape(-1, self.width).astype(np.uint64)
-                      for fill in (b"\0", b"\xff")]
-            self.lowest, self.highest = padded
         many = len(data)
         padded = np.concatenate([data, np.zeros(8 * self.width, np.uint8)])
         keys = [big_endian(padded, 8 * k, many) for k in range(self.width)]
@@ -138,63 +145,74 @@ class Pieces:
         order = np.argsort(start, kind="stable")
         return start[order], (start + self.lengths[piece])[order], piece[order]
 
+    def lattice(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The edges of pieces, and one numbered -1 for each character that has no piece."""
+        starts, ends, found = self.edges(data)
+        lone = (data & 0xC0) != 0x80
+        lone[starts[self.single[found]]] = False
+        lone[data == 10] = False
+        others = np.flatnonzero(lone)
+        sizes = np.select([data[others] < 0x80, data[others] < 0xE0, data[others] < 0xF0], [1, 2, 3], 4)
+        starts = np.concatenate([starts, others])
+        order = np.argsort(starts, kind="stable")
+        return (starts[order], np.concatenate([ends, others + sizes])[order],
+                np.concatenate([found, np.full(len(others), -1)])[order])
+
     def learn(self, words: list[str]) -> None:
         """Encode new words and keep their ids."""
         encoded = [word.encode() for word in words]
         data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
-        came: list[tuple[int, str] | None] = [None] * (len(data) + 1)
         begin = np.cumsum([0] + [len(x) + 1 for x in encoded])[:-1].tolist()
+        open_, many, pairs = -2, len(self.names) + 2, self.pairs
+        last, came = [open_] * (len(data) + 1), [0] * (len(data) + 1)
         for at in begin:
-            came[at] = -1, ""
-        names, follows = self.names if hasattr(self, "names") else None, self.follows
-        starts, ends, found = self.edges(data)
-        names = self.names
-        unknown = np.flatnonzero((data & 0xC0) != 0x80)
-        known = np.zeros(len(data), bool)
-        known[starts[np.array([len(n) == 1 for n in names])[found]]] = True
-        others = unknown[~known[unknown] & (data[unknown] != 10)]
-        if len(others):
-            sizes = np.select([data[others] < 0x80, data[others] < 0xE0, data[others] < 0xF0], [1, 2, 3], 4)
-            starts, ends = np.concatenate([starts, others]), np.concatenate([ends, others + sizes])
-            found = np.concatenate([found, np.full(len(others), -1)])
-            order = np.argsort(starts, kind="stable")
-            starts, ends, found = starts[order], ends[order], found[order]
-        for start, end, k in zip(starts.tolist(), ends.tolist(), found.tolist()):
-            last = came[start]
-            if last is not None and came[end] is None:
-                if k < 0:
-                    came[end] = start, ""
-                elif follows(last[1], names[k]):
-                    came[end] = start, names[k]
+            last[at] = -1
+        for start, end, piece in zip(*(x.tolist() for x in self.lattice(data))):
+            before = last[start]
+            if before != open_ and last[end] == open_:
+                fits = piece < 0 or pairs.get(key := before * many + piece)
+                if fits is None:
+                    fits = pairs[key] = self.follows(before, piece)
+                if fits:
+                    last[end], came[end] = piece, start
+        numbers = [self.scores[name][1] for name in self.names]
+        out, sizes = [], []
         for word, at, raw in zip(words, begin, encoded):
             if word[:2] == "  " or word == "\n":  # equal scores of space runs: merge them as they stand
-                pieces = self.merged(word)
+                ids = [k for p in self.merged(word) for k in
+                       ([self.scores[p][1]] if p in self.scores else [self.byte_ids[b] for b in p.encode()])]
             else:
-                pieces, end = [], at + len(raw)
+                ids, end = [], at + len(raw)
                 while end > at:
-                    start, piece = came[end]
-                    pieces.append(piece or raw[start - at:end - at].decode())
+                    piece, start = last[end], came[end]
+                    if piece >= 0:
+                        ids.append(numbers[piece])
+                    else:
+                        ids += [self.byte_ids[b] for b in reversed(raw[start - at:end - at])]
                     end = start
-                pieces.reverse()
-            self.words[word] = tuple(chain.from_iterable(
-                (self.scores[p][1],) if p in self.scores else (self.byte_ids[b] for b in p.encode()) for p in pieces))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
+                ids.reverse()
+            self.words[word] = len(self.words)
+            out += ids
+            sizes.append(len(ids))
+        self.ids = np.concatenate([self.ids, np.array(out, np.int32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's begin (one entry more than texts)."""
         split = [WORD.findall(f" {text}".replace(SPACE, " ")) if text else [] for text in texts]
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        if new := list(set(chain.from_iterable(split)) - self.words.keys()):
+            self.words, self.ids, self.starts = {}, self.ids[:0], self.starts[:1]
+        words = list(chain.from_iterable(split))
+        if new := list(set(words) - self.words.keys()):
             self.learn(new)
-        ids = self.words.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids, words)), np.int32) for words in split]
+        number = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        sizes = self.starts[number + 1] - self.starts[number]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[number] - ends[:-1], sizes)]
+        return ids, ends[np.cumsum([0, *map(len, split)])]
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space that encoding puts first."""
-        if not hasattr(self, "raw"):
-            self.raw = [text.encode() for text in self.texts]
-            for byte, k in enumerate(self.byte_ids):
-                self.raw[k] = bytes([byte])
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace")[1:]
 
 
@@ -215,6 +233,23 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def round_trips(documents: DataFrame, model: str | None = None) -> DataFrame:
+    """(doc_id, ids, n_ids, same) of every row; same tells whether the decoded ids give the text."""
+    pieces = documents.sparkSession.sparkContext.broadcast(Pieces.load(model or default_model()))  # the vocabulary
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for texts in slices(batch["text"]):
+                ids, ends = pieces.value.encode(texts)
+                flat = ids.tolist()
+                same = [pieces.value.decode(flat[a:b]) == text.replace(SPACE, " ") for text, a, b in zip(texts, ends, ends[1:])]
+                yield pa.record_batch([batch["doc_id"].slice(row, len(texts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                                       pa.array(np.diff(ends)), pa.array(same)], ["doc_id", "ids", "n_ids", "same"])
+                row += len(texts)
+    return documents.select("doc_id", "text").mapInArrow(both, "doc_id long, ids array<int>, n_ids long, same boolean")
+
+
 def encoded(documents: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, ids) of every row."""
     pieces = documents.sparkSession.sparkContext.broadcast(Pieces.load(model or default_model()))  # the vocabulary
@@ -223,10 +258,9 @@ def encoded(documents: DataFrame, model: str | None = None) -> DataFrame:
         for batch in batches:
             row = 0
             for texts in slices(batch["text"]):
-                ids = pieces.value.encode(texts)
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                ids, ends = pieces.value.encode(texts)
                 yield pa.record_batch([batch["doc_id"].slice(row, len(texts)),
-                                       pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
+                                       pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
                 row += len(texts)
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -154,7 +154,7 @@ def repeated_passages(documents: DataFrame, passage: int = 50, percent: int = 80
 
     rows = stored(profiles(documents), "profiles")
     nodes = stored(rows.where(f"tokens >= {least}").groupBy("id").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("tokens").alias("tokens")), "texts")
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("twin"), F.count("*").alias("copies"), F.max("tokens").alias("tokens")), "texts")
     windows = signatures(documents, passage)
     centres = (windows.groupBy("signature").agg(F.min("id").alias("centre"), F.max("id").alias("high"))
                .where("centre < high").drop("high"))
@@ -172,5 +172,7 @@ def repeated_passages(documents: DataFrame, passage: int = 50, percent: int = 80
     inside = F.reduce("passages", F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end")), lambda s, p: F.struct(
         (s["words"] + F.greatest(F.lit(0), p["first_word"] + p["n_words"] - F.greatest(s["end"], p["first_word"]))).alias("words"),
         F.greatest(s["end"], p["first_word"] + p["n_words"]).alias("end")))["words"]
-    return (rows.join(passages, "id", "left").withColumn("passages", F.coalesce("passages", F.array()))
+    twins = nodes.where("copies > 1").select("id", "twin")  # names another copy to the one with the smallest id
+    other = "transform(passages, p -> struct(p.first_word, p.n_words, if(p.other_doc_id = doc_id, twin, p.other_doc_id) as other_doc_id))"
+    return (rows.join(passages.join(twins, "id", "left"), "id", "left").withColumn("passages", F.coalesce(F.expr(other), F.array()))
             .select("doc_id", F.coalesce(inside, F.lit(0)).alias("n_repeated"), "passages"))
