@@ -33,6 +33,8 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template",
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that never hold the article's own text.
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object"}
+#: Elements around the whole page: their class tells of its layout, as in ``has-sidebar``.
+WHOLE = {"html", "body", "main"}
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -53,8 +55,8 @@ def value(found: re.Match | None) -> str:
 
 
 def aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
+    if tag in ASIDE or tag in WHOLE:
+        return tag in ASIDE
     names = " ".join(next((x for x in m.groups() if x), "") for m in NAMES.finditer(attributes)) if attributes.strip("> /") else ""
     return any(part in ASIDE_NAMES for part in re.split(r"[\s_-]+", names.lower()))
 
