@@ -5,7 +5,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from tidemark.functions import date_of_epoch_seconds
+from tidemark.functions import date_of_epoch_seconds, java_string_hash
+from tidemark.operators.cdc import cdc_flatten
 from tidemark.operators.detectors import click_blacklist, unpaid_orders
 from tidemark.operators.joins import lookup_max, reconcile
 from tidemark.operators.lateness import classify_lateness, counts_with_lateness
@@ -13,11 +14,13 @@ from tidemark.operators.runs import all_sub_runs, row_runs, step_runs
 from tidemark.operators.sequences import next_step_outcomes
 from tidemark.operators.visitors import running_visitors
 from tidemark.operators.windows import tumbling_count, tumbling_min_max
+from tidemark.plans.billing import seasonal_charge_audit
 from tidemark.plans.devices import LEVEL_MIN_LEN, severity
+from tidemark.plans.events import marketing_by_channel
+from tidemark.sources.billing import change_log
 from tidemark.sources.files import access_log_rows, device_line_rows
 
 
-
 def hour_step():
     return "1 hour"
 
@@ -27,16 +30,11 @@ def _day(ts="ts"):
 
 
 def device_readings(spark):
-    # Two devices' hourly voltages on 2020-04-02, with an empty value at hour 12
-    # and a line of bare commas.
-    d1 = [220, 220, 230, 220, 230, 230, 270, 270, 270, 270, 220, None, None, 290, 220]
-    lines = []
-    for hour, v in enumerate(d1, start=1):
-        if hour == 13:
-            lines.append(",,")
-            continue
-        lines.append(f"D0000001,20200402{hour:02d},{'' if v is None else v}")
-    lines += ["D0000002,2020040201,220", "D0000002,2020040202,220"]
+    """A meter's hours 2 to 16 with a gap at 14, a second meter, and two malformed lines."""
+    values = {2: 240, 3: 240, 4: 240, 5: 240, 6: 240, 7: 220, 8: 310, 9: 310, 10: 220, 11: 205, 12: 205, 13: 205,
+              14: "", 15: 270, 16: 270}
+    lines = [f"M-17,20250611{hour:02d},{value}" for hour, value in values.items()]
+    lines += ["M-18,2025061105,220", "M-18,2025061106,220", "no reading"]
     return spark.createDataFrame([(x,) for x in lines], "line string")
 
 
@@ -48,16 +46,16 @@ def hours(rows, *cols):
     return sorted(out)
 
 
-def test_device_lines_keep_fifteen_of_seventeen(spark):
+def test_device_lines_set_malformed_lines_aside(spark):
     split = device_line_rows(device_readings(spark))
-    assert split.rows.count() == 15
+    assert split.rows.count() == 16
     assert split.rejected.count() == 2
 
 
 def test_device_lines_reject_malformed_fields(spark):
     lines = ["D1,2025030301,230", "D1,2025030324,230", "D1, 2025030301,230", "D1,2025030301,230,9",
              "D1,2025030301,abc", "D1,2025030301,", "D1,2025022901,230", "D1,2025030301,-5",
-             "D1,2025030301,99999999999", ""]
+             "D1,2025030301,99999999999", "D1,2025030301,230\r", "D1,2025030301,230\n", ""]
     split = device_line_rows(spark.createDataFrame([(x,) for x in lines], "line string"))
     assert sorted(r.value for r in split.rows.collect()) == [-5, 230]
 
@@ -65,9 +63,9 @@ def test_device_lines_reject_malformed_fields(spark):
 def test_abnormal_and_hourly_runs(spark):
     rows = device_line_rows(device_readings(spark)).rows
     e7 = row_runs(rows, ["device"], ["ts", "value"], "ts", F.col("value") != 220, _day(), 3).collect()
-    assert hours(e7, "start_ts", "end_ts") == [(5, 7), (5, 8), (5, 9), (5, 10)]
+    assert hours(e7, "start_ts", "end_ts") == [(2, 4), (2, 5), (2, 6), (11, 13), (11, 15), (11, 16)]
     e8 = step_runs(rows.where("value != 220"), ["device"], ["ts", "value"], "ts", hour_step(), _day(), 3).collect()
-    assert hours(e8, "start_ts", "end_ts") == [(5, 7), (5, 8), (5, 9), (5, 10)]
+    assert hours(e8, "start_ts", "end_ts") == [(2, 4), (2, 5), (2, 6), (11, 13)]
 
 
 def test_graded_runs(spark):
@@ -76,14 +74,15 @@ def test_graded_runs(spark):
                            F.col("level"))
     out = step_runs(rows.where("level is not null").withColumn("_min", min_len), ["device", "level"],
                     ["ts", "value"], "ts", hour_step(), _day(), F.col("_min")).collect()
-    assert hours(out, "level", "start_ts", "end_ts") == [("A", 14, 14), ("B", 7, 8), ("B", 7, 9), ("B", 7, 10)]
+    assert hours(out, "level", "start_ts", "end_ts") == [
+        ("A", 8, 8), ("A", 8, 9), ("B", 15, 16), ("C", 2, 4), ("C", 2, 5), ("C", 2, 6)]
 
 
 def test_repeating_matches_include_every_sub_run(spark):
     rows = device_line_rows(device_readings(spark)).rows
     out = all_sub_runs(rows, ["device"], ["ts", "value"], "ts", F.col("value") > 220, _day(), 3).collect()
     assert hours(out, "start_ts", "end_ts") == [
-        (5, 7), (5, 8), (5, 9), (5, 10), (6, 8), (6, 9), (6, 10), (7, 9), (7, 10), (8, 10)]
+        (2, 4), (2, 5), (2, 6), (3, 5), (3, 6), (4, 6)]
 
 
 def test_runs_edge_cases(spark):
@@ -104,20 +103,23 @@ def test_runs_edge_cases(spark):
 
 
 def test_tumbling_counts_per_province(spark):
-    clicks = spark.createDataFrame([(1, 1, "ShanDong", "JiNan", 1), (2, 2, "JiangSu", "NanJing", 2),
-                                    (3, 3, None, "X", 3)], "user_id long, ad_id long, province string, city string, ts long")
+    clicks = spark.createDataFrame(
+        [(7, 31, "Bavaria", "Munich", 12), (8, 31, "Saxony", "Leipzig", 13), (7, 40, "Bavaria", "Passau", 14),
+         (9, 31, None, "Trier", 14), (7, 31, "Saxony", "Dresden", 16)],
+        "user_id long, ad_id long, province string, city string, ts long")
     out = tumbling_count(clicks.where("province is not null").withColumn("ts_ms", F.col("ts") * 1000),
                          "ts_ms", ["province"], "5 seconds").collect()
-    assert sorted(tuple(r) for r in out) == [(5000, "JiangSu", 1), (5000, "ShanDong", 1)]
+    assert sorted(tuple(r) for r in out) == [(15000, "Bavaria", 2), (15000, "Saxony", 1), (20000, "Saxony", 1)]
 
 
 def test_click_blacklist_counts(spark):
-    clicks = spark.createDataFrame([(1, 1, 1), (1, 1, 3), (1, 1, 4), (1, 1, 5), (2, 2, 2), (1, 1, 86400)],
-                                   "user_id long, ad_id long, ts long")
+    clicks = spark.createDataFrame(
+        [(5, 70, 100), (5, 70, 160), (5, 70, 170), (5, 70, 400), (5, 70, 401), (5, 71, 170), (5, 71, 171), (5, 70, 90000)],
+        "user_id long, ad_id long, ts long")
     out = click_blacklist(clicks, ["user_id", "ad_id"], "ts", 3, day=date_of_epoch_seconds("ts"))
-    got = sorted((r.user_id, str(r.day), r.clicks, r.passed, r.warned, r.dropped, r.warn_ts) for r in out.collect())
-    assert got == [(1, "1970-01-01", 4, 2, True, 1, 4), (1, "1970-01-02", 1, 1, False, 0, None),
-                   (2, "1970-01-01", 1, 1, False, 0, None)]
+    got = sorted((r.ad_id, str(r.day), r.clicks, r.passed, r.warned, r.dropped, r.warn_ts) for r in out.collect())
+    assert got == [(70, "1970-01-01", 5, 2, True, 2, 170), (70, "1970-01-02", 1, 1, False, 0, None),
+                   (71, "1970-01-01", 2, 2, False, 0, None)]
 
 
 def _orders(spark, rows):
@@ -125,35 +127,34 @@ def _orders(spark, rows):
 
 
 def test_order_outcomes_and_unpaid(spark):
-    ev = _orders(spark, [("1", "create", None, 1), ("2", "create", None, 2), ("2", "pay", "t2", 5),
-                         ("3", "create", None, 100), ("3", "pay", "t3", 101),
-                         ("4", "create", None, 0), ("4", "modify", None, 1), ("4", "pay", "t4", 2),
-                         ("5", "create", None, 0), ("5", "pay", "t5", 5)])
+    ev = _orders(spark, [("paid", "create", None, 40), ("paid", "pay", "x1", 44), ("open", "create", None, 41),
+                         ("edge", "create", None, 50), ("edge", "pay", "x2", 55),
+                         ("edited", "create", None, 60), ("edited", "modify", None, 61), ("edited", "pay", "x3", 62)])
     out = next_step_outcomes(ev, ["order_id"], ["ts", "action", "tx_id"], "ts",
                              F.col("action") == "create", F.col("action") == "pay", 5)
     got = sorted((r.order_id, r.outcome, r["_next"]["ts"] if r.outcome == "success" else None) for r in out.collect())
-    assert got == [("1", "TimeOut", None), ("2", "success", 5), ("3", "success", 101), ("5", "TimeOut", None)]
+    assert got == [("edge", "TimeOut", None), ("open", "TimeOut", None), ("paid", "success", 44)]
     unpaid = unpaid_orders(ev, "order_id", "action", "ts", "create", 5).collect()
-    assert sorted(tuple(r) for r in unpaid) == [("1", 6)]
+    assert sorted(tuple(r) for r in unpaid) == [("open", 46)]
 
 
 def test_pay_before_create_counts_as_paid(spark):
-    ev = _orders(spark, [("9", "pay", "t9", 1), ("9", "create", None, 3)])
+    ev = _orders(spark, [("early", "pay", "x4", 70), ("early", "create", None, 72)])
     assert unpaid_orders(ev, "order_id", "action", "ts", "create", 5).count() == 0
 
 
 def test_reconcile_one_second_tolerance(spark):
-    pays = spark.createDataFrame([("1", 1000), ("2", 2000), ("2", 2500)], "tx_id string, pay_ts long")
-    recs = spark.createDataFrame([("2", 3000), ("3", 9000)], "tx_id string, receipt_ts long")
+    pays = spark.createDataFrame([("p4", 5000), ("p6", 8000), ("p6", 8600)], "tx_id string, pay_ts long")
+    recs = spark.createDataFrame([("p6", 9000), ("p8", 9500)], "tx_id string, receipt_ts long")
     out = sorted(tuple(r) for r in reconcile(pays, recs, "tx_id", "pay_ts", "receipt_ts", 1000).collect())
-    assert out == [("1", 1000, None, "pay_only"), ("2", 2000, 3000, "matched"), ("3", None, 9000, "receipt_only")]
+    assert out == [("p4", 5000, None, "pay_only"), ("p6", 8000, 9000, "matched"), ("p8", None, 9500, "receipt_only")]
 
 
 def test_true_window_extremes(spark):
-    r = spark.createDataFrame([("s", 100, 60.0), ("s", 200, 70.0), ("s", 300, None)],
+    r = spark.createDataFrame([("t7", 4100, -3.5), ("t7", 5900, 12.25), ("t7", 5000, None)],
                               "sensor_id string, ts long, temperature double")
     out = tumbling_min_max(r, "ts", ["sensor_id"], "temperature", "2 seconds").collect()
-    assert [(x.hi, x.lo) for x in out] == [(70.0, 60.0)]
+    assert [(x.hi, x.lo) for x in out] == [(12.25, -3.5)]
 
 
 def test_running_visitors_count_repeat_visitors_once(spark):
@@ -196,3 +197,39 @@ def test_access_log_fields_kept_as_text(spark):
     split = access_log_rows(spark.createDataFrame([(x,) for x in lines], "line string"))
     assert [(r.ip, r.url) for r in split.rows.collect()] == [("1.2.3.4", "/a%20b?q=1")]
     assert split.rejected.count() == 3
+
+
+def test_text_around_a_json_object_makes_a_message_malformed(spark):
+    values = ['{"a": "1", "b": {"c": []}}', ' {"a": "}] x"} ', "{}", '{"a": "1"} tail', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}',
+              '{"a": 1}] x', '{"a": 1}} x', '{"a": 1}, "b": 2}', '[{"a": 1}]', '{"a": ', "", None, "7"]
+    rows = [("t", 0, k, value) for k, value in enumerate(values)]
+    log = change_log(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"))
+    assert sorted(r.offset for r in log.where("valid").collect()) == [0, 1, 2]
+    assert {r.offset: r.n_keys for r in log.collect()}[0] == 2
+
+
+def test_string_hash_takes_wide_characters_as_two_units(spark):
+    out = spark.createDataFrame([("\U0001F600",)], "s string").select(java_string_hash("s")).first()
+    assert out[0] == 0xD83D * 31 + 0xDE00
+
+
+def test_flattened_change_without_a_key_column_has_an_empty_key(spark):
+    cell = "struct<name: string, value: string, is_key: boolean, updated: boolean>"
+    row = [([], [("c", "1", False, True)])]
+    entry = spark.createDataFrame([("INSERT", "t", row)], f"event_type string, table_name string, "
+                                  f"rows array<struct<before: array<{cell}>, after: array<{cell}>>>")
+    assert [(r.key, r.value) for r in cdc_flatten(entry).collect()] == [("t", '{"c":"1","eventType":"INSERT","tableName":"t"}')]
+
+
+def test_events_without_a_type_are_counted(spark, tmp_path):
+    time = datetime(2025, 3, 3, 1)
+    rows = [(k, time, 6, kind) for k, kind in enumerate([None, None, "view", "error"])]
+    spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string").write.parquet(f"{tmp_path}/events.parquet")
+    out = {(r.behavior, r.n) for r in marketing_by_channel(spark, str(tmp_path)).collect()}
+    assert out == {(None, 2), ("view", 1)}
+
+
+def test_billing_months_with_a_line_end_are_left_out(spark, tmp_path):
+    rows = [("g", "j", month, "900") for month in ("202401", "202401\n", "2024-1")]
+    spark.createDataFrame(rows, "gzdbh string, jldbh string, dfny string, dl string").write.parquet(f"{tmp_path}/charge_lines.parquet")
+    assert [r.dfny for r in seasonal_charge_audit(spark, str(tmp_path)).collect()] == ["202401"]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import rows_of
-from tidemark.plans import behaviour, changes, devices
+from tidemark.plans import behaviour, billing, changes, devices
 from tidemark.streaming import jobs as streams
 from tidemark.streaming import replicas
 
@@ -89,3 +89,18 @@ def test_reconciliation_restart_equals_batch(spark, sf_dir, tmp_path):
         result = streams.payment_reconciliation_stream(spark, str(tmp_path), run_id="restart-reconcile",
                                                        close=i == len(bounds) - 1, max_files=1)
     assert rows_of(result) == rows_of(behaviour.payment_reconciliation(spark, sf_dir))
+
+
+def test_status_histogram_counts_every_message_in_any_order(spark, sf_dir, tmp_path):
+    # One partition after the other, each partition's first half delivered again with its second half.
+    messages = pq.read_table(f"{sf_dir}/change_messages.parquet").to_pandas()
+    pieces = []
+    for _, own in messages.groupby("partition"):
+        first = own[own["offset"] <= own["offset"].median()]
+        pieces += [first, own]
+    result = None
+    for i, piece in enumerate(pieces):
+        piece.to_parquet(tmp_path / ("change_messages.parquet" if i == 0 else f"change_messages.part-{i}.parquet"), index=False)
+        if i % 2:
+            result = streams.status_histogram_stream(spark, str(tmp_path), run_id="any-order", max_files=1)
+    assert rows_of(result) == rows_of(billing.status_histogram(spark, sf_dir))

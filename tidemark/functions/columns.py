@@ -77,19 +77,23 @@ def parse_utc(text: str | Column, pattern: str) -> Column:
 
 
 def _wrapped_polynomial_hash(text: Column, multiplier: int, modulus: int) -> Column:
-    chars = F.split(text, "")
-    return F.aggregate(
-        chars, F.lit(0).cast("long"),
-        lambda h, c: F.pmod(h * F.lit(multiplier) + F.ascii(c).cast("long"), F.lit(modulus)),
-    )
+    def step(h: Column, unit: Column) -> Column:
+        return F.pmod(h * F.lit(multiplier) + unit, F.lit(modulus))
+
+    def add(h: Column, char: Column) -> Column:
+        code = F.ascii(char).cast("long")
+        beyond = code - 0x10000  # such characters are two UTF-16 units
+        return F.when(code < 0x10000, step(h, code)).otherwise(
+            step(step(h, F.shiftright(beyond, 10) + 0xD800), beyond.bitwiseAND(F.lit(0x3FF)) + 0xDC00))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
 
 
 def java_string_hash(text: str | Column) -> Column:
     """Java's ``String.hashCode``: ``h = 31*h + char``, 32-bit signed wrap-around.
 
-    Characters are taken one code unit at a time, which is exact for text in
-    the Basic Multilingual Plane (keys here are ASCII). Null text hashes as
-    the empty string, 0.
+    Characters are taken as UTF-16 code units. Null text hashes as the empty
+    string, 0.
     """
     text = F.coalesce(_col(text), F.lit(""))
     unsigned = F.when(F.length(text) == 0, F.lit(0).cast("long")).otherwise(
@@ -116,4 +120,4 @@ def lenient_decimal(text: str | Column, precision: int = 38, scale: int = 10) ->
 def whole_number(text: str | Column) -> Column:
     """Text read as a whole number (optional sign and digits); anything else gives null."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,38}$"), t.try_cast("decimal(38,0)"))
+    return F.when(t.rlike(r"^[+-]?[0-9]{1,38}\z"), t.try_cast("decimal(38,0)"))

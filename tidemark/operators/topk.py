@@ -28,7 +28,7 @@ def hot_items(views: DataFrame, ts_ms: str | Column, item: str = "item_id", n: i
               measure: str = "views") -> DataFrame:
     """The ``n`` most frequent ``item`` values per sliding window:
     ``window_end, rank, item, measure``."""
-    counts = sliding_count(views, ts_ms, [item], size, slide, name=measure)
+    counts = sliding_count(views, ts_ms, [item], size, slide, name=measure, many_keys=True)
     return top_n(counts, "window_end", measure, item, n).select(
         "window_end", F.col("rank").cast("int").alias("rank"), item, measure)
 

@@ -109,7 +109,7 @@ def capacity_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 def seasonal_charge_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Charge lines above 400 in July to September, or above 600 otherwise."""
     lines = load_table(spark, table_dir, "charge_lines")
-    month = F.when(F.col("dfny").rlike("^[0-9]{4}(0[1-9]|1[0-2])$"),
+    month = F.when(F.col("dfny").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z"),
                    F.substring("dfny", 5, 2).cast("int"))
     dl = lenient_decimal("dl")
     limit = F.when(month.isin(*SEASON_MONTHS), F.lit(SEASON_LIMIT)).otherwise(F.lit(OFF_SEASON_LIMIT))

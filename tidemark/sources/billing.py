@@ -33,25 +33,28 @@ TABLE_NAME = "tableName"
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def change_log(messages: DataFrame, redelivery_within: str | None = None,
-               dedupe: bool = True) -> DataFrame:
+def json_object_fields(text: str) -> F.Column:
+    """Field names of a text that is one JSON object and nothing else; null for any other text.
+
+    The parsers stop at the end of the first value. Text after it would end
+    either an object or an array around it early, but not both.
+    """
+    inside = (F.size(F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}")))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.when(inside, F.json_object_keys(text))
+
+
+def change_log(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse change messages once: add ``fields`` (map of field name to text,
     null when the value is not a JSON object), ``valid`` and ``n_keys``.
 
-    Copies of a message (same topic, partition and offset) are kept once. On
-    a stream, copies are recognised for ``redelivery_within`` of producer time,
-    so the state of seen message ids stays bounded; consumers whose result
-    a copy cannot change (replicas ordered by offset) pass ``dedupe=False``.
+    Copies of a message (same topic, partition and offset) are kept once.
+    Consumers whose result a copy cannot change (replicas ordered by offset),
+    or that skip copies themselves (streams), pass ``dedupe=False``.
     Field names and values are case-sensitive and kept as text.
     """
-    if not dedupe:
-        unique = messages
-    elif redelivery_within is None:
-        unique = messages.dropDuplicates(MESSAGE_ID)
-    else:
-        unique = messages.withWatermark("ts", redelivery_within).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    keys = F.json_object_keys("value")
-    parsed = unique.withColumn("_keys", keys).withColumn(
+    unique = messages.dropDuplicates(MESSAGE_ID) if dedupe else messages
+    parsed = unique.withColumn("_keys", json_object_fields("value")).withColumn(
         "fields", F.from_json("value", "map<string,string>"))
     valid = F.col("_keys").isNotNull() & F.col("fields").isNotNull()
     return (parsed.withColumn("valid", valid)

@@ -102,9 +102,9 @@ def device_line_rows(lines: DataFrame, line_col: str = "line") -> Split:
     parsed = lines.select(
         F.col(line_col).alias("line"),
         F.get(fields, 0).alias("device"),
-        F.when((F.size(fields) == 3) & hour_text.rlike("^[0-9]{10}$"),
+        F.when((F.size(fields) == 3) & hour_text.rlike(r"^[0-9]{10}\z"),
                parse_utc(hour_text, DEVICE_HOUR_PATTERN)).alias("ts"),
-        F.when(value_text.rlike("^-?[0-9]+$"), value_text.try_cast("int")).alias("value"),
+        F.when(value_text.rlike(r"^-?[0-9]+\z"), value_text.try_cast("int")).alias("value"),
     )
     ok = F.col("ts").isNotNull() & F.col("value").isNotNull()
     return Split(parsed.where(ok).select("device", "ts", "value"), parsed.where(~ok).select("line"))

@@ -42,9 +42,10 @@ def bucket_of(key: str, buckets: int) -> F.Column:
 
 def write_keyed_table(table: DataFrame, key: str, path: str, name: str, buckets: int = 3) -> DataFrame:
     """Write ``table`` bucketed by the hash of its primary key into ``buckets``
-    buckets, sorted by key within each, as an external table at ``path``.
+    buckets, sorted by key within each file, as an external table at ``path``.
+    Every task writes its own rows, so the writing is not held to ``buckets`` tasks.
     Joins and aggregations on the key over such tables need no shuffle."""
-    (table.repartition(buckets, key).write.format("parquet").mode("errorifexists")
+    (table.write.format("parquet").mode("errorifexists")
           .option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(name))
     return table.sparkSession.table(name)
 

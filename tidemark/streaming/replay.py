@@ -92,9 +92,11 @@ class Replay:
         self._marker[0].limit(0).write.mode("ignore").parquet(folder)
         return stream.unionByName(self.folder_stream(folder, stream))
 
-    def run(self, writer: DataStreamWriter, timeout_s: int = 3600) -> None:
+    def run(self, writer: DataStreamWriter, timeout_s: int | None = None) -> None:
         """Start with the run's checkpoint, process everything available, stop;
-        then, when closing, deliver the end-of-input marker the same way."""
+        then, when closing, deliver the end-of-input marker the same way.
+        State is partitioned by ``spark.sql.shuffle.partitions`` as set when the
+        checkpoint is created. Without ``timeout_s`` a run takes as long as it needs."""
         self._run_once(writer, timeout_s)
         marker = self._marker
         if marker is not None and self._close:
@@ -103,19 +105,11 @@ class Replay:
                 frame.write.mode("append").parquet(folder)
                 self._run_once(writer, timeout_s)
 
-    def _run_once(self, writer: DataStreamWriter, timeout_s: int) -> None:
-        # State is partitioned once, when the checkpoint is created: use no more
-        # state partitions than twice the cores, each a state store per batch.
-        conf = self.spark.conf
-        previous = conf.get("spark.sql.shuffle.partitions")
-        cores = self.spark.sparkContext.defaultParallelism
-        conf.set("spark.sql.shuffle.partitions", str(min(int(previous), 2 * cores)))
-        try:
-            query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
-        finally:
-            conf.set("spark.sql.shuffle.partitions", previous)
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+    def _run_once(self, writer: DataStreamWriter, timeout_s: int | None) -> None:
+        query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             query.stop()
             raise TimeoutError(f"streaming run did not finish within {timeout_s} s")
         if query.exception() is not None:
