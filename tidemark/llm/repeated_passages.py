@@ -5,7 +5,7 @@ Cartesian tree of the token hashes splits all subsequences of at least
 ``passage - 4`` tokens into compact windows: those with the same smallest hash
 share one signature and one (left, centre, right) triple. There are about two
 windows per passage length, whatever the number of subsequences. Texts that
-share signatures are paired with one centre per signature, the windows of a
+share signatures are paired with two centres per signature, the windows of a
 pair are intersected across hash functions, and what at least ``ENOUGH`` of
 them cover is compared token by token.
 
@@ -156,9 +156,9 @@ def repeated_passages(documents: DataFrame, passage: int = 50, percent: int = 80
     nodes = stored(rows.where(f"tokens >= {least}").groupBy("id").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("twin"), F.count("*").alias("copies"), F.max("tokens").alias("tokens")), "texts")
     windows = signatures(documents, passage)
-    centres = (windows.groupBy("signature").agg(F.min("id").alias("centre"), F.max("id").alias("high"))
-               .where("centre < high").drop("high"))
-    shared = (windows.join(centres, "signature").where("id != centre")
+    centres = (windows.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+               .select("signature", "low", F.explode(F.array("low", "high")).alias("centre")))
+    shared = (windows.join(centres, "signature").where("id != centre and (id != low or centre = low)")
               .groupBy(F.col("id").alias("a"), F.col("centre").alias("b")).agg(F.collect_set(F.struct("way", "first", "last")).alias("windows"))
               .where(F.size(F.array_distinct("windows.way")) >= ENOUGH))
     pairs = stored(shared.join(nodes.select(F.col("id").alias("a"), F.col("doc_id").alias("a_doc_id")), "a")

@@ -202,18 +202,19 @@ def one_of_each_group(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     Of a group the row with the smallest doc_id stays (of repeated rows, one).
     Texts without words belong to no group and all stay.
     """
-    columns = documents.columns
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set")).alias("first")
     chosen = (similar_groups(documents, n, percent).where("n_shingles > 0").groupBy("group").agg(first)
               .select(F.col("first.set").alias("_set"), F.col("first.doc_id").alias("_id")))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [set_id(np.unique(grams)) for _, grams in shingles_by_text(batch["text"], n)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.int64())], [*columns, "_set"])
+            document = batch["document"]
+            ids = [set_id(np.unique(grams)) for _, grams in shingles_by_text(document.field("text"), n)]
+            yield pa.record_batch([document, pa.array(ids, pa.int64())], ["document", "_set"])
 
-    rows = documents.mapInArrow(keyed, documents.withColumn("_set", F.lit(0).cast("long")).schema)
+    packed = documents.select(F.struct(*documents.columns).alias("document"))
+    rows = packed.mapInArrow(keyed, packed.withColumn("_set", F.lit(0).cast("long")).schema)
     copy = F.row_number().over(Window.partitionBy("_set").orderBy(F.lit(0)))
-    grouped = (rows.where("_set != 0").join(chosen, "_set").where("doc_id <=> _id")
+    grouped = (rows.where("_set != 0").join(chosen, "_set").where("document.doc_id <=> _id")
                .withColumn("_copy", copy).where("_copy = 1"))
-    return grouped.select(*columns).union(rows.where("_set = 0").select(*columns))
+    return grouped.select("document.*").union(rows.where("_set = 0").select("document.*"))
