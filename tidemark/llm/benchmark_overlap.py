@@ -72,6 +72,8 @@ class ItemBlock:
             suffixes = suffixes[np.lexsort([words[suffixes + k] for k in range(size - 1, -1, -1)])]
             low, high = suffix_ranges(words, suffixes, patterns)
             many = high - low
+            if not many.any():
+                continue
             each = np.repeat(np.arange(len(many)), many)
             within = np.arange(len(each)) - np.repeat(np.cumsum(many) - many, many)
             yield size, item[each], place[each], suffixes[low[each] + within]
