@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 #: Pieces never cross the start of a run of spaces or a line end.
 WORD = re.compile(r" *[^ \n]+|\n| +")
-CACHED_WORDS, BATCH_CHARS = 1_000_000, 4_000_000
+#: Words whose ids are kept, characters encoded at a time, and characters of new words indexed at a time.
+CACHED_WORDS, BATCH_CHARS, INDEXED_CHARS = 1_000_000, 1_000_000, 300_000
 
 
 def vectorised_bisect(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, right: bool) -> np.ndarray:
@@ -203,7 +204,14 @@ class Pieces:
         if len(self.words) > CACHED_WORDS:
             self.words, self.ids, self.starts = {}, self.ids[:0], self.starts[:1]
         words = list(chain.from_iterable(split))
-        if new := list(set(words) - self.words.keys()):
+        new, size = [], 0
+        for word in set(words) - self.words.keys():
+            new.append(word)
+            size += len(word)
+            if size >= INDEXED_CHARS:
+                self.learn(new)
+                new, size = [], 0
+        if new:
             self.learn(new)
         number = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         sizes = self.starts[number + 1] - self.starts[number]
