@@ -1,37 +1,74 @@
-"""Side outputs and published tables agree with the jobs' main results."""
+"""Side outputs hold the rows that the jobs set apart, read back after running each job."""
+
+import pytest
 
 from tests.conftest import rows_of
-from tidemark.plans import behaviour, changes, sensors
+from tidemark.plans import behaviour, changes, devices, sensors
 from tidemark.session import job_folder
 
 
+@pytest.mark.parametrize("job, side, condition", [
+    (behaviour.click_blacklist_job, "warnings", "warned"),
+    (behaviour.order_outcomes, "timeouts", "outcome = 'TimeOut'"),
+    (behaviour.order_outcomes, "successes", "outcome = 'success'"),
+    (sensors.low_temperature_alerts, "alerts", "temperature < 32"),
+    (sensors.split_late_job, "late", "is_late"),
+], ids=lambda x: getattr(x, "__name__", None))
+def test_side_output_holds_its_rows(spark, odd_dir, job, side, condition):
+    folder = job_folder(spark, "side-output-test")
+    result = job(spark, odd_dir, folder)
+    apart = spark.read.parquet(f"{folder}/{side}")
+    assert rows_of(apart) == rows_of(result.where(condition))
+    assert apart.count() > 0
+
+
+def test_unmatched_payments_and_receipts(spark, sf_dir):
+    folder = job_folder(spark, "reconcile-test")
+    behaviour.payment_reconciliation(spark, sf_dir, folder)
+    written = sum(spark.read.parquet(f"{folder}/{side}").count() for side in ("unmatched_payments", "unmatched_receipts"))
+    assert written == behaviour.unmatched_payments(spark, sf_dir).count() > 0
+
+
+def test_late_rows_are_counted_or_dropped(spark, sf_dir):
+    folder = job_folder(spark, "lateness-test")
+    counts = sensors.counts_with_lateness_job(spark, sf_dir, folder)
+    dropped = spark.read.parquet(f"{folder}/dropped").count()
+    counted = counts.groupBy("sensor_id", "window_end").agg({"n": "max"}).agg({"max(n)": "sum"}).first()[0]
+    assert dropped > 0
+    assert counted + dropped == sensors.readings(spark, sf_dir).count()
+
+
 def test_inserted_table_and_rejects(spark, sf_dir):
     folder = job_folder(spark, "insert-test")
-    written = changes.write_inserted_table(spark, sf_dir, folder)
-    outcomes = changes.insert_rows_job(spark, sf_dir)
-    kept = outcomes.where("outcome in ('kept', 'inserted')").count()
-    assert written.rows.count() == kept
-    assert len(written.rows.columns) == 136
-    assert written.rejected.count() == outcomes.where("outcome = 'rejected'").count()
-
-
-def test_reconciliation_outputs_partition_the_result(spark, sf_dir):
-    parts = behaviour.write_reconciliation(spark, sf_dir, job_folder(spark, "reconcile-test"))
-    union = parts["pairs"].unionByName(parts["unmatched_pays"]).unionByName(parts["unmatched_receipts"])
-    assert rows_of(union) == rows_of(behaviour.payment_reconciliation(spark, sf_dir))
-    assert {r.outcome for r in parts["unmatched_pays"].collect()} <= {"pay_only"}
-
-
-def test_alert_and_late_side_outputs(spark, sf_dir):
-    alerts = sensors.low_temperature_alert_output(spark, sf_dir)
-    assert alerts.count() == sensors.low_temperature_alerts(spark, sf_dir).where("is_alert").count()
-    late = sensors.late_rows_output(spark, sf_dir)
-    assert late.count() == sensors.split_late_job(spark, sf_dir).where("is_late").count()
-    dropped = sensors.dropped_late_rows(spark, sf_dir).count()
-    assert dropped > 0
+    outcomes = changes.insert_rows_job(spark, sf_dir, folder)
+    table = spark.read.parquet(f"{folder}/table")
+    assert table.count() == outcomes.where("outcome in ('kept', 'inserted')").count()
+    assert len(table.columns) == 136
+    assert spark.read.parquet(f"{folder}/rejected").count() == outcomes.where("outcome = 'rejected'").count()
+
+
+@pytest.mark.parametrize("job, table", [
+    (behaviour.read_behavior, "behavior_log"), (behaviour.read_access_log, "access_log"),
+    (devices.clean_device_lines, "device_lines")], ids=lambda x: getattr(x, "__name__", None))
+def test_every_row_is_read_or_rejected(spark, odd_dir, job, table):
+    folder = job_folder(spark, "rejected-test")
+    read = job(spark, odd_dir, folder).count()
+    assert read + spark.read.parquet(f"{folder}/rejected").count() == spark.read.parquet(f"{odd_dir}/{table}.parquet").count()
+
+
+def test_replicas_reject_messages_they_cannot_use(spark, tmp_path):
+    rows = [("t", 0, 0, '{"GZDBH": "1", "eventType": "INSERT"}'), ("t", 0, 1, '{"GZDBH": '),
+            ("t", 0, 2, '{"eventType": "INSERT"}'), ("t", 0, 3, None)]  # messages made up for this test
+    spark.createDataFrame(rows, "topic string, partition int, offset long, value string").write.parquet(
+        f"{tmp_path}/change_messages.parquet")
+    for job in (changes.replicate_to_cells, changes.replicate_to_documents):
+        folder = job_folder(spark, "replica-test")
+        assert job(spark, str(tmp_path), folder).count() > 0
+        assert {r.offset for r in spark.read.parquet(f"{folder}/rejected").collect()} == {1, 2, 3}
 
 
-def test_delete_keys_and_quarantine(spark, sf_dir):
-    split = changes.split_changes(spark, sf_dir)
-    assert split.rejected.count() + split.rows.count() == changes.read_change_topic(spark, sf_dir).count()
-    assert changes.delete_keys(spark, sf_dir).count() == split.rows.where("kind = 'delete'").count()
+def test_delete_keys_and_malformed_messages(spark, sf_dir):
+    folder = job_folder(spark, "split-test")
+    rows = changes.cdc_split_changes(spark, sf_dir, folder)
+    assert spark.read.parquet(f"{folder}/rejected").count() + rows.count() == changes.read_change_topic(spark, sf_dir).count()
+    assert changes.delete_keys(spark, sf_dir).count() == rows.where("kind = 'delete'").count()

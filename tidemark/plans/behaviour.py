@@ -13,9 +13,10 @@ from tidemark.operators.sequences import next_step_outcomes
 from tidemark.operators.topk import hot_items, ranking_report
 from tidemark.operators.visitors import running_visitors, unique_visitors
 from tidemark.operators.windows import tumbling_count
+from tidemark.session import job_folder
 from tidemark.sources.files import (AD_CLICK_SCHEMA, BEHAVIOR_SCHEMA, ORDER_EVENT_SCHEMA,
                                     access_log_rows, behavior_rows, load_table)
-from tidemark.sources.sinks import publish, write_results
+from tidemark.sources.sinks import publish, set_aside, write_with_sides
 from tidemark.sources.split import Split
 
 VIEW = "pv"  # the behaviour code of a page view; compared exactly
@@ -36,9 +37,9 @@ def views(spark: SparkSession, table_dir: str) -> DataFrame:
     return views_of(behavior(spark, table_dir).rows)
 
 
-def read_behavior(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Valid click-stream rows; rows without user, item or time are set aside."""
-    return behavior(spark, table_dir).rows
+def read_behavior(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid click-stream rows; rows without user, item or time go to ``<folder>/rejected``."""
+    return set_aside(behavior(spark, table_dir), folder or job_folder(spark, "read_behavior"))
 
 
 def hot_items_ranking(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -146,8 +147,9 @@ def access_log(spark: SparkSession, table_dir: str) -> Split:
     return access_log_rows(load_table(spark, table_dir, "access_log"))
 
 
-def read_access_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    return access_log(spark, table_dir).rows
+def read_access_log(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """Parsed log lines; lines that do not parse go to ``<folder>/rejected``."""
+    return set_aside(access_log(spark, table_dir), folder or job_folder(spark, "read_access_log"))
 
 
 def hot_urls_top3(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -195,16 +197,12 @@ def ad_clicks_by_province(spark: SparkSession, table_dir: str) -> DataFrame:
 BLACKLIST_LIMIT = 3
 
 
-def click_blacklist_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per user, ad and UTC day: two clicks pass, the third warns, the rest drop."""
-    clicks = ad_clicks(spark, table_dir)
-    return click_blacklist(clicks, ["user_id", "ad_id"], "ts", limit=BLACKLIST_LIMIT,
-                           day=date_of_epoch_seconds("ts"))
-
-
-def blacklist_warnings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The warning output of the blacklist: one row per warned group."""
-    return click_blacklist_job(spark, table_dir).where("warned")
+def click_blacklist_job(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """Per user, ad and UTC day: two clicks pass, the third warns, the rest drop.
+    ``<folder>/warnings`` gets one row per warned group."""
+    groups = click_blacklist(ad_clicks(spark, table_dir), ["user_id", "ad_id"], "ts", limit=BLACKLIST_LIMIT,
+                             day=date_of_epoch_seconds("ts"))
+    return write_with_sides(groups, folder or job_folder(spark, "click_blacklist"), {"warnings": "warned"})
 
 
 def blacklist_then_geo_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -252,24 +250,18 @@ def order_events(spark: SparkSession, table_dir: str) -> DataFrame:
     return load_table(spark, table_dir, "order_events", ORDER_EVENT_SCHEMA).dropDuplicates()
 
 
-def order_outcomes_all(spark: SparkSession, table_dir: str) -> DataFrame:
+def order_outcomes(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """Per creation: success when payment directly follows within 5 s, else timeout.
+    ``<folder>/successes`` and ``<folder>/timeouts`` hold them apart."""
     events = order_events(spark, table_dir)
     found = next_step_outcomes(
         events, ["order_id"], ["ts", "action", "tx_id"], "ts",
         is_start=F.col("action") == "create", is_end=F.col("action") == "pay",
         within=ORDER_TIMEOUT_S, bucket=F.floor(F.col("ts") / 3600))
-    return found.select("order_id", F.col("ts").alias("create_ts"), "outcome",
-                        F.when(F.col("outcome") == "success", F.col("_next.ts")).alias("pay_ts"))
-
-
-def order_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per creation: success when payment directly follows within 5 s, else timeout."""
-    return order_outcomes_all(spark, table_dir)
-
-
-def order_timeouts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The timeout output of :func:`order_outcomes`."""
-    return order_outcomes_all(spark, table_dir).where(F.col("outcome") == "TimeOut")
+    outcomes = found.select("order_id", F.col("ts").alias("create_ts"), "outcome",
+                            F.when(F.col("outcome") == "success", F.col("_next.ts")).alias("pay_ts"))
+    return write_with_sides(outcomes, folder or job_folder(spark, "order_outcomes"),
+                            {"successes": "outcome = 'success'", "timeouts": "outcome = 'TimeOut'"})
 
 
 def unpaid_orders_job(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -278,7 +270,7 @@ def unpaid_orders_job(spark: SparkSession, table_dir: str) -> DataFrame:
                          start="create", timeout=ORDER_TIMEOUT_S)
 
 
-def payment_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
+def reconciled_payments(spark: SparkSession, table_dir: str) -> DataFrame:
     """Payments and provider receipts paired by transaction id within one second."""
     pays = (load_table(spark, table_dir, "order_events", ORDER_EVENT_SCHEMA)
             .where((F.col("action") == "pay") & F.col("tx_id").isNotNull())
@@ -287,18 +279,17 @@ def payment_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
     return reconcile(pays, receipts, "tx_id", "pay_ts", "receipt_ts", RECONCILE_TOLERANCE_MS)
 
 
-def write_reconciliation(spark: SparkSession, table_dir: str, path: str) -> dict[str, DataFrame]:
-    """Write matched pairs, unmatched payments and unmatched receipts to separate tables."""
-    rec = payment_reconciliation(spark, table_dir)
-    parts = {"pairs": rec.where(F.col("outcome").isin("matched", "apart")),
-             "unmatched_pays": rec.where(F.col("outcome") == "pay_only"),
-             "unmatched_receipts": rec.where(F.col("outcome") == "receipt_only")}
-    return {name: write_results(df, f"{path}/{name}") for name, df in parts.items()}
+def payment_reconciliation(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """The reconciled payments; ``<folder>/unmatched_payments`` and ``<folder>/unmatched_receipts``
+    get those without a partner in time. A pair too far apart is in both."""
+    return write_with_sides(reconciled_payments(spark, table_dir), folder or job_folder(spark, "payment_reconciliation"),
+                            {"unmatched_payments": "outcome in ('pay_only', 'apart')",
+                             "unmatched_receipts": "outcome in ('receipt_only', 'apart')"})
 
 
 def unmatched_payments(spark: SparkSession, table_dir: str) -> DataFrame:
     """Payments and receipts left without a partner, one row per side."""
-    return unmatched_sides(payment_reconciliation(spark, table_dir), "tx_id")
+    return unmatched_sides(reconciled_payments(spark, table_dir), "tx_id")
 
 
 ORDER_EVENTS_SQL = """

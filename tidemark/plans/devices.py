@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.runs import all_sub_runs, row_runs, step_runs
+from tidemark.session import job_folder
 from tidemark.sources.files import device_line_rows, load_table
+from tidemark.sources.sinks import set_aside
 from tidemark.sources.split import Split
 
 NORMAL_VOLTAGE = 220
@@ -27,13 +29,9 @@ def device_lines(spark: SparkSession, table_dir: str) -> Split:
     return device_line_rows(load_table(spark, table_dir, "device_lines"))
 
 
-def clean_device_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Valid lines as (device, ts, value); malformed lines are set aside."""
-    return device_lines(spark, table_dir).rows
-
-
-def malformed_device_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    return device_lines(spark, table_dir).rejected
+def clean_device_lines(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid lines as (device, ts, value); malformed lines go to ``<folder>/rejected``."""
+    return set_aside(device_lines(spark, table_dir), folder or job_folder(spark, "clean_device_lines"))
 
 
 def severity(value: Column) -> Column:

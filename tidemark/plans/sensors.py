@@ -14,7 +14,9 @@ from tidemark.operators.lateness import (classify_lateness, counts_with_lateness
                                          late_for_window, running_extremes_by_tick, split_late)
 from tidemark.operators.patterns import adjacent_pairs, match_rules, match_sequence, rising_alerts
 from tidemark.operators.windows import sliding_sum, tumbling_avg, tumbling_min_max
+from tidemark.session import job_folder
 from tidemark.sources.files import load_table
+from tidemark.sources.sinks import write_with_sides
 from tidemark.streaming.replay import arrival_time, sql_over_stream
 
 SENSOR_VIEW = "sensor_stream"
@@ -82,16 +84,12 @@ def sensor_window_avg(spark: SparkSession, table_dir: str) -> DataFrame:
                         size="2 seconds")
 
 
-def low_temperature_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every reading, with ``is_alert`` for those below 32 degrees."""
-    r = readings(spark, table_dir)
-    return r.select("sensor_id", "ts", "temperature",
-                    F.coalesce(F.col("temperature") < LOW_TEMPERATURE, F.lit(False)).alias("is_alert"))
-
-
-def low_temperature_alert_output(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The separate alert output: readings below 32 degrees only."""
-    return low_temperature_alerts(spark, table_dir).where("is_alert")
+def low_temperature_alerts(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """Every reading, with ``is_alert`` for those below 32 degrees, which also go to ``<folder>/alerts``."""
+    marked = readings(spark, table_dir).select(
+        "sensor_id", "ts", "temperature",
+        F.coalesce(F.col("temperature") < LOW_TEMPERATURE, F.lit(False)).alias("is_alert"))
+    return write_with_sides(marked, folder or job_folder(spark, "low_temperature_alerts"), {"alerts": "is_alert"})
 
 
 def rule_matches(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -141,29 +139,21 @@ def early_min_max(spark: SparkSession, table_dir: str) -> DataFrame:
                                     size="5000 seconds", tick="1 second")
 
 
-def counts_with_lateness_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Five-second counts with first and late-update emissions; later rows dropped."""
+def counts_with_lateness_job(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """Five-second counts with first and late-update emissions; rows later than
+    the allowed lateness go to ``<folder>/dropped``."""
     c = classify_lateness(readings(spark, table_dir), "ts", "ingest_ts", size="5 seconds",
                           delay="5 seconds", lateness="5 seconds")
-    return counts_with_lateness(c, ["sensor_id"]).select("sensor_id", "window_end", "n", "kind")
+    rows = write_with_sides(c.drop("wm"), folder or job_folder(spark, "counts_with_lateness"), {"dropped": "status = 'dropped'"})
+    return counts_with_lateness(rows, ["sensor_id"]).select("sensor_id", "window_end", "n", "kind")
 
 
-def dropped_late_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The side output of rows too late even for the allowed lateness."""
-    c = classify_lateness(readings(spark, table_dir), "ts", "ingest_ts", size="5 seconds",
-                          delay="5 seconds", lateness="5 seconds")
-    return c.where(F.col("status") == "dropped").drop("status", "wm")
-
-
-def split_late_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every reading flagged ``is_late`` when behind the two-second watermark."""
-    return split_late(readings(spark, table_dir), "ts", "ingest_ts", delay="2 seconds").select(
+def split_late_job(spark: SparkSession, table_dir: str, folder: str | None = None) -> DataFrame:
+    """Every reading, flagged ``is_late`` when behind the two-second watermark;
+    ``<folder>/on_time`` and ``<folder>/late`` hold them apart."""
+    flagged = split_late(readings(spark, table_dir), "ts", "ingest_ts", delay="2 seconds").select(
         "sensor_id", "ts", "ingest_ts", "is_late")
-
-
-def late_rows_output(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The side output of :func:`split_late_job`: late readings only."""
-    return split_late_job(spark, table_dir).where("is_late")
+    return write_with_sides(flagged, folder or job_folder(spark, "split_late"), {"on_time": "not is_late", "late": "is_late"})
 
 
 def late_for_window_job(spark: SparkSession, table_dir: str) -> DataFrame:

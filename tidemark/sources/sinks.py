@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.session import job_folder
+from tidemark.sources.split import Split
 
 
 def write_results(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
@@ -17,6 +18,24 @@ def write_results(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "e
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def write_with_sides(df: DataFrame, folder: str, sides: dict[str, str]) -> DataFrame:
+    """Write ``df`` to ``<folder>/result`` and return it as written.
+
+    Each side output ``<folder>/<name>`` gets the rows that meet its condition.
+    Sides are filtered from the written result, so ``df`` is computed once.
+    """
+    written = write_results(df, f"{folder}/result")
+    for name, condition in sides.items():
+        write_results(written.where(condition), f"{folder}/{name}")
+    return written
+
+
+def set_aside(split: Split, folder: str) -> DataFrame:
+    """Store the refused rows in ``<folder>/rejected`` and return the others."""
+    write_results(split.rejected, f"{folder}/rejected")
+    return split.rows
+
+
 def publish(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Write a job's result to a fresh table below the checkpoint folder."""
     return write_results(df, f"{job_folder(df.sparkSession, name)}/result", fmt)

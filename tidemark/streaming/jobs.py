@@ -223,11 +223,12 @@ def payment_reconciliation_stream(spark: SparkSession, table_dir: str, run_id: s
 
     replay.run(out.writeStream.outputMode("append").foreachBatch(write))
     rows = spark.read.parquet(reports)
-    for side, outcome in (("unmatched_pays", "pay_only"), ("unmatched_receipts", "receipt_only")):
-        rows.where(F.col("outcome") == outcome).drop("batch").write.mode("overwrite").parquet(replay.sink(side))
     latest = Window.partitionBy("tx_id").orderBy(F.desc("batch_id"))
-    return (rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
+    last = (rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
                 .select("tx_id", "pay_ts", "receipt_ts", "outcome"))
+    for side, alone in (("unmatched_pays", "pay_only"), ("unmatched_receipts", "receipt_only")):
+        last.where(F.col("outcome").isin(alone, "apart")).write.mode("overwrite").parquet(replay.sink(side))
+    return last
 
 
 def graded_runs_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
