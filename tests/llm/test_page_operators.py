@@ -27,6 +27,17 @@ def test_main_text_of_a_page(spark):
     assert sorted((r.page_id, r.text) for r in found) == [(1, article), (1, article), (2, ""), (3, ""), (4, "Lone text"), (5, "plain text <b> only")]
 
 
+def test_main_text_keeps_all_parts_of_nested_articles(spark):
+    nested = ("<body><ul><li> <a href='/'>Home</a> </li></ul><article><h1>Title {0}</h1><p>Lead {0}.</p><div class='text'><p>" + "Long inner prose {0}. " * 9
+              + "</p><blockquote>" + "Quoted {0}. " * 40 + "</blockquote></div><section>Closing section {0}.</section></article></body>")
+    other = "<body><div class='story'><h1><a href='/9'>Other</a></h1><div>" + "Another layout. " * 20 + "</div></div><article>A caption.</article></body>"
+    pages = [(k, f"http://a.example/{k}", nested.format(k)) for k in range(3)] + [(9, "http://a.example/9", other)]
+    found = {r.page_id: r.text.split("\n") for r in main_text.main_texts(spark.createDataFrame(pages, PAGE)).collect()}
+    for k in range(3):
+        assert found[k] == [f"Title {k}", f"Lead {k}.", " ".join([f"Long inner prose {k}."] * 9), " ".join([f"Quoted {k}."] * 40), f"Closing section {k}."]
+    assert found[9][:2] == ["Other", " ".join(["Another layout."] * 20)]
+
+
 def test_rules_and_links_judge_addresses(spark):
     link = '<a href="http://{}/x">x</a>'.format
     pages = [(1, "http://good.example/ok", link("friend.example")), (2, "http://bad.example/no", ""), (3, "http://friend.example/", ""),

@@ -1,13 +1,13 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
-Each page's containers are scored by the prose they hold outside links, and
-the page votes for the tag-and-class path of its best one. Votes are summed per
-host in Spark. Every page is then read again: its text is what stands under
-the host's winning path, or under the page's own best container if it has no
-text there. Menus, headers, footers, sidebars, notices, adverts, forms, reader
+Each page votes for the tag-and-class path of the innermost container around
+all its prose, so a title, a lead and every section count however deep the rest
+is nested. Votes are summed per host in Spark. Every page is then read again:
+its text is what stands under the host's winning path, or under the page's own
+container if less than half of its prose stands there. Menus, headers, footers, sidebars, notices, adverts, forms, reader
 comments, scripts and styles are left out wherever they stand.
 
-A null or empty page, and one that holds no prose, gives an empty text. Pages
+A null or empty page, and one with no text besides these, gives an empty text. Pages
 without a host vote together. Repeated rows and ids are read row by row.
 """
 
@@ -17,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +46,8 @@ ASIDE_NAMES = {
 HOLDERS = {"html", "body", "main", "article", "section", "div", "td", "table", "tbody", "tr", "th", "blockquote", "ul", "ol", "dl", "center"}
 BLOCKS = HOLDERS | ASIDE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "figure", "figcaption", "address",
                             "caption", "details", "summary", "fieldset", "hgroup", "thead", "tfoot", "option"}
+#: The article element around a container, if there is one.
+ARTICLE = re.compile(r"(?:/[^/]*)*?/article(?:\.[^/]*)?(?=/|\Z)")
 #: An opening tag ends an open element of these kinds.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"td", "th", "tr", "p"},
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -62,7 +65,10 @@ def aside(tag: str, attributes: str) -> bool:
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, float]]:
-    """(path of the containers around it, text, share of the text in links) of each block outside asides, in page order."""
+    """(path of the containers around it, text, share of the text in links) of each block outside asides, in page order.
+
+    The main heading often links to its own page; it counts as unlinked.
+    """
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, in an aside
     text: list[str] = []
     linked, links, at, path = 0, 0, 0, ""
@@ -70,7 +76,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, float]]:
     def finished() -> list[tuple[str, str, float]]:
         nonlocal linked
         words = " ".join("".join(text).split())
-        share, linked = linked / max(1, sum(map(len, text))), 0
+        share, linked = 0 if stack[-1][0] == "h1" else linked / max(1, sum(map(len, text))), 0
         text.clear()
         return [(path, words, share)] if words else []
 
@@ -112,30 +118,34 @@ def blocks(html: str) -> Iterator[tuple[str, str, float]]:
     yield from finished()
 
 
-def best_container(found: list[tuple[str, str, float]]) -> tuple[str, float]:
-    """The path with the most prose: a block counts whole for its container and half for the one around it."""
-    scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in found:
-        prose = len(text) * (1 - linked)
-        scores[path] += prose
-        scores[path.rpartition("/")[0]] += prose / 2
-    path = max(scores, key=lambda p: (scores[p], p), default="")
-    return path, scores.get(path, 0.0)
+def prose(found: list[tuple[str, str, float]]) -> float:
+    return sum(len(text) * (1 - linked) for _, text, linked in found)
+
+
+def best_container(found: list[tuple[str, str, float]]) -> str:
+    """The path of the innermost container around all blocks that are not mostly links, or of the article around it."""
+    paths = [path.split("/") for path, _, linked in found if linked < 0.5] or [path.split("/") for path, _, _ in found]
+    path = "/".join(commonprefix(paths))
+    article = ARTICLE.match(path)
+    return article[0] if article else path
 
 
 def text_under(found: list[tuple[str, str, float]], path: str | None) -> str:
-    inside = path and "\n".join(text for own, text, _ in found if own == path or own.startswith(f"{path}/"))
-    if inside or not found:
-        return inside or ""
-    path = best_container(found)[0]
-    return "\n".join(text for own, text, _ in found if own == path or own.startswith(f"{path}/"))
+    def under(path: str) -> list[tuple[str, str, float]]:
+        return [block for block in found if f"{block[0]}/".startswith(f"{path}/")]
+
+    inside = under(path) if path else []
+    if not inside or 2 * prose(inside) < prose(found):
+        inside = under(best_container(found))
+    return "\n".join(text for _, text, _ in inside)
 
 
 def votes(pages: DataFrame) -> DataFrame:
-    """(host, path, score): the best container of each page that has prose."""
+    """(host, path, score): the best container of each page that has prose, and how much."""
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_container(list(blocks(html.as_py() or ""))) for html in batch["html"]]
+            pages = (list(blocks(html.as_py() or "")) for html in batch["html"])
+            best = [(best_container(found), prose(found)) for found in pages]
             out = pa.record_batch([batch["host"], pa.array([p for p, _ in best], pa.string()),
                                    pa.array([s for _, s in best], pa.float64())], ["host", "path", "score"])
             yield out.filter(pa.array([s > 0 for _, s in best], pa.bool_()))
