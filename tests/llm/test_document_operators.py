@@ -123,6 +123,38 @@ def test_repeated_passages(documents, rows):
     assert all(found[own].n_repeated == 0 for own in short)
 
 
+def words(name: str, many: int) -> list[str]:
+    return [f"{name}_{k}" for k in range(many)]
+
+
+def repeats(spark, texts: list[list[str]]) -> dict[int, list[tuple[int, int]]]:
+    """(first word, words) of the passages found in each text."""
+    documents = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], brute.ROW)
+    return {r.doc_id: [(p.first_word, p.n_words) for p in r.passages] for r in repeated_passages.repeated_passages(documents).collect()}
+
+
+def test_passages_around_a_common_line_are_all_found(spark):
+    texts = [words(f"lead{k}", 20) + words("line", 45) + words(f"pair{k // 2}", 6) + words(f"end{k}", 20) for k in range(24)]
+    assert repeats(spark, texts) == {k: [(20, 51)] for k in range(24)}
+
+
+def test_every_copy_of_a_passage_is_found(spark):
+    passage = words("shared", 60)
+    twice = passage[25:35] + words("between", 30) + passage + words("more", 30) + passage + words("end", 9)
+    assert repeats(spark, [words("lead", 20) + passage, twice]) == {0: [(20, 60)], 1: [(40, 60), (130, 60)]}
+
+
+def test_passages_with_a_changed_word_are_found(spark):
+    texts, expected = [], {}
+    for k in range(80):
+        passage = words(f"shared{k}", 50 + k % 11)
+        other = [*passage]
+        other[5 + k % 40] = "changed"
+        expected |= {len(texts) + side: [(9, len(passage))] for side in (0, 1)}
+        texts += [words(f"a{k}", 9) + passage + words(f"b{k}", 30), words(f"c{k}", 9) + other + words(f"d{k}", 30)]
+    assert repeats(spark, texts) == expected
+
+
 def test_pieces_round_trip(documents, rows):
     from sentencepiece import SentencePieceProcessor
 

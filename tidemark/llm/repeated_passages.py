@@ -1,13 +1,15 @@
 """Passages that repeat, word for word or nearly so, across documents.
 
-A text's tokens are its five-word runs. Under each of a few hash functions, the
-Cartesian tree of the token hashes splits all subsequences of at least
-``passage - 4`` tokens into compact windows: those with the same smallest hash
-share one signature and one (left, centre, right) triple. There are about two
-windows per passage length, whatever the number of subsequences. Texts that
-share signatures are paired with two centres per signature, the windows of a
-pair are intersected across hash functions, and what at least ``ENOUGH`` of
-them cover is compared token by token.
+A text's tokens are its five-word runs. Two passages that are near enough to
+count hold an unbroken run of shared tokens whose least length follows from the
+limits (``sure_run``). Of the marks (hashes of half such a run) in every
+stretch of that length the smallest is chosen, so both texts choose the same
+one and no pair is left to chance.
+
+For each mark its texts are first compared with one centre. Marks that no found
+passage explains choose further centres, eight times as many each round, until
+none is left. Groups of copies are thus not expanded into all pairs. Whole
+texts are compared, token by token.
 
 Equal texts are handled once. Null texts and texts shorter than a passage have
 no passages. A repeat within one text alone does not count.
@@ -19,14 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.pair_texts import with_texts
 from tidemark.llm.storage import stored
-from tidemark.llm.words import mix, shingles_by_text, signed
+from tidemark.llm.words import mix, runs_of, shingles_by_text, signed
 
-TOKEN_WORDS, HASHES, ENOUGH = 5, 3, 2
+TOKEN_WORDS = 5
+#: Tokens that a chain may skip or shift by between two unbroken runs.
+SLACK = 2 * TOKEN_WORDS
+#: Token matches held in memory at once.
+MATCHES = 1 << 20
 
 
 def text_id(tokens: np.ndarray) -> int:
@@ -35,49 +41,37 @@ def text_id(tokens: np.ndarray) -> int:
     return int(signed(mix(mix(tokens) + places).sum(keepdims=True, dtype=np.uint64))[0])
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(left, centre, right) of every Cartesian-tree node whose subtree spans at least ``width`` tokens.
+def sure_run(least: int, percent: int) -> int:
+    """Tokens in the longest unbroken run that near-equal passages of ``least`` tokens or more share at least.
 
-    Such nodes are the smallest values of the windows of ``width`` tokens, and
-    so are all their ancestors; the tree is built over these alone. Of equal
-    hashes the leftmost is the smallest.
+    Each change between two runs costs one passage ``TOKEN_WORDS`` tokens and
+    the other one less, at least; the limit on the union bounds their number.
     """
-    if len(hashes) < width:
-        return (np.empty(0, np.int64),) * 3
-    bits = np.uint64(len(hashes).bit_length())
-    placed = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
-    least, span = placed, 1
-    while span < width:
-        step = min(span, width - span)
-        least, span = np.minimum(least[:-step], least[step:]), span + step
-    centres = np.unique(least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    values, places = placed[centres].tolist(), centres.tolist()
-    left, right, stack = [0] * len(places), [len(hashes) - 1] * len(places), []
-    for k, value in enumerate(values):
-        while stack and values[stack[-1]] > value:
-            right[stack.pop()] = places[k] - 1
-        left[k] = places[stack[-1]] + 1 if stack else 0
-        stack.append(k)
-    return np.array(left), centres, np.array(right)
-
-
-def signatures(documents: DataFrame, passage: int) -> DataFrame:
-    """(signature, id, way, first, last) of every compact window; way is the hash function's number."""
+    runs = [least]
+    for changes in range(1, least if percent < 100 else 1):
+        shared = max(percent * (least + (TOKEN_WORDS - 1) * changes) / 100,
+                     (2 * TOKEN_WORDS - 1) * changes * percent / (100 - percent))
+        runs.append(int(-(-shared // (changes + 1))))
+    return max(1, min(runs))
+
+
+def marks(documents: DataFrame, least: int, run: int) -> DataFrame:
+    """(mark, id, first, last): the smallest hash of half a run in every run of each text, and its tokens."""
+    half = (run + 1) // 2
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
             for _, tokens in shingles_by_text(batch["text"], TOKEN_WORDS):
-                if len(tokens) < passage - TOKEN_WORDS + 1:
+                if len(tokens) < least:
                     continue
-                own = text_id(tokens)
-                for way in range(HASHES):
-                    hashes = mix(tokens ^ np.uint64(way * 0x5851F42D4C957F2D & (1 << 64) - 1))
-                    first, centre, last = compact_windows(hashes, passage - TOKEN_WORDS + 1)
-                    out.append((signed(hashes[centre]), np.full(len(first), own), np.full(len(first), way, np.int32),
-                                first.astype(np.int32), last.astype(np.int32)))
+                hashes = runs_of(tokens, half) if half > 1 else mix(tokens)
+                stretches = np.lib.stride_tricks.sliding_window_view(hashes, run - half + 1)
+                places = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
+                out.append((signed(hashes[places]), np.full(len(places), text_id(tokens)), places, places + half - 1))
             if out:
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], ["signature", "id", "way", "first", "last"])
-    return documents.select("text").mapInArrow(read, "signature long, id long, way int, first int, last int")
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], ["mark", "id", "first", "last"])
+    return documents.select("text").mapInArrow(read, "mark long, id long, first long, last long")
 
 
 def texts_by_id(documents: DataFrame) -> DataFrame:
@@ -98,40 +92,75 @@ def profiles(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, id long, tokens long")
 
 
-def covered(windows: list[dict], many: int) -> np.ndarray:
-    """Tokens that windows of at least ENOUGH hash functions cover."""
-    ways = np.zeros((HASHES, many + 1), np.int64)
-    for w in windows:
-        ways[w["way"], w["first"]] += 1
-        ways[w["way"], w["last"] + 1] -= 1
-    return (ways.cumsum(axis=1)[:, :many] > 0).sum(axis=0) >= ENOUGH
-
-
-def common_passages(a: np.ndarray, b: np.ndarray, candidates: np.ndarray, least: int, percent: int) -> list[tuple[int, int, int, int]]:
-    """(first, last) token in a and in b of near-equal passages among a's candidate tokens.
-
-    Shared tokens are chained while they keep their distance; a chain counts if
-    ``percent`` of the union of both passages is shared, else its unbroken runs do.
-    """
+def unbroken_runs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """(first token in a, first token in b, length) of every longest unbroken run that a and b share, by place in a."""
     order = np.argsort(b, kind="stable")
-    at = np.minimum(np.searchsorted(b[order], a), len(b) - 1)
-    place = np.flatnonzero((b[order][at] == a) & candidates)
-    other = order[at[place]]
-    if not len(place):
-        return []
-
-    def chains(place: np.ndarray, other: np.ndarray, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        cut = np.flatnonzero((np.diff(place) > slack + 1) | (np.abs(np.diff(other - place)) > slack)) + 1
-        return zip(np.split(place, cut), np.split(other, cut))
-
-    found = []
-    for p, q in chains(place, other, 2 * TOKEN_WORDS):
-        union = (p[-1] - p[0] + 1) + (q.max() - q.min() + 1) - len(p)
-        whole = p[-1] - p[0] + 1 >= least and 100 * len(p) >= percent * union
-        for x, y in [(p, q)] if whole else chains(p, q, 0):
-            if x[-1] - x[0] + 1 >= least:
-                found.append((int(x[0]), int(x[-1]), int(y.min()), int(y.max())))
-    return found
+    low, high = (np.searchsorted(b[order], a, side) for side in ("left", "right"))
+    total = np.cumsum(high - low)
+    starts, ends, at = [], [], 0
+    while at < len(a):
+        done = int(total[at - 1]) if at else 0
+        until = max(at + 1, int(np.searchsorted(total, done + MATCHES, "right")))
+        many = (high - low)[at:until]
+        p = np.repeat(np.arange(at, until), many)
+        q = order[np.arange(len(p)) - np.repeat(total[at:until] - many - done, many) + np.repeat(low[at:until], many)]
+        first = (p == 0) | (q == 0) | (a[p - 1] != b[q - 1])
+        last = (p == len(a) - 1) | (q == len(b) - 1) | (a[(p + 1) % len(a)] != b[(q + 1) % len(b)])
+        starts.append(np.stack([p[first], q[first]]))
+        ends.append(np.stack([p[last], q[last]]))
+        at = until
+    (p, q), (p_end, q_end) = (np.concatenate(x, axis=1) for x in (starts, ends))
+    opening, closing = np.lexsort((p, q - p)), np.lexsort((p_end, q_end - p_end))
+    runs = np.stack([p[opening], q[opening], p_end[closing] - p[opening] + 1], axis=1)
+    return runs[np.lexsort((runs[:, 1], runs[:, 0]))]
+
+
+def chains(runs: np.ndarray) -> list[np.ndarray]:
+    """Runs that follow each other in both texts at nearly the same distance, whichever copy they belong to."""
+    found: list[list] = []
+    latest: dict[int, list] = {}
+    for run in runs.tolist():
+        p, q, many = run
+        band = (q - p) // (SLACK + 1)
+        near = [c for c in (latest.get(band + k) for k in (0, -1, 1)) if c and abs(c[-1][1] - c[-1][0] - q + p) <= SLACK]
+        chain = next((c for c in near if all(0 <= x - y - c[-1][2] <= SLACK for x, y in ((p, c[-1][0]), (q, c[-1][1])))), None)
+        if chain is None:
+            if any(p + many <= c[-1][0] + c[-1][2] for c in near):
+                continue  # a repeat inside a longer run
+            chain = []
+            found.append(chain)
+        chain.append(run)
+        latest[band] = chain
+    return [np.array(chain) for chain in found]
+
+
+def outermost(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The (first, last) spans that no other one contains."""
+    kept: list[tuple[int, int]] = []
+    for first, last in sorted(set(spans), key=lambda s: (s[0], -s[1])):
+        if not kept or last > kept[-1][1]:
+            kept.append((first, last))
+    return kept
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """(first, last) token of the near-equal passages in a, and of those in b; every copy counts.
+
+    Unbroken runs count by themselves, and so does any part of a chain of runs
+    of whose union ``percent`` is shared.
+    """
+    runs = unbroken_runs(a, b)
+    found = [(p, p + n - 1, q, q + n - 1) for p, q, n in runs[runs[:, 2] >= least].tolist()]
+    for chain in chains(runs):
+        p, q, many = chain.T
+        shared = np.cumsum(many)
+        for k in range(len(chain) - 1):
+            both = shared[k:] - shared[k] + many[k]
+            in_a, in_b = p[k:] + many[k:] - p[k], q[k:] + many[k:] - q[k]
+            good = np.flatnonzero((np.maximum(in_a, in_b) >= least) & (100 * both >= percent * (in_a + in_b - both)))
+            if len(good) and good[-1]:
+                found.append((int(p[k]), int(p[k] + in_a[good[-1]] - 1), int(q[k]), int(q[k] + in_b[good[-1]] - 1)))
+    return outermost([f[:2] for f in found]), outermost([f[2:] for f in found])
 
 
 def repeated_passages(documents: DataFrame, passage: int = 50, percent: int = 80) -> DataFrame:
@@ -147,23 +176,35 @@ def repeated_passages(documents: DataFrame, passage: int = 50, percent: int = 80
             out: list[tuple] = []
             texts = zip(shingles_by_text(batch["a_text"], TOKEN_WORDS), shingles_by_text(batch["b_text"], TOKEN_WORDS))
             for (row, a), (_, b) in texts:
-                own, other, windows = (batch[c][row].as_py() for c in ("a", "b", "windows"))
-                for first, last, start, end in common_passages(a, b, covered(windows, len(a)), least, percent):
-                    out += [(own, first, last, other), (other, start, end, own)]
+                own, other = batch["a"][row].as_py(), batch["b"][row].as_py()
+                in_a, in_b = common_passages(a, b, least, percent)
+                out += [(own, *span, other) for span in in_a] + [(other, *span, own) for span in in_b]
             yield pa.record_batch([pa.array(x, pa.int64()) for x in (zip(*out) if out else [[]] * 4)], ["id", "first", "last", "other"])
 
     rows = stored(profiles(documents), "profiles")
     nodes = stored(rows.where(f"tokens >= {least}").groupBy("id").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("twin"), F.count("*").alias("copies"), F.max("tokens").alias("tokens")), "texts")
-    windows = signatures(documents, passage)
-    centres = (windows.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-               .select("signature", "low", F.explode(F.array("low", "high")).alias("centre")))
-    shared = (windows.join(centres, "signature").where("id != centre and (id != low or centre = low)")
-              .groupBy(F.col("id").alias("a"), F.col("centre").alias("b")).agg(F.collect_set(F.struct("way", "first", "last")).alias("windows"))
-              .where(F.size(F.array_distinct("windows.way")) >= ENOUGH))
-    pairs = stored(shared.join(nodes.select(F.col("id").alias("a"), F.col("doc_id").alias("a_doc_id")), "a")
-                   .join(nodes.select(F.col("id").alias("b"), F.col("doc_id").alias("b_doc_id")), "b"), "pairs")
-    found = with_texts(pairs, texts_by_id(documents)).mapInArrow(compare, "id long, first long, last long, other long")
+    sides = [nodes.select(F.col("id").alias(s), F.col("doc_id").alias(f"{s}_doc_id")) for s in "ab"]
+    own = stored(marks(documents, least, sure_run(least, percent)).distinct(), "marks")
+    several = own.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("mark")
+    waiting = own = stored(own.join(several, "mark"), "shared-marks")
+    members, compared, found, centres = own.select("mark", "id").distinct(), None, None, 1
+    while found is None or not waiting.isEmpty():
+        place = F.row_number().over(Window.partitionBy("mark").orderBy("id"))
+        chosen = stored(waiting.select("mark", "id").distinct().withColumn("place", place).where(F.col("place") <= centres)
+                        .select("mark", F.col("id").alias("centre")), "centres")
+        pairs = (members.join(chosen, "mark").where("id != centre")
+                 .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct())
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_doc_id", "b_doc_id"), "pairs")
+        new = stored(with_texts(pairs, texts_by_id(documents)).mapInArrow(compare, "id long, first long, last long, other long"), "found")
+        explained = new.select(F.col("id").alias("own"), F.col("first").alias("start"), F.col("last").alias("end")).distinct()
+        waiting = stored(waiting.join(chosen.withColumnRenamed("centre", "id"), ["mark", "id"], "left_anti")
+                         .join(explained, F.expr("id = own and first >= start and last <= end"), "left_anti"), "waiting")
+        pairs = pairs.select("a", "b")
+        compared, found = (pairs, new) if found is None else (compared.union(pairs), found.union(new))
+        centres *= 8
     found = (found.join(nodes.select(F.col("id").alias("other"), F.col("doc_id").alias("other_doc_id")), "other").drop("other")
              .union(nodes.where("copies > 1").select("id", F.lit(0).cast("long"), F.col("tokens") - 1, "doc_id"))
              .groupBy("id", "first", "last").agg(F.min("other_doc_id").alias("other_doc_id")))
