@@ -147,19 +147,25 @@ def common_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> t
     """(first, last) token of the near-equal passages in a, and of those in b; every copy counts.
 
     Unbroken runs count by themselves, and so does any part of a chain of runs
-    of whose union ``percent`` is shared.
+    of whose union ``percent`` is shared; parts that overlap are one passage.
     """
     runs = unbroken_runs(a, b)
     found = [(p, p + n - 1, q, q + n - 1) for p, q, n in runs[runs[:, 2] >= least].tolist()]
     for chain in chains(runs):
         p, q, many = chain.T
         shared = np.cumsum(many)
+        parts: list[list[int]] = []  # first and last run
         for k in range(len(chain) - 1):
             both = shared[k:] - shared[k] + many[k]
             in_a, in_b = p[k:] + many[k:] - p[k], q[k:] + many[k:] - q[k]
             good = np.flatnonzero((np.maximum(in_a, in_b) >= least) & (100 * both >= percent * (in_a + in_b - both)))
             if len(good) and good[-1]:
-                found.append((int(p[k]), int(p[k] + in_a[good[-1]] - 1), int(q[k]), int(q[k] + in_b[good[-1]] - 1)))
+                last = k + int(good[-1])
+                if parts and k <= parts[-1][1]:
+                    parts[-1][1] = max(parts[-1][1], last)
+                else:
+                    parts.append([k, last])
+        found += [(int(p[k]), int(p[m] + many[m] - 1), int(q[k]), int(q[m] + many[m] - 1)) for k, m in parts]
     return outermost([f[:2] for f in found]), outermost([f[2:] for f in found])
 
 
