@@ -147,7 +147,10 @@ def normalised(records: DataFrame) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every indexed record, each inflated by itself."""
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every indexed record, each inflated by itself.
+
+    A response whose payload differs from its stated size or digest is an error.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from io import BytesIO
 
@@ -158,8 +161,11 @@ def read_records(index: DataFrame) -> DataFrame:
                 if own != path:
                     path, file = own, opened(own)
                 file.seek(start)
-                head, http, _ = next_record(BytesIO(zlib.decompress(file.read(size), 31)))
-                out.append((page_of(head["WARC-Record-ID"]), int(http["Content-Length"]), head["WARC-Payload-Digest"][5:],
+                head, http, payload = next_record(BytesIO(zlib.decompress(file.read(size), 31)))
+                stated = int(http["Content-Length"]), head["WARC-Payload-Digest"][5:]
+                if head["WARC-Type"] == "response" and stated != (len(payload), b32encode(sha1(payload).digest()).decode()):
+                    raise ValueError(f"damaged payload in {own} at byte {start}")
+                out.append((page_of(head["WARC-Record-ID"]), *stated,
                             head["WARC-Type"], page_of(head.get("WARC-Refers-To"))))
             kinds = pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()
             columns = zip(*out) if out else [[]] * 5
