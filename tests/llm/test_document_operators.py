@@ -139,9 +139,13 @@ def test_passages_around_a_common_line_are_all_found(spark):
 
 
 def test_every_copy_of_a_passage_is_found(spark):
-    passage = words("shared", 60)
-    twice = passage[25:35] + words("between", 30) + passage + words("more", 30) + passage + words("end", 9)
-    assert repeats(spark, [words("lead", 20) + passage, twice]) == {0: [(20, 60)], 1: [(40, 60), (130, 60)]}
+    texts, expected = [], {}
+    for k in range(8):
+        passage = words(f"shared{k}", 60)
+        expected |= {len(texts): [(20, 60)], len(texts) + 1: [(40, 60), (130, 60)]}
+        texts += [words(f"lead{k}", 20) + passage,
+                  passage[25:35] + words(f"between{k}", 30) + passage + words(f"more{k}", 30) + passage + words(f"end{k}", 9)]
+    assert repeats(spark, texts) == expected
 
 
 def test_passages_with_a_changed_word_are_found(spark):
