@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (benchmark_overlap, host_trust, main_text, personal_data, pieces, quality_rules, repeated_passages,
-                          similar_texts, web_archive)
+from tidemark.llm import (benchmark_overlap, collocations, host_trust, main_text, personal_data, pieces, quality_rules,
+                          repeated_passages, repeated_strings, similar_texts, web_archive)
 
 #: Verdicts on hosts (with subdomains) and path prefixes.
 ADDRESS_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -68,3 +68,16 @@ def document_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     """What the archives written from all pages hold, read back record by record."""
     return web_archive.read_records(web_archive.archived(table(spark, table_dir, "pages")))
+
+
+def texts_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bytes of every document that repeat 100 earlier ones, and a digest of the others."""
+    found = repeated_strings.without_repeats(table(spark, table_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["n_bytes"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def common_phrases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2,000 best collocations of every language."""
+    return collocations.collocations(table(spark, table_dir, "documents"))
