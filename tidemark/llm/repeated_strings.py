@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import stored_alone
 from tidemark.llm.words import BASE, SLICE_BYTES, mix, powers, signed, text_slices
 
 #: Strings in one piece of the second cut.
@@ -168,7 +168,7 @@ class SuffixLevels:
 
     @staticmethod
     def array(suffixes: DataFrame) -> DataFrame:
-        return stored(suffixes.repartition("shared", "inside").sortWithinPartitions("shared", "inside"), "suffix-array")
+        return stored_alone(suffixes.repartition("shared", "inside").sortWithinPartitions("shared", "inside"), "suffix-array")
 
     def add(self, batch: DataFrame) -> None:
         """Index the suffixes of later documents; those that an array holds already are repeats and stay out."""
@@ -210,11 +210,11 @@ def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -
     shared_ids = rows.groupBy("doc_id").count().where("count > 1")
     rows = rows.withColumn("twin", F.lit(0).cast("long") if shared_ids.isEmpty() else F.xxhash64("text"))
 
-    whole = stored(first_places(pieces(rows, length)), "stretches")
+    whole = stored_alone(first_places(pieces(rows, length)), "stretches")
     clean, open_runs = split_open(whole)
-    finer = stored(first_places(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, PIECE)), "pieces")
+    finer = stored_alone(first_places(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, PIECE)), "pieces")
     finer_clean, open_runs = split_open(finer)
-    suffixes = stored(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, 1), "suffixes")
+    suffixes = stored_alone(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, 1), "suffixes")
     bounds = sorted(set(suffixes.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)))
     levels = SuffixLevels()
     for low, high in zip([None, *bounds], [*bounds, None]):
@@ -247,7 +247,7 @@ def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -
 def split_open(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Places of pieces that hold no repeat, and of those that share a part with others and may hold one."""
     several = found.groupBy("shared").agg(F.min("inside").alias("low"), F.max("inside").alias("high")).where("low < high").select("shared")
-    several = stored(several, "shared-parts")
+    several = stored_alone(several, "shared-parts")
     return (found.join(several, "shared", "left_anti").select(*KEY, "run"), found.join(several, "shared", "left_semi").select(*KEY, "run"))
 
 
