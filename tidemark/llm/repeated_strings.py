@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored_alone
@@ -34,7 +34,7 @@ from tidemark.llm.words import BASE, SLICE_BYTES, mix, powers, signed, text_slic
 
 #: Strings in one piece of the second cut.
 PIECE = 8
-KEY = ["doc_id", "twin"]
+KEY = ["owner", "twin"]  # an id, the least number for null, and a hash that tells rows with one id apart
 SPANS = "array<struct<first_byte: long, n_bytes: long>>"
 BYTE_HASHES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(BASE))
 #: A run of strings as one number: first byte, anchor's distance from it, number of strings.
@@ -138,10 +138,10 @@ def pieces(documents: DataFrame, length: int, width: int | None = None) -> DataF
                     text, *found = anchored(data, offsets, length)
                 first, shift, number, shared, inside = found
                 own = pa.array(row + text)
-                yield pa.record_batch([pa.array(signed(shared)), pa.array(signed(inside)), batch["doc_id"].take(own), batch["twin"].take(own),
+                yield pa.record_batch([pa.array(signed(shared)), pa.array(signed(inside)), batch["owner"].take(own), batch["twin"].take(own),
                                        pa.array(packed(first - offsets[text] + at, shift, number))], ["shared", "inside", *KEY, "run"])
     columns = ["text", *KEY, *(["runs"] if width else [])]
-    return documents.select(*columns).mapInArrow(read, "shared long, inside long, doc_id long, twin long, run long")
+    return documents.select(*columns).mapInArrow(read, "shared long, inside long, owner long, twin long, run long")
 
 
 def first_places(found: DataFrame) -> DataFrame:
@@ -155,9 +155,7 @@ def runs_by_text(found: DataFrame) -> DataFrame:
 
 def beside_texts(documents: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     """Adds the runs of each text; texts without any have null, or leave with an inner join."""
-    runs = runs.select(*(F.col(name).alias(f"own_{name}") for name in KEY), "runs")
-    same = F.col("doc_id").eqNullSafe(F.col("own_doc_id")) & (F.col("twin") == F.col("own_twin"))
-    return documents.join(runs, same, how).drop("own_doc_id", "own_twin")
+    return documents.join(runs, KEY, how)
 
 
 class SuffixLevels:
@@ -206,8 +204,8 @@ def removed(offsets: np.ndarray, text: np.ndarray, start: np.ndarray, many: np.n
 
 def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) of every row: the repeated bytes' spans, and the text's other bytes."""
-    rows = documents.select("doc_id", "text")
-    shared_ids = rows.groupBy("doc_id").count().where("count > 1")
+    rows = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(-1 << 63)).alias("owner"))
+    shared_ids = rows.groupBy("owner").count().where("count > 1")
     rows = rows.withColumn("twin", F.lit(0).cast("long") if shared_ids.isEmpty() else F.xxhash64("text"))
 
     whole = stored_alone(first_places(pieces(rows, length)), "stretches")
@@ -215,10 +213,11 @@ def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -
     finer = stored_alone(first_places(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, PIECE)), "pieces")
     finer_clean, open_runs = split_open(finer)
     suffixes = stored_alone(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, 1), "suffixes")
-    bounds = sorted(set(suffixes.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)))
+    bounds = sorted(set(suffixes.approxQuantile("owner", [k / batches for k in range(1, batches)], 0.01)))
     levels = SuffixLevels()
-    for low, high in zip([None, *bounds], [*bounds, None]):
-        levels.add(suffixes.where(in_batch(low, high)))
+    later = [F.lit(True), *(F.col("owner") > bound for bound in bounds), F.lit(False)]
+    for own, after in zip(later, later[1:]):
+        levels.add(suffixes.where(own & ~after))
 
     runs = runs_by_text(clean.union(finer_clean).union(levels.suffixes().select(*KEY, "run")))
     kinds = pa.list_(pa.struct([("first_byte", pa.int64()), ("n_bytes", pa.int64())]))
@@ -250,8 +249,3 @@ def split_open(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     several = stored_alone(several, "shared-parts")
     return (found.join(several, "shared", "left_anti").select(*KEY, "run"), found.join(several, "shared", "left_semi").select(*KEY, "run"))
 
-
-def in_batch(low: float | None, high: float | None) -> Column:
-    """Whether a document's id lies above ``low`` and not above ``high``; null ids come first."""
-    above = F.lit(True) if low is None else F.coalesce(F.col("doc_id") > low, F.lit(False))
-    return above & (F.lit(True) if high is None else F.coalesce(F.col("doc_id") <= high, F.lit(True)))
