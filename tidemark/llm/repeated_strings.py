@@ -149,6 +149,22 @@ def first_places(found: DataFrame) -> DataFrame:
     return found.groupBy("shared", "inside").agg(F.min(F.struct(*KEY, "run")).alias("at")).select("shared", "inside", "at.*")
 
 
+def with_shared_parts(found: DataFrame) -> DataFrame:
+    """Places of the pieces that share a part with different ones, and so may hold a repeated string."""
+    several = found.groupBy("shared").agg(F.min("inside").alias("low"), F.max("inside").alias("high")).where("low < high").select("shared")
+    return stored_alone(found.join(stored_alone(several, "shared-parts"), "shared", "left_semi").select(*KEY, "run"), "open-pieces")
+
+
+def remaining(text: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of each text without those that finer ones replace; these are listed again with all bits turned."""
+    sign, runs = np.where(runs < 0, -1, 1), np.where(runs < 0, ~runs, runs)
+    order = np.lexsort((runs, text))
+    text, runs, sign = text[order], runs[order], sign[order]
+    heads = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (runs[1:] != runs[:-1]))[:len(runs)])
+    kept = heads[np.add.reduceat(sign, heads) > 0] if len(heads) else heads
+    return text[kept], runs[kept]
+
+
 def runs_by_text(found: DataFrame) -> DataFrame:
     return found.groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
 
@@ -209,17 +225,20 @@ def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -
     rows = rows.withColumn("twin", F.lit(0).cast("long") if shared_ids.isEmpty() else F.xxhash64("text"))
 
     whole = stored_alone(first_places(pieces(rows, length)), "stretches")
-    clean, open_runs = split_open(whole)
+    open_runs = with_shared_parts(whole)
     finer = stored_alone(first_places(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, PIECE)), "pieces")
-    finer_clean, open_runs = split_open(finer)
-    suffixes = stored_alone(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, 1), "suffixes")
+    finer_open = with_shared_parts(finer)
+    suffixes = stored_alone(pieces(beside_texts(rows, runs_by_text(finer_open), "inner"), length, 1), "suffixes")
     bounds = sorted(set(suffixes.approxQuantile("owner", [k / batches for k in range(1, batches)], 0.01)))
     levels = SuffixLevels()
     later = [F.lit(True), *(F.col("owner") > bound for bound in bounds), F.lit(False)]
     for own, after in zip(later, later[1:]):
         levels.add(suffixes.where(own & ~after))
 
-    runs = runs_by_text(clean.union(finer_clean).union(levels.suffixes().select(*KEY, "run")))
+    runs = levels.suffixes().select(*KEY, "run")
+    for found, replaced in ((whole, open_runs), (finer, finer_open)):
+        runs = runs.union(found.select(*KEY, "run")).union(replaced.select(*KEY, F.bitwise_not("run")))
+    runs = runs_by_text(runs)
     kinds = pa.list_(pa.struct([("first_byte", pa.int64()), ("n_bytes", pa.int64())]))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,11 +247,12 @@ def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -
             ends, values = listed.offsets.to_numpy(), listed.values.to_numpy(zero_copy_only=False)
             for row, data, offsets in text_slices(batch["text"]):
                 many = np.diff(ends[row:row + len(offsets)])
-                start, _, number = unpacked(values[ends[row]:ends[row + len(many)]])
+                text, own = remaining(np.repeat(np.arange(len(many)), many), values[ends[row]:ends[row + len(many)]])
+                start, _, number = unpacked(own)
                 spans: list[list[dict]] = [[] for _ in many]
                 kept = [[] for _ in many]
                 done = offsets[:-1].tolist()
-                for text, first, end in zip(*(x.tolist() for x in removed(offsets, np.repeat(np.arange(len(many)), many), start, number, length))):
+                for text, first, end in zip(*(x.tolist() for x in removed(offsets, text, start, number, length))):
                     spans[text].append({"first_byte": first, "n_bytes": end - first})
                     kept[text].append(data[done[text]:offsets[text] + first])
                     done[text] = int(offsets[text]) + end
@@ -241,11 +261,3 @@ def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -
                                       ["doc_id", "n_bytes", "spans", "kept"])
     return beside_texts(rows, runs, "left").select("doc_id", "text", "runs").mapInArrow(
         remove, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
-
-
-def split_open(found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Places of pieces that hold no repeat, and of those that share a part with others and may hold one."""
-    several = found.groupBy("shared").agg(F.min("inside").alias("low"), F.max("inside").alias("high")).where("low < high").select("shared")
-    several = stored_alone(several, "shared-parts")
-    return (found.join(several, "shared", "left_anti").select(*KEY, "run"), found.join(several, "shared", "left_semi").select(*KEY, "run"))
-
