@@ -75,7 +75,7 @@ def segments(column: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarr
 
 def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """(text, first byte in the data, anchor's distance, number of strings, anchor hash, hash of all) of every stretch."""
-    anchor_bytes = max(1, 2 * length // 5)
+    anchor_bytes = max(1, length // 4)
     choices = length - anchor_bytes + 1
     if len(data) < length:
         return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),) * 2

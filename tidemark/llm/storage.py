@@ -9,19 +9,19 @@ from tidemark.session import job_folder
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back."""
     path = job_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def stored_alone(frame: DataFrame, name: str) -> DataFrame:
-    """As :func:`stored`; Spark deletes the shuffle files of the write when it ends, not some time later."""
+    """As :func:`stored`, but smaller; Spark deletes the shuffle files of the write when it ends, not some time later."""
     conf = frame.sparkSession.conf
     before = conf.get(DROP_SHUFFLES)
     conf.set(DROP_SHUFFLES, True)
     try:
-        return stored(frame, name)
+        return stored(frame, name, "zstd")
     finally:
         conf.set(DROP_SHUFFLES, before)
