@@ -44,11 +44,12 @@ FILTER_BITS = 25
 
 class Words(NamedTuple):
     """The words of a slice of texts, in order."""
-    data: bytes
+    data: bytes  # in small letters
     starts: np.ndarray
     ends: np.ndarray
     piece: np.ndarray
     text: np.ndarray
+    tab: np.ndarray  # whether a tab follows the word
     hashes: np.ndarray  # of the word and its text's language
 
     def runs(self, n: int) -> np.ndarray:
@@ -56,20 +57,27 @@ class Words(NamedTuple):
         many = max(0, len(self.starts) - n + 1)
         return np.flatnonzero(self.piece[:many] == self.piece[n - 1:])
 
-    def phrase(self, first: int, n: int) -> str:
-        return b" ".join(self.data[a:b] for a, b in zip(self.starts[first:first + n], self.ends[first:first + n])).lower().decode()
+    def phrases(self, first: np.ndarray, n: int) -> pa.Array:
+        """The runs of n words from the given first ones, each with single spaces."""
+        found = [self.data[a:b] for a, b in zip(self.starts[first].tolist(), self.ends[first + n - 1].tolist())]
+        wide = np.append(self.starts[1:] - self.ends[:-1] != 1, False) | self.tab
+        for k in np.flatnonzero(np.any([wide[first + k] for k in range(n - 1)], axis=0)) if n > 1 else ():
+            found[k] = b" ".join(found[k].split())
+        return pa.array(found, pa.binary()).cast(pa.string())
 
 
-def words_of(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[Words, list[str]]]:
+def words_of(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[Words, pa.Array]]:
     """Slices of the column's words, each with the languages of all texts."""
-    langs = pc.fill_null(langs, "und").to_pylist()
-    seeds = np.array([zlib.crc32(lang.encode()) for lang in langs], np.uint64)
+    langs = pc.fill_null(langs, "und")
+    names = langs.dictionary_encode()
+    seeds = np.array([zlib.crc32(name.encode()) for name in names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()]
     for row, data, offsets in text_slices(texts):
         starts, ends, first = word_bounds(data, offsets, WORD_BYTES)
         hashes, _ = word_hashes(data, offsets, WORD_BYTES)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         stops = np.concatenate(([0], np.cumsum(PIECE_ENDS[data])))
-        yield Words(data.tobytes(), starts, ends, stops[starts] + text, row + text, mix(hashes + seeds[row + text])), langs
+        tab = np.append(data, 0)[ends] == 0x09
+        yield Words(data.tobytes().lower(), starts, ends, stops[starts] + text, row + text, tab, mix(hashes + seeds[row + text])), langs
 
 
 def phrase_filter(hashes: DataFrame) -> Broadcast:
@@ -124,9 +132,8 @@ def phrase_counts(documents: DataFrame, n: int, known: Broadcast | None, select:
             for words, langs in words_of(batch["text"], batch["lang"]):
                 first = selected_runs(words, n, known and known.value, select)
                 _, place, many = np.unique(runs_of(words.hashes, n)[first], return_index=True, return_counts=True)
-                first = first[place].tolist()
-                yield pa.record_batch([pa.array([langs[words.text[k]] for k in first], pa.string()),
-                                       pa.array([words.phrase(k, n) for k in first], pa.string()), pa.array(many, pa.int64())],
+                first = first[place]
+                yield pa.record_batch([langs.take(pa.array(words.text[first])), words.phrases(first, n), pa.array(many, pa.int64())],
                                       ["lang", "phrase", "n"])
     counts = documents.select("text", "lang").mapInArrow(read, "lang string, phrase string, n long")
     return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
