@@ -47,22 +47,30 @@ def keep_complete_messages(spark: SparkSession, table_dir: str) -> DataFrame:
         "partition", "offset", field("GZDBH").alias("gzdbh"), "n_keys")
 
 
+def inserted_with_status(log: DataFrame, status: str) -> DataFrame:
+    return log.where(F.col("valid") & (field("eventType") == "INSERT") & (field("HSZTDM") == status))
+
+
 def status_90_running_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Inserted rows with status 90, numbered 1, 2, 3, ... in topic order."""
-    kept = messages(spark, table_dir).where(
-        F.col("valid") & (field("eventType") == "INSERT") & (field("HSZTDM") == STATUS_90))
+    kept = inserted_with_status(messages(spark, table_dir), STATUS_90)
     kept = kept.select("partition", "offset", "ts", field("GZDBH").alias("gzdbh"))
     counted = running_count(kept, [], topic_order(), F.floor(F.unix_micros("ts") / TS_BUCKET_US))
     return counted.select("partition", "offset", "gzdbh", "n")
 
 
-def status_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Change events per accounting status over complete messages."""
-    kept = complete(messages(spark, table_dir)).withColumn("status", field("HSZTDM"))
+def histogram_of(log: DataFrame) -> DataFrame:
+    """Complete messages per status; those without a status are left out."""
+    kept = complete(log).withColumn("status", field("HSZTDM"))
     kept = kept.where(F.col("status").isNotNull() & (F.col("status") != ""))
     return kept.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
 
+def status_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Change events per accounting status over complete messages."""
+    return histogram_of(messages(spark, table_dir))
+
+
 def status_histogram_json(spark: SparkSession, table_dir: str) -> DataFrame:
     """The histogram as one JSON document ``{"result": {status: count}}``.
 

@@ -41,12 +41,14 @@ def json_to_rows(messages: DataFrame, schema: StructType, value: str = "value")
 
 
 def write_topic(messages: DataFrame, topic: str, options: dict[str, str] | None = None,
-                key: str | None = "key") -> DataFrame | None:
+                key: str | None = "key", headers: list[str] | None = None, batch_id: int | None = None) -> DataFrame | None:
     """Publish each row as a JSON string (``value``), keyed when ``key`` is given.
 
     Rows that already carry ``value`` are sent as they are; others are
     serialised whole. A ``partition`` column, when present, picks the
-    partition, so one key's messages stay in order.
+    partition, so one key's messages stay in order. The columns named by
+    ``headers`` travel as message headers. A stream gives each micro-batch's
+    ``batch_id``: in a topic's folder, a repeated batch replaces its first try.
     """
     options = dict(options or {})
     if "value" not in messages.columns:
@@ -56,9 +58,13 @@ def write_topic(messages: DataFrame, topic: str, options: dict[str, str] | None
         cols.append(F.col(key).cast("string").alias("key"))
     if "partition" in messages.columns:
         cols.append(F.col("partition"))
+    if headers:
+        cols.append(F.array(*(F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in headers)).alias("headers"))
     shaped = messages.select(*cols)
     if "kafka.bootstrap.servers" in options:
-        shaped.write.format("kafka").options(**options).save()
+        shaped.write.format("kafka").options(**options).option("includeHeaders", bool(headers)).save()
         return None
     ordered = shaped.repartition("partition") if "partition" in shaped.columns else shaped
+    if batch_id is not None:
+        return write_results(ordered, f"{options['path']}/batch_id={batch_id}", mode="overwrite")
     return write_results(ordered, options["path"], mode="append")

@@ -301,43 +301,3 @@ def refreshing_point_lookup(spark: SparkSession, table_dir: str, run_id: str | N
 
     replay.run(readings.writeStream.foreachBatch(write))
     return _read_batches(spark, sink, ["gzdbh", "jldbh", "dfny", "zcbh"])
-
-
-def status_histogram_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
-                            max_files: int | None = None) -> DataFrame:
-    """The running status histogram over the change topic.
-
-    Each micro-batch adds its messages to the counts of the one before and
-    writes the whole histogram under its batch id; the result is the last one
-    written. Counts are kept per topic partition with the highest offset
-    counted: messages at or below it are redelivered copies. However late a
-    message is, it counts once.
-    """
-    from tidemark.plans.billing import MIN_KEYS
-    from tidemark.sources.billing import MESSAGE_ID, change_log, field
-    from tidemark.streaming.replicas import VersionedSnapshots
-
-    replay = Replay(spark, "status_histogram_stream", run_id)
-    log = change_log(replay.table_stream(table_dir, "change_messages", max_files), dedupe=False)
-    counted = F.col("valid") & (F.col("n_keys") >= MIN_KEYS) & (field("HSZTDM") != "")
-    statuses = log.select(*MESSAGE_ID, F.when(counted, field("HSZTDM")).alias("status"))
-    place = ["topic", "partition"]
-    counts = VersionedSnapshots(spark, replay.sink("counts"), lambda: spark.createDataFrame(
-        [], "topic string, partition int, status string, n long, last long"))
-    histograms = replay.sink()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        before = counts.version(batch_id - 1)
-        done = before.groupBy(*place).agg(F.max("last").alias("done"))
-        new = (batch.join(done, place, "left").where(F.col("done").isNull() | (F.col("offset") > F.col("done")))
-                    .dropDuplicates(MESSAGE_ID).groupBy(*place, "status")
-                    .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last")))
-        counts.write(before.unionByName(new).groupBy(*place, "status").agg(
-            F.sum("n").alias("n"), F.max("last").alias("last")), batch_id)
-        histogram(counts.version(batch_id)).write.mode("overwrite").parquet(f"{histograms}/batch_id={batch_id}")
-
-    def histogram(per_partition: DataFrame) -> DataFrame:
-        return per_partition.where("status is not null").groupBy("status").agg(F.sum("n").alias("n"))
-
-    replay.run(statuses.writeStream.foreachBatch(write))
-    return histogram(counts.latest())
