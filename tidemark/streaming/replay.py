@@ -58,17 +58,15 @@ class Replay:
     def table_stream(self, table_dir: str, table: str, max_files: int | None = None) -> DataFrame:
         """The table read as a file stream, with its stored schema.
 
-        The table is ``<table>.parquet`` in the folder, and new data arrives
-        as further files named ``<table>.part-<n>.parquet`` beside it.
+        The table is ``<table>.parquet`` in the folder, one file or a folder
+        of files, and new data arrives as further ones named
+        ``<table>.part-<n>.parquet`` beside it.
         """
-        folder = table_dir.rstrip("/")
-        pattern = f"{table}{{.parquet,.part-*.parquet}}"
-        schema = self.spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-        reader = (self.spark.readStream.schema(schema).format("parquet")
-                      .option("pathGlobFilter", pattern))
+        path = f"{table_dir.rstrip('/')}/{table}{{.parquet,.part-*.parquet}}"
+        reader = self.spark.readStream.schema(self.spark.read.parquet(path).schema).format("parquet")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.load(folder)
+        return reader.load(path)
 
     def folder_stream(self, folder: str, like: DataFrame, max_files: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(like.schema).format("parquet")

@@ -9,11 +9,12 @@ or before the watermark is settled.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
 DAY_MS = 86_400_000
@@ -313,3 +314,55 @@ def order_timeout_slots(within_s: int, start: str = "create", end: str = "pay"):
             yield out
 
     return step
+
+
+RISE_STATE = StructType([
+    StructField("ts", ArrayType(LongType())),
+    StructField("value", ArrayType(DoubleType())),
+    StructField("last", DoubleType()),
+    StructField("deadline", LongType()),
+])
+RISE_OUTPUT = StructType([
+    StructField("sensor_id", StringType()),
+    StructField("alert_ts", LongType()),
+])
+
+
+def rise_timer(duration_ms: int):
+    """Per sensor: a rise arms a deadline unless one is armed, a fall disarms
+    it, and it fires once the watermark has passed it. Readings wait until
+    the watermark passes them, and are then taken in order of (time, value)."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting, last, deadline = [], None, None
+        if state.exists:
+            times, values, last, deadline = state.get
+            waiting = list(zip(times, values))
+        if not state.hasTimedOut:
+            for rows in batches:
+                waiting += zip(rows["ts"].tolist(), rows["temperature"].tolist())
+        watermark = state.getCurrentWatermarkMs()
+        waiting.sort()
+        settled = bisect_right(waiting, watermark, key=lambda reading: reading[0])
+        fired = []
+        for ts, value in waiting[:settled]:
+            if deadline is not None and ts >= deadline:
+                fired.append(deadline)
+                deadline = None
+            if last is not None and value > last and deadline is None:
+                deadline = ts + duration_ms
+            elif last is not None and value < last:
+                deadline = None
+            last = value
+        if deadline is not None and deadline <= watermark:
+            fired.append(deadline)
+            deadline = None
+        waiting = waiting[settled:]
+        state.update(([ts for ts, _ in waiting], [value for _, value in waiting], last, deadline))
+        wake = [ts for ts in (deadline, waiting[0][0] if waiting else None) if ts is not None]
+        if wake:
+            state.setTimeoutTimestamp(min(wake))
+        if fired:
+            yield pd.DataFrame({"sensor_id": key[0], "alert_ts": fired})
+
+    return step
