@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored_alone
+from tidemark.llm.storage import stored_alone, stored_for_now
 from tidemark.llm.words import BASE, SLICE_BYTES, mix, powers, signed, text_slices
 
 #: Strings in one piece of the second cut.
@@ -149,10 +149,14 @@ def first_places(found: DataFrame) -> DataFrame:
     return found.groupBy("shared", "inside").agg(F.min(F.struct(*KEY, "run")).alias("at")).select("shared", "inside", "at.*")
 
 
-def with_shared_parts(found: DataFrame) -> DataFrame:
-    """Places of the pieces that share a part with different ones, and so may hold a repeated string."""
-    several = found.groupBy("shared").agg(F.min("inside").alias("low"), F.max("inside").alias("high")).where("low < high").select("shared")
-    return stored_alone(found.join(stored_alone(several, "shared-parts"), "shared", "left_semi").select(*KEY, "run"), "open-pieces")
+def firsts_and_open(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest place of each distinct piece; and of these, the pieces that share a part with
+    different ones, and so may hold a repeated string."""
+    with stored_for_now(first_places(found), "pieces") as firsts:
+        several = firsts.groupBy("shared").agg(F.min("inside").alias("low"), F.max("inside").alias("high")).where("low < high")
+        several = stored_alone(several.select("shared"), "shared-parts")
+        return (stored_alone(firsts.select(*KEY, "run"), "first-places"),
+                stored_alone(firsts.join(several, "shared", "left_semi").select(*KEY, "run"), "open-pieces"))
 
 
 def remaining(text: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,10 +228,8 @@ def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -
     shared_ids = rows.groupBy("owner").count().where("count > 1")
     rows = rows.withColumn("twin", F.lit(0).cast("long") if shared_ids.isEmpty() else F.xxhash64("text"))
 
-    whole = stored_alone(first_places(pieces(rows, length)), "stretches")
-    open_runs = with_shared_parts(whole)
-    finer = stored_alone(first_places(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, PIECE)), "pieces")
-    finer_open = with_shared_parts(finer)
+    whole, open_runs = firsts_and_open(pieces(rows, length))
+    finer, finer_open = firsts_and_open(pieces(beside_texts(rows, runs_by_text(open_runs), "inner"), length, PIECE))
     suffixes = stored_alone(pieces(beside_texts(rows, runs_by_text(finer_open), "inner"), length, 1), "suffixes")
     bounds = sorted(set(suffixes.approxQuantile("owner", [k / batches for k in range(1, batches)], 0.01)))
     levels = SuffixLevels()
@@ -237,7 +239,7 @@ def without_repeats(documents: DataFrame, length: int = 100, batches: int = 4) -
 
     runs = levels.suffixes().select(*KEY, "run")
     for found, replaced in ((whole, open_runs), (finer, finer_open)):
-        runs = runs.union(found.select(*KEY, "run")).union(replaced.select(*KEY, F.bitwise_not("run")))
+        runs = runs.union(found).union(replaced.select(*KEY, F.bitwise_not("run")))
     runs = runs_by_text(runs)
     kinds = pa.list_(pa.struct([("first_byte", pa.int64()), ("n_bytes", pa.int64())]))
 
