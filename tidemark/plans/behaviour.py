@@ -78,6 +78,28 @@ def running_visitors_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return out.select("user_id", "item_id", "ts", "window_end", "uv")
 
 
+def view_to_buy(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per item, how many of its viewers saved it and how many bought it, at or after their first view."""
+    rows = load_table(spark, table_dir, "behavior_log", BEHAVIOR_SCHEMA)
+
+    def at(*behaviors: str) -> F.Column:
+        return F.when(F.col("behavior").isin(*behaviors), F.col("ts"))
+
+    users = rows.groupBy("item_id", "user_id").agg(F.min(at(VIEW)).alias("viewed"), F.max(at("cart", "fav")).alias("saved"), F.max(at("buy")).alias("bought"))
+    return users.where("viewed is not null").groupBy("item_id").agg(
+        F.count("*").alias("viewers"), F.count_if(F.col("saved") >= F.col("viewed")).alias("savers"),
+        F.count_if(F.col("bought") >= F.col("viewed")).alias("buyers"))
+
+
+VIEW_TO_BUY_SQL = """
+WITH v AS (SELECT item_id, user_id, min(ts) AS ts FROM behavior_log WHERE behavior = 'pv' GROUP BY ALL)
+SELECT v.item_id, count(DISTINCT v.user_id) AS viewers,
+       count(DISTINCT v.user_id) FILTER (b.behavior IN ('cart', 'fav')) AS savers,
+       count(DISTINCT v.user_id) FILTER (b.behavior = 'buy') AS buyers
+FROM v LEFT JOIN behavior_log b ON b.item_id = v.item_id AND b.user_id = v.user_id AND b.ts >= v.ts
+GROUP BY v.item_id
+"""
+
 VIEWS_SQL = """
 views AS (
   SELECT user_id, item_id, ts, ts * 1000 AS ts_ms FROM behavior_log
