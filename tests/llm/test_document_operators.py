@@ -165,6 +165,7 @@ def test_pieces_round_trip(documents, rows):
     library = SentencePieceProcessor(model_file=pieces.default_model())
     found = pieces.encoded(documents)
     assert ordered((r.doc_id, r.ids) for r in found.collect()) == ordered((own, library.encode(text or "")) for own, text in rows)
+    assert all(r.same and len(r.ids) == r.n_ids for r in pieces.round_trips(documents).collect())
     back = pieces.decoded(found).collect()
     assert ordered((r.doc_id, r.text) for r in back) == ordered((own, text or "") for own, text in rows)
 

@@ -74,6 +74,8 @@ class Pieces:
         self.raw = [text.encode() for text in self.texts]
         for byte, k in enumerate(self.byte_ids):
             self.raw[k] = bytes([byte])
+        self.raw_bytes = np.frombuffer(b"".join(self.raw), np.uint8)
+        self.raw_ends = np.cumsum([0, *map(len, self.raw)])
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -223,6 +225,15 @@ class Pieces:
         """The text of some ids, without the space that encoding puts first."""
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace")[1:]
 
+    def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The bytes of many texts' ids at once, each with the space that encoding puts first."""
+        first = self.raw_ends[ids]
+        sizes = self.raw_ends[ids + 1] - first
+        places = np.concatenate(([0], np.cumsum(sizes)))
+        data = self.raw_bytes[np.arange(places[-1]) + np.repeat(first - places[:-1], sizes)].tobytes()
+        borders = places[ends].tolist()
+        return [data[a:b] for a, b in zip(borders, borders[1:])]
+
 
 def slices(column: pa.Array) -> Iterator[list[str]]:
     """The texts in groups of about BATCH_CHARS characters."""
@@ -250,8 +261,8 @@ def round_trips(documents: DataFrame, model: str | None = None) -> DataFrame:
             row = 0
             for texts in slices(batch["text"]):
                 ids, ends = pieces.value.encode(texts)
-                flat = ids.tolist()
-                same = [pieces.value.decode(flat[a:b]) == text.replace(SPACE, " ") for text, a, b in zip(texts, ends, ends[1:])]
+                same = [found == (f" {text}".replace(SPACE, " ").encode() if text else b"")
+                        for text, found in zip(texts, pieces.value.decode_all(ids, ends))]
                 yield pa.record_batch([batch["doc_id"].slice(row, len(texts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                                        pa.array(np.diff(ends)), pa.array(same)], ["doc_id", "ids", "n_ids", "same"])
                 row += len(texts)

@@ -119,8 +119,8 @@ def with_originals(records: DataFrame) -> DataFrame:
         "file", "place", F.coalesce(~same, F.lit(False)).alias("revisit"), F.col("first.page_id").alias("original"))
 
 
-def normalised(records: DataFrame) -> DataFrame:
-    """Rewrite each stream with one member per record; returns the index (file, start, size) in file order."""
+def normalised(records: DataFrame, streams: int) -> DataFrame:
+    """Rewrite each stream with one member per record, about one stream per task; returns the index (file, start, size) in file order."""
     def rewrite(rows: Iterator[tuple], stream: BinaryIO, out: BinaryIO) -> Iterator[tuple[int, int]]:
         start = 0
         for revisit, original in rows:
@@ -143,7 +143,7 @@ def normalised(records: DataFrame) -> DataFrame:
                 places = list(rewrite((row[1:] for row in group), stream, out))
             yield pa.record_batch([pa.array([path] * len(places)), pa.array([s for s, _ in places], pa.int64()),
                                    pa.array([n for _, n in places], pa.int64())], ["file", "start", "size"])
-    return records.repartition("file").sortWithinPartitions("file", "place").mapInArrow(read, "file string, start long, size long")
+    return records.repartitionByRange(streams, "file").sortWithinPartitions("file", "place").mapInArrow(read, "file string, start long, size long")
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -178,4 +178,5 @@ def archived(pages: DataFrame) -> DataFrame:
     """Write the pages to normalised archives and return their index, which is kept beside them."""
     folder = job_folder(pages.sparkSession, "archives")
     records = stored(write_streams(pages, folder), "archive-records")
-    return stored(normalised(with_originals(records)), "archive-index")
+    streams = records.select("file").distinct().count()
+    return stored(normalised(with_originals(records), max(1, streams)), "archive-index")
