@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import assert_same_as_sql, rows_of
-from tidemark.plans import behaviour, history
+from tidemark.plans import behaviour, billing, history
 from tidemark.sources.billing import METERING_POINT_COLUMNS
 
 UPSERTS = ("INSERT", "UPDATE")
@@ -102,3 +102,7 @@ def test_drift(spark, table_dir):
 
 def test_view_to_buy(spark, table_dir):
     assert_same_as_sql(behaviour.view_to_buy(spark, table_dir), table_dir, behaviour.VIEW_TO_BUY_SQL)
+
+
+def test_billed_energy(spark, table_dir):
+    assert_same_as_sql(billing.billed_energy_check(spark, table_dir), table_dir, billing.BILLED_ENERGY_CHECK_SQL)

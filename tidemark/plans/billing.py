@@ -125,6 +125,24 @@ def seasonal_charge_audit(spark: SparkSession, table_dir: str) -> DataFrame:
         "gzdbh", "jldbh", "dfny", dl.cast("decimal(20,2)").alias("dl"))
 
 
+def billed_energy_check(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each metering point's billed energy beside the sum of its charge lines.
+
+    Also lists bills without lines and lines without a bill. Lines are summed
+    before they meet the points; amounts are compared before rounding.
+    """
+    dl = lenient_decimal("dl", 28)
+    lines = load_table(spark, table_dir, "charge_lines").groupBy(F.col("gzdbh").alias("GZDBH")).agg(
+        F.count("*").alias("lines"), F.sum(dl).alias("detailed"), F.count_if(dl.isNull()).alias("unread"))
+    points = metering_points(spark, table_dir).select("GZDBH", lenient_decimal("JFDL", 28).alias("billed"), F.lit(True).alias("point"))
+    state = (F.when(F.col("point").isNull(), "no_point").when(F.col("lines").isNull(), "no_lines")
+              .when(F.col("billed").isNull() | (F.col("unread") > 0), "unreadable")
+              .when(F.col("billed") == F.col("detailed"), "equal").otherwise("differs"))
+    return points.join(lines, "GZDBH", "full_outer").select(
+        "GZDBH", F.coalesce("lines", F.lit(0)).alias("lines"), F.col("billed").cast("decimal(38,2)").alias("billed"),
+        F.col("detailed").cast("decimal(38,2)").alias("detailed"), state.alias("state"))
+
+
 def _asset_numbers(spark: SparkSession, table_dir: str, points: DataFrame) -> DataFrame:
     readings = load_table(spark, table_dir, "meter_readings")
     on = {"JLDBH": "jldbh", "DFNY": "dfny", "GZDBH": "gzdbh", "DQBM": "dqbm"}
@@ -246,6 +264,18 @@ SELECT gzdbh, jldbh, dfny, CAST(d AS DECIMAL(20,2)) AS dl FROM c
 WHERE month IS NOT NULL AND d > CASE WHEN month IN (7, 8, 9) THEN 400 ELSE 600 END
 """
 
+BILLED_ENERGY_CHECK_SQL = """
+WITH n AS (SELECT GZDBH FROM metering_points UNION SELECT gzdbh FROM charge_lines),
+p AS (SELECT GZDBH, TRY_CAST(trim(JFDL) AS DECIMAL(28,10)) AS billed FROM metering_points),
+c AS (SELECT gzdbh AS g, TRY_CAST(trim(dl) AS DECIMAL(28,10)) AS d FROM charge_lines)
+SELECT n.GZDBH, (SELECT count(*) FROM c WHERE g = n.GZDBH) AS lines, CAST(p.billed AS DECIMAL(38,2)) AS billed,
+       CAST((SELECT sum(d) FROM c WHERE g = n.GZDBH) AS DECIMAL(38,2)) AS detailed,
+       CASE WHEN p.GZDBH IS NULL THEN 'no_point' WHEN n.GZDBH NOT IN (SELECT g FROM c) THEN 'no_lines'
+            WHEN p.billed IS NULL OR n.GZDBH IN (SELECT g FROM c WHERE d IS NULL) THEN 'unreadable'
+            WHEN p.billed = (SELECT sum(d) FROM c WHERE g = n.GZDBH) THEN 'equal' ELSE 'differs' END AS state
+FROM n LEFT JOIN p ON p.GZDBH = n.GZDBH
+"""
+
 ASSET_LOOKUP_SQL = """
 SELECT p.GZDBH, coalesce((SELECT max(r.zcbh) FROM meter_readings r
                           WHERE r.jldbh = p.JLDBH AND r.dfny = p.DFNY AND r.gzdbh = p.GZDBH
