@@ -1,15 +1,20 @@
 """Passages that repeat, word for word or nearly so, across documents.
 
-A text's tokens are its five-word runs. Two passages that are near enough to
-count hold an unbroken run of shared tokens whose least length follows from the
-limits (``sure_run``). Of the marks (hashes of half such a run) in every
-stretch of that length the smallest is chosen, so both texts choose the same
-one and no pair is left to chance.
-
-For each mark its texts are first compared with one centre. Marks that no found
-passage explains choose further centres, eight times as many each round, until
-none is left. Groups of copies are thus not expanded into all pairs. Whole
-texts are compared, token by token.
+A text's tokens are its five-word runs. Under each of several hash functions
+the smallest token of a stretch is the root of a Cartesian tree; the stretches
+that share it form one compact window. Near-equal passages agree on most of
+these smallest tokens. Each text is compared with one centre per token, the
+text with the smallest id, and only where several functions agree on one
+stretch.
+
+Where the centre shares less than a passage, the text goes on under a longer
+mark: the token and the place where the shared run breaks off. Texts that
+share more with each other meet again there; those with nothing but a short
+line in common do not. Each text thus meets a few centres, never all texts of
+a group, and each round's shared runs are longer than the last one's.
+
+The hash functions leave a small chance of missing a near-equal passage of the
+least length. Word-for-word copies agree on all functions.
 
 Equal texts are handled once. Null texts and texts shorter than a passage have
 no passages. A repeat within one text alone does not count.
@@ -21,75 +26,130 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.pair_texts import with_texts
-from tidemark.llm.storage import stored
-from tidemark.llm.words import mix, runs_of, shingles_by_text, signed
+from tidemark.llm.storage import stored, stored_alone
+from tidemark.llm.words import BASE, mix, runs_of, shingles_by_text, signed
 
 TOKEN_WORDS = 5
+#: Hash functions, and how many of them must agree on a stretch before texts are compared.
+HASHES, AGREE = 8, 2
+#: Tokens in a mark, from the one with the smallest hash on; lines shorter than this bring no texts together.
+MARK_TOKENS = 3
+#: Tokens marked at once, or one text's, if it has more.
+GROUP_TOKENS = 1 << 19
+#: The bits of a value that hold its place; a hash fills those above.
+PLACE = np.uint64((1 << 32) - 1)
 #: Tokens that a chain may skip or shift by between two unbroken runs.
 SLACK = 2 * TOKEN_WORDS
 #: Token matches held in memory at once.
 MATCHES = 1 << 20
 
 
-def text_id(tokens: np.ndarray) -> int:
-    """Hash of a text's tokens in order."""
-    places = np.arange(1, len(tokens) + 1, dtype=np.uint64)
-    return int(signed(mix(mix(tokens) + places).sum(keepdims=True, dtype=np.uint64))[0])
+def compact_windows(order: np.ndarray, least: int) -> np.ndarray:
+    """(first, place, last) of every node of the Cartesian tree over distinct values that spans ``least`` values or more.
 
+    The value at ``place`` is the smallest of all stretches within first..last
+    that hold it. The outermost values count as borders and must be the smallest.
+    """
+    low, size = order, 1
+    while 2 * size <= least:
+        low, size = np.minimum(low[:-size], low[size:]), 2 * size
+    if size < least:
+        low = np.minimum(low[:size - least], low[least - size:])
+    # A node whose subtree is long enough is the minimum of some stretch of the least length, and so are its ancestors.
+    values = low[np.flatnonzero(np.append(True, low[1:] != low[:-1]))] if len(low) else low
+    places = (values & PLACE).astype(np.int64)
+    inner = values > PLACE
+    around = []
+    for step in (-1, 1):
+        parent = np.where(inner, np.arange(len(values)) + step, np.arange(len(values)))
+        while (higher := values[parent] > values).any():
+            parent[higher] = parent[parent[higher]]
+        around.append(places[parent] - step)
+    return np.stack([around[0], places, around[1]], axis=1)[inner]
+
+
+def window_marks(tokens: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """(mark, place, first, last) of all hash functions' windows over texts with a zero before, between and after them.
+
+    Stretches of the least length that begin from first to last have the mark
+    in common: the token with the smallest hash and those right after it.
+    """
+    runs = np.append(runs_of(tokens, MARK_TOKENS), np.zeros(MARK_TOKENS - 1, np.uint64))
+    border, places, found = tokens == 0, np.arange(len(tokens), dtype=np.uint64), []
+    for seed in mix(np.arange(1, HASHES + 1, dtype=np.uint64)):
+        order = (tokens * (seed | np.uint64(1)) | (PLACE + np.uint64(1))) & ~PLACE
+        order[border] = 0
+        first, place, last = compact_windows(order | places, least).T
+        found.append((mix(runs[place] ^ seed), place, np.maximum(first, place - least + 1), np.minimum(place, last - least + 1)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def windows(texts: DataFrame, least: int) -> DataFrame:
+    """(id, tokens, mark, place, first, last) of every text of ``least`` tokens or more; one row a text has its length alone."""
+    def marked(group: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        border = np.zeros(1, np.uint64)
+        many = np.array([len(tokens) for _, tokens in group])
+        starts = np.cumsum(many + 1) - many
+        mark, place, first, last = window_marks(np.concatenate([border, *(x for _, tokens in group for x in (tokens, border))]), least)
+        text = np.searchsorted(starts, place, "right") - 1
+        ids = np.array([own for own, _ in group])
+        empty = pa.nulls(len(group), pa.int64())
+        columns = [np.concatenate([ids, ids[text]]), pa.concat_arrays([pa.array(many), pa.nulls(len(text), pa.int64())])]
+        columns += [pa.concat_arrays([empty, pa.array(x)]) for x in (signed(mark), *(x - starts[text] for x in (place, first, last)))]
+        return pa.record_batch([pa.array(x) for x in columns], ["id", "tokens", "mark", "place", "first", "last"])
 
-def sure_run(least: int, percent: int) -> int:
-    """Tokens in the longest unbroken run that near-equal passages of ``least`` tokens or more share at least.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group, held, ids = [], 0, batch["id"].to_numpy()
+            for row, tokens in shingles_by_text(batch["text"], TOKEN_WORDS):
+                if len(tokens) >= least:
+                    group.append((int(ids[row]), np.maximum(tokens, np.uint64(1))))
+                    held += len(tokens)
+                if held >= GROUP_TOKENS:
+                    yield marked(group)
+                    group, held = [], 0
+            if group:
+                yield marked(group)
+    return texts.select("id", "text").mapInArrow(read, "id long, tokens long, mark long, place long, first long, last long")
 
-    Each change between two runs costs one passage ``TOKEN_WORDS`` tokens and
-    the other one less, at least; the limit on the union bounds their number.
-    """
-    runs = [least]
-    for changes in range(1, least if percent < 100 else 1):
-        shared = max(percent * (least + (TOKEN_WORDS - 1) * changes) / 100,
-                     (2 * TOKEN_WORDS - 1) * changes * percent / (100 - percent))
-        runs.append(int(-(-shared // (changes + 1))))
-    return max(1, min(runs))
 
+def centred(marks: DataFrame) -> DataFrame:
+    """Rows of marks that several texts hold, with the smallest of their ids as ``centre``; the centre's own rows go."""
+    several = marks.groupBy("mark").agg(F.min("id").alias("centre"), F.max("id").alias("high")).where("centre < high")
+    return marks.join(several.drop("high"), "mark").where("id != centre")
 
-def marks(documents: DataFrame, least: int, run: int) -> DataFrame:
-    """(mark, id, first, last): the smallest hash of half a run in every run of each text, and its tokens."""
-    half = (run + 1) // 2
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple] = []
-            for _, tokens in shingles_by_text(batch["text"], TOKEN_WORDS):
-                if len(tokens) < least:
-                    continue
-                hashes = runs_of(tokens, half) if half > 1 else mix(tokens)
-                stretches = np.lib.stride_tricks.sliding_window_view(hashes, run - half + 1)
-                places = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
-                out.append((signed(hashes[places]), np.full(len(places), text_id(tokens)), places, places + half - 1))
-            if out:
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], ["mark", "id", "first", "last"])
-    return documents.select("text").mapInArrow(read, "mark long, id long, first long, last long")
-
-
-def texts_by_id(documents: DataFrame) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [text_id(tokens) for _, tokens in shingles_by_text(batch["text"], TOKEN_WORDS)]
-            yield pa.record_batch([pa.array(ids, pa.int64()), batch["doc_id"], batch["text"]], ["id", "doc_id", "text"])
-    return documents.select("doc_id", "text").mapInArrow(read, "id long, doc_id long, text string")
+def agreeing(own: DataFrame) -> DataFrame:
+    """(id, centre, marks) of pairs for which ``AGREE`` hash functions or more agree on one stretch of the text.
 
+    Windows of one function never share a stretch, so the windows over a stretch count the functions.
+    """
+    steps = F.array_sort(F.flatten(F.transform("windows", lambda w: F.array(
+        F.struct(w["first"].alias("at"), F.lit(1).alias("step")), F.struct((w["last"] + 1).alias("at"), F.lit(-1).alias("step"))))))
+    most = F.aggregate(steps, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), lambda s, x: F.struct(
+        (s["now"] + x["step"]).alias("now"), F.greatest(s["most"], s["now"] + x["step"]).alias("most")), lambda s: s["most"])
+    pairs = own.groupBy("id", "centre").agg(F.collect_set(F.struct("mark", "place", "first", "last")).alias("windows"))
+    return pairs.where(most >= AGREE).select("id", "centre", F.expr("transform(windows, w -> struct(w.mark, w.place))").alias("marks"))
 
-def profiles(documents: DataFrame) -> DataFrame:
-    """(doc_id, id, tokens) of every row."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(text_id(tokens), len(tokens)) for _, tokens in shingles_by_text(batch["text"], TOKEN_WORDS)]
-            yield pa.record_batch([batch["doc_id"], pa.array([i for i, _ in found], pa.int64()),
-                                   pa.array([n for _, n in found], pa.int64())], ["doc_id", "id", "tokens"])
-    return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, id long, tokens long")
+
+def longer_marks(tokens: np.ndarray, runs: np.ndarray, marks: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(mark, place) for the texts that share more around each place than the compared text does.
+
+    A mark takes up the token at which the shared run breaks off, on either side.
+    """
+    out: list[tuple[np.ndarray, np.ndarray]] = []
+    first, ends = runs[:, 0], runs[:, 0] + runs[:, 2]
+    for mark, place in zip(marks, places):
+        around = np.flatnonzero((first <= place) & (place < ends))
+        if len(around):
+            run = around[np.argmax(runs[around, 2])]
+            breaks = np.array([x for x in (first[run] - 1, ends[run]) if 0 <= x < len(tokens)], np.int64)
+            out.append((mark + mix(tokens[breaks] + (breaks - place).astype(np.uint64) * np.uint64(BASE)), np.full(len(breaks), place)))
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
 def unbroken_runs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -143,13 +203,12 @@ def outermost(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept
 
 
-def common_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """(first, last) token of the near-equal passages in a, and of those in b; every copy counts.
+def common_passages(runs: np.ndarray, least: int, percent: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """(first, last) token of the near-equal passages in one text, and of those in the other, from their unbroken runs.
 
-    Unbroken runs count by themselves, and so does any part of a chain of runs
+    Every copy counts. So do unbroken runs by themselves, and any part of a chain of runs
     of whose union ``percent`` is shared; parts that overlap are one passage.
     """
-    runs = unbroken_runs(a, b)
     found = [(p, p + n - 1, q, q + n - 1) for p, q, n in runs[runs[:, 2] >= least].tolist()]
     for chain in chains(runs):
         p, q, many = chain.T
@@ -179,38 +238,38 @@ def repeated_passages(documents: DataFrame, passage: int = 50, percent: int = 80
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple] = []
+            found: list[tuple] = []
+            longer: list[tuple] = []
             texts = zip(shingles_by_text(batch["a_text"], TOKEN_WORDS), shingles_by_text(batch["b_text"], TOKEN_WORDS))
             for (row, a), (_, b) in texts:
                 own, other = batch["a"][row].as_py(), batch["b"][row].as_py()
-                in_a, in_b = common_passages(a, b, least, percent)
-                out += [(own, *span, other) for span in in_a] + [(other, *span, own) for span in in_b]
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in (zip(*out) if out else [[]] * 4)], ["id", "first", "last", "other"])
-
-    rows = stored(profiles(documents), "profiles")
-    nodes = stored(rows.where(f"tokens >= {least}").groupBy("id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("twin"), F.count("*").alias("copies"), F.max("tokens").alias("tokens")), "texts")
+                runs = unbroken_runs(a, b)
+                in_a, in_b = common_passages(runs, least, percent)
+                found += [(own, *span, other) for span in in_a] + [(other, *span, own) for span in in_b]
+                mark, place = (batch["marks"][row].values.field(k).to_numpy() for k in (0, 1))
+                left = ~np.any([(first <= place) & (place <= last) for first, last in in_a], axis=0) if in_a else slice(None)
+                mark, place = longer_marks(a, runs, mark[left].view(np.uint64), place[left])
+                longer += zip([own] * len(mark), signed(mark).tolist(), place.tolist())
+            columns = [*zip(*(f + (None, None) for f in found), *((own, None, None, None, mark, place) for own, mark, place in longer))] or [[]] * 6
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["id", "first", "last", "other", "mark", "place"])
+
+    texts = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("id"))
+    rows = texts.select("doc_id", "id")
+    own = stored_alone(windows(texts, least), "windows")
+    nodes = stored(rows.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("twin"), F.count("*").alias("copies"))
+                   .join(own.where("mark is null").select("id", "tokens").distinct(), "id"), "texts")
     sides = [nodes.select(F.col("id").alias(s), F.col("doc_id").alias(f"{s}_doc_id")) for s in "ab"]
-    own = stored(marks(documents, least, sure_run(least, percent)).distinct(), "marks")
-    several = own.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("mark")
-    waiting = own = stored(own.join(several, "mark"), "shared-marks")
-    members, compared, found, centres = own.select("mark", "id").distinct(), None, None, 1
-    while found is None or not waiting.isEmpty():
-        place = F.row_number().over(Window.partitionBy("mark").orderBy("id"))
-        chosen = stored(waiting.select("mark", "id").distinct().withColumn("place", place).where(F.col("place") <= centres)
-                        .select("mark", F.col("id").alias("centre")), "centres")
-        pairs = (members.join(chosen, "mark").where("id != centre")
-                 .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct())
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_doc_id", "b_doc_id"), "pairs")
-        new = stored(with_texts(pairs, texts_by_id(documents)).mapInArrow(compare, "id long, first long, last long, other long"), "found")
-        explained = new.select(F.col("id").alias("own"), F.col("first").alias("start"), F.col("last").alias("end")).distinct()
-        waiting = stored(waiting.join(chosen.withColumnRenamed("centre", "id"), ["mark", "id"], "left_anti")
-                         .join(explained, F.expr("id = own and first >= start and last <= end"), "left_anti"), "waiting")
-        pairs = pairs.select("a", "b")
-        compared, found = (pairs, new) if found is None else (compared.union(pairs), found.union(new))
-        centres *= 8
+    pairs, found = agreeing(centred(own.where("mark is not null").drop("tokens"))), None
+    while True:
+        pairs = stored_alone(pairs.withColumnsRenamed({"id": "a", "centre": "b"}).join(sides[0], "a").join(sides[1], "b"), "pairs")
+        if found is not None and pairs.isEmpty():
+            break
+        new = stored_alone(with_texts(pairs, texts).mapInArrow(
+            compare, "id long, first long, last long, other long, mark long, place long"), "found")
+        passages = new.where("mark is null").select("id", "first", "last", "other")
+        found = passages if found is None else found.union(passages)
+        pairs = centred(new.where("mark is not null").select("id", "mark", "place")).groupBy("id", "centre").agg(
+            F.collect_set(F.struct("mark", "place")).alias("marks"))
     found = (found.join(nodes.select(F.col("id").alias("other"), F.col("doc_id").alias("other_doc_id")), "other").drop("other")
              .union(nodes.where("copies > 1").select("id", F.lit(0).cast("long"), F.col("tokens") - 1, "doc_id"))
              .groupBy("id", "first", "last").agg(F.min("other_doc_id").alias("other_doc_id")))
