@@ -23,6 +23,7 @@ no passages. A repeat within one text alone does not count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.pair_texts import with_texts
-from tidemark.llm.storage import stored, stored_alone
+from tidemark.llm.storage import stored, stored_alone, stored_for_now
 from tidemark.llm.words import BASE, mix, runs_of, shingles_by_text, signed
 
 TOKEN_WORDS = 5
 #: Hash functions, and how many of them must agree on a stretch before texts are compared.
-HASHES, AGREE = 8, 2
+HASHES, AGREE = 6, 2
+#: Hash functions whose windows are on disk at once.
+TOGETHER = 2
 #: Tokens in a mark, from the one with the smallest hash on; lines shorter than this bring no texts together.
 MARK_TOKENS = 3
 #: Tokens marked at once, or one text's, if it has more.
-GROUP_TOKENS = 1 << 19
+GROUP_TOKENS = 1 << 16
 #: The bits of a value that hold its place; a hash fills those above.
 PLACE = np.uint64((1 << 32) - 1)
 #: Tokens that a chain may skip or shift by between two unbroken runs.
@@ -72,15 +75,15 @@ def compact_windows(order: np.ndarray, least: int) -> np.ndarray:
     return np.stack([around[0], places, around[1]], axis=1)[inner]
 
 
-def window_marks(tokens: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """(mark, place, first, last) of all hash functions' windows over texts with a zero before, between and after them.
+def window_marks(tokens: np.ndarray, least: int, functions: range) -> tuple[np.ndarray, ...]:
+    """(mark, place, first, last) of the hash functions' windows over texts with a zero before, between and after them.
 
     Stretches of the least length that begin from first to last have the mark
     in common: the token with the smallest hash and those right after it.
     """
     runs = np.append(runs_of(tokens, MARK_TOKENS), np.zeros(MARK_TOKENS - 1, np.uint64))
     border, places, found = tokens == 0, np.arange(len(tokens), dtype=np.uint64), []
-    for seed in mix(np.arange(1, HASHES + 1, dtype=np.uint64)):
+    for seed in mix(np.array(functions, np.uint64) + np.uint64(1)):
         order = (tokens * (seed | np.uint64(1)) | (PLACE + np.uint64(1))) & ~PLACE
         order[border] = 0
         first, place, last = compact_windows(order | places, least).T
@@ -88,13 +91,13 @@ def window_marks(tokens: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def windows(texts: DataFrame, least: int) -> DataFrame:
+def windows(texts: DataFrame, least: int, functions: range) -> DataFrame:
     """(id, tokens, mark, place, first, last) of every text of ``least`` tokens or more; one row a text has its length alone."""
     def marked(group: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         border = np.zeros(1, np.uint64)
         many = np.array([len(tokens) for _, tokens in group])
         starts = np.cumsum(many + 1) - many
-        mark, place, first, last = window_marks(np.concatenate([border, *(x for _, tokens in group for x in (tokens, border))]), least)
+        mark, place, first, last = window_marks(np.concatenate([border, *(x for _, tokens in group for x in (tokens, border))]), least, functions)
         text = np.searchsorted(starts, place, "right") - 1
         ids = np.array([own for own, _ in group])
         empty = pa.nulls(len(group), pa.int64())
@@ -120,7 +123,7 @@ def windows(texts: DataFrame, least: int) -> DataFrame:
 def centred(marks: DataFrame) -> DataFrame:
     """Rows of marks that several texts hold, with the smallest of their ids as ``centre``; the centre's own rows go."""
     several = marks.groupBy("mark").agg(F.min("id").alias("centre"), F.max("id").alias("high")).where("centre < high")
-    return marks.join(several.drop("high"), "mark").where("id != centre")
+    return marks.join(several.drop("high").hint("shuffle_hash"), "mark").where("id != centre")
 
 
 def agreeing(own: DataFrame) -> DataFrame:
@@ -141,15 +144,18 @@ def longer_marks(tokens: np.ndarray, runs: np.ndarray, marks: np.ndarray, places
 
     A mark takes up the token at which the shared run breaks off, on either side.
     """
-    out: list[tuple[np.ndarray, np.ndarray]] = []
-    first, ends = runs[:, 0], runs[:, 0] + runs[:, 2]
-    for mark, place in zip(marks, places):
-        around = np.flatnonzero((first <= place) & (place < ends))
-        if len(around):
-            run = around[np.argmax(runs[around, 2])]
-            breaks = np.array([x for x in (first[run] - 1, ends[run]) if 0 <= x < len(tokens)], np.int64)
-            out.append((mark + mix(tokens[breaks] + (breaks - place).astype(np.uint64) * np.uint64(BASE)), np.full(len(breaks), place)))
-    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.uint64), np.empty(0, np.int64))
+    runs = runs[np.lexsort((-runs[:, 2], runs[:, 0]))]
+    ends = runs[:, 0] + runs[:, 2]
+    outer = np.flatnonzero(np.diff(np.maximum.accumulate(ends), prepend=0) > 0)
+    first, ends = np.append(runs[outer, 0], len(tokens)), ends[outer]
+    run = np.searchsorted(ends, places, "right")
+    inside = first[run] <= places
+    marks, places, run = marks[inside], places[inside], run[inside]
+    breaks = np.concatenate([first[run] - 1, ends[run]])
+    marks, places = np.tile(marks, 2), np.tile(places, 2)
+    kept = (breaks >= 0) & (breaks < len(tokens))
+    marks, places, breaks = marks[kept], places[kept], breaks[kept]
+    return marks + mix(tokens[breaks] + (breaks - places).astype(np.uint64) * np.uint64(BASE)), places
 
 
 def unbroken_runs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -175,23 +181,32 @@ def unbroken_runs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return runs[np.lexsort((runs[:, 1], runs[:, 0]))]
 
 
-def chains(runs: np.ndarray) -> list[np.ndarray]:
-    """Runs that follow each other in both texts at nearly the same distance, whichever copy they belong to."""
+def chains(runs: np.ndarray, least: int) -> list[np.ndarray]:
+    """Several runs over ``least`` tokens that follow each other in both texts at nearly the same distance."""
     found: list[list] = []
     latest: dict[int, list] = {}
     for run in runs.tolist():
         p, q, many = run
         band = (q - p) // (SLACK + 1)
-        near = [c for c in (latest.get(band + k) for k in (0, -1, 1)) if c and abs(c[-1][1] - c[-1][0] - q + p) <= SLACK]
-        chain = next((c for c in near if all(0 <= x - y - c[-1][2] <= SLACK for x, y in ((p, c[-1][0]), (q, c[-1][1])))), None)
+        chain, repeated = None, False
+        for near in (latest.get(band), latest.get(band - 1), latest.get(band + 1)):
+            if near is None:
+                continue
+            last_p, last_q, last_many = near[-1]
+            if abs(last_q - last_p - q + p) <= SLACK:
+                if 0 <= p - last_p - last_many <= SLACK and 0 <= q - last_q - last_many <= SLACK:
+                    chain = near
+                    break
+                repeated |= p + many <= last_p + last_many
         if chain is None:
-            if any(p + many <= c[-1][0] + c[-1][2] for c in near):
+            if repeated:
                 continue  # a repeat inside a longer run
             chain = []
             found.append(chain)
         chain.append(run)
         latest[band] = chain
-    return [np.array(chain) for chain in found]
+    return [np.array(chain) for chain in found
+            if len(chain) > 1 and max(chain[-1][0] - chain[0][0], chain[-1][1] - chain[0][1]) + chain[-1][2] >= least]
 
 
 def outermost(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -210,7 +225,7 @@ def common_passages(runs: np.ndarray, least: int, percent: int) -> tuple[list[tu
     of whose union ``percent`` is shared; parts that overlap are one passage.
     """
     found = [(p, p + n - 1, q, q + n - 1) for p, q, n in runs[runs[:, 2] >= least].tolist()]
-    for chain in chains(runs):
+    for chain in chains(runs, least):
         p, q, many = chain.T
         shared = np.cumsum(many)
         parts: list[list[int]] = []  # first and last run
@@ -224,6 +239,8 @@ def common_passages(runs: np.ndarray, least: int, percent: int) -> tuple[list[tu
                     parts[-1][1] = max(parts[-1][1], last)
                 else:
                     parts.append([k, last])
+                if last == len(chain) - 1:
+                    break  # later parts lie inside this one
         found += [(int(p[k]), int(p[m] + many[m] - 1), int(q[k]), int(q[m] + many[m] - 1)) for k, m in parts]
     return outermost([f[:2] for f in found]), outermost([f[2:] for f in found])
 
@@ -255,11 +272,16 @@ def repeated_passages(documents: DataFrame, passage: int = 50, percent: int = 80
 
     texts = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("id"))
     rows = texts.select("doc_id", "id")
-    own = stored_alone(windows(texts, least), "windows")
+    own = []
+    for k in range(0, HASHES, TOGETHER):
+        with stored_for_now(windows(texts, least, range(k, min(k + TOGETHER, HASHES))), "windows") as some:
+            if not own:
+                lengths = stored(some.where("mark is null").select("id", "tokens").distinct(), "lengths")
+            own.append(stored_alone(centred(some.where("mark is not null").drop("tokens")), "shared-marks"))
     nodes = stored(rows.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("twin"), F.count("*").alias("copies"))
-                   .join(own.where("mark is null").select("id", "tokens").distinct(), "id"), "texts")
+                   .join(lengths, "id"), "texts")
     sides = [nodes.select(F.col("id").alias(s), F.col("doc_id").alias(f"{s}_doc_id")) for s in "ab"]
-    pairs, found = agreeing(centred(own.where("mark is not null").drop("tokens"))), None
+    pairs, found = agreeing(reduce(DataFrame.union, own)), None
     while True:
         pairs = stored_alone(pairs.withColumnsRenamed({"id": "a", "centre": "b"}).join(sides[0], "a").join(sides[1], "b"), "pairs")
         if found is not None and pairs.isEmpty():
