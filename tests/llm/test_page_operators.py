@@ -39,6 +39,28 @@ def test_main_text_keeps_all_parts_of_nested_articles(spark):
     assert found[9][:2] == ["Other", " ".join(["Another layout."] * 20)]
 
 
+@pytest.mark.parametrize("page", [
+    "<body><nav><a href='/'>Home</a></nav><div class='content has-sidebar'>{}</div><div class='sidebar'>Other news.</div></body>",
+    "<body><article class='post no-comments'>{}</article><div class='comments'><article>A long comment. And on. And on. And on.</article></div></body>",
+    "<body><form id='page' action='x'><div class='menu'>Menu</div><div>{}</div><div class='footer'><p>Imprint</p></div></form></body>",
+    "<body><div class='widget'><article>{}</article></div><div class='ad'>Buy this.</div></body>",
+    "<body><header><p>Our site</p></header><article><header>{}</header></article><footer>Imprint</footer></body>",
+    "<body><article><div class='post-header'>{}</div></article><form><p>Write to us, at any length, about anything at all.</p></form></body>",
+])
+@pytest.mark.parametrize("heading", ["<h1>Title</h1>", "<h2>Title</h2>"])
+def test_main_text_keeps_articles_that_look_like_asides(page, heading):
+    found = main_text.blocks(page.format(heading + "<p title=it's>First = one.</p><p data-note='a class=ad > b'>It doesn't end.</p>"))
+    assert [text for _, text, _ in found] == ["Title", "First = one.", "It doesn't end."]
+
+
+@pytest.mark.parametrize("page", [
+    "<body><nav>Menu</nav><article></article><div class='comments'><article>A comment.</article></div><form><p>Write to us.</p></form></body>",
+    "<body><nav>Menu</nav><div class='cookie-notice'><p>We use cookies.</p></div><footer><p>Imprint</p></footer></body>",
+])
+def test_main_text_of_pages_without_any_is_empty(page):
+    assert main_text.blocks(page) == []
+
+
 def test_rules_and_links_judge_addresses(spark):
     link = '<a href="http://{}/x">x</a>'.format
     pages = [(1, "http://good.example/ok", link("friend.example")), (2, "http://bad.example/no", ""), (3, "http://friend.example/", ""),

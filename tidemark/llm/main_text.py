@@ -4,8 +4,11 @@ Each page votes for the tag-and-class path of the innermost container around
 all its prose, so a title, a lead and every section count however deep the rest
 is nested. Votes are summed per host in Spark. Every page is then read again:
 its text is what stands under the host's winning path, or under the page's own
-container if less than half of its prose stands there. Menus, headers, footers, sidebars, notices, adverts, forms, reader
-comments, scripts and styles are left out wherever they stand.
+container if less than half of its prose stands there. Menus, headers, footers,
+sidebars, notices, adverts, forms, reader comments, scripts and styles are left
+out wherever they stand. An element that looks like one of these but holds the
+article is no aside: a form around the whole page, or an article with a
+misleading class. The header of an article is part of it.
 
 A null or empty page, and one with no text besides these, gives an empty text. Pages
 without a host vote together. Repeated rows and ids are read row by row.
@@ -25,15 +28,19 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.urls import host
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))|<[!?/][^>]*(?:>|\Z)""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-CLASS = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: A comment, a tag with its attributes, or a declaration. Quotes count only right after an equals sign.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*+>|[^>]*(?:>|\Z))|<[!?/][^>]*(?:>|\Z)""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s=>/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 
 #: Elements whose content is not markup; it is skipped.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that never hold the article's own text.
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object"}
+#: Names that tell of something else than the element, as in ``has-sidebar`` and ``no-comments``.
+LAYOUT = re.compile(r"(?:has|no|with|without)[_-]")
+#: Words before ``header`` in the name of an article's own header.
+ARTICLE_NAMES = {"article", "entry", "post", "story"}
 #: Elements around the whole page: their class tells of its layout, as in ``has-sidebar``.
 WHOLE = {"html", "body", "main"}
 ASIDE_NAMES = {
@@ -53,43 +60,54 @@ ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 
 
-def value(found: re.Match | None) -> str:
-    return next((x for x in found.groups() if x), "") if found else ""
+def attribute_values(attributes: str) -> dict[str, str]:
+    """The first value of each attribute, by its name in lower case."""
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    return found
 
 
-def aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE or tag in WHOLE:
-        return tag in ASIDE
-    names = " ".join(next((x for x in m.groups() if x), "") for m in NAMES.finditer(attributes)) if attributes.strip("> /") else ""
-    return any(part in ASIDE_NAMES for part in re.split(r"[\s_-]+", names.lower()))
+def aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether an element looks like something beside the article."""
+    if tag in WHOLE or tag == "header" and in_article:
+        return False
+    names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower().split()
+    parts = [set(re.split(r"[_-]+", name)) for name in names if not LAYOUT.match(name)]
+    return tag in ASIDE or any(p & ASIDE_NAMES and not (p & ARTICLE_NAMES and p & ASIDE_NAMES == {"header"}) for p in parts)
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, float]]:
+def blocks(html: str) -> list[tuple[str, str, float]]:
     """(path of the containers around it, text, share of the text in links) of each block outside asides, in page order.
 
     The main heading often links to its own page; it counts as unlinked.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, in an aside
+    stack: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]  # tag, path, the asides around it
+    found: list[tuple[tuple[int, ...], tuple[str, str, float]]] = []
+    articles: set[tuple[int, ...]] = set()  # the asides around each article or main heading
+    forms: set[tuple[int, ...]] = set()  # and around each paragraph that stands in a form
     text: list[str] = []
-    linked, links, at, path = 0, 0, 0, ""
+    linked, links, at, asides = 0, 0, 0, 0
 
-    def finished() -> list[tuple[str, str, float]]:
+    def finish() -> None:
         nonlocal linked
         words = " ".join("".join(text).split())
-        share, linked = 0 if stack[-1][0] == "h1" else linked / max(1, sum(map(len, text))), 0
+        tag, path, around = stack[-1]
+        if words:
+            found.append((around, (path, words, 0 if tag == "h1" else linked / max(1, sum(map(len, text))))))
+        linked = 0
         text.clear()
-        return [(path, words, share)] if words else []
 
     while at < len(html):
-        found = TOKEN.search(html, at)
-        piece = unescape(html[at:found.start() if found else len(html)])
-        if piece and not stack[-1][2]:
+        token = TOKEN.search(html, at)
+        piece = unescape(html[at:token.start() if token else len(html)])
+        if piece:
             text.append(piece)
             linked += len(piece) if links else 0
-        if not found:
+        if not token:
             break
-        at = found.end()
-        closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
+        at = token.end()
+        closing, tag = token[1], (token[2] or "").lower()
         if not tag:
             continue
         if tag in RAW and not closing:
@@ -98,9 +116,9 @@ def blocks(html: str) -> Iterator[tuple[str, str, float]]:
         elif tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
-            text.append(" " if not stack[-1][2] else "")
+            text.append(" ")
         elif tag == "hr" or tag in BLOCKS:
-            yield from finished()
+            finish()
             if tag in EMPTY:
                 continue
             if closing:
@@ -109,13 +127,35 @@ def blocks(html: str) -> Iterator[tuple[str, str, float]]:
             else:
                 while stack[-1][0] in ENDS.get(tag, ()):
                     stack.pop()
-                outer, hidden = stack[-1][1:]
+                path, around = stack[-1][1:]
+                attributes = attribute_values(token[3]) if "=" in token[3] else {}
                 if tag in HOLDERS:
-                    kind = re.sub(r"\d+", "0", ".".join(sorted(value(CLASS.search(attributes)).lower().split())))
-                    outer = f"{outer}/{tag}.{kind}" if kind else f"{outer}/{tag}"
-                stack.append((tag, outer, hidden or aside(tag, attributes)))
-            path, links = stack[-1][1], 0
-    yield from finished()
+                    kind = re.sub(r"\d+", "0", ".".join(sorted(attributes.get("class", "").lower().split())))
+                    path = f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}"
+                if aside(tag, attributes, tag == "header" and any(outer == "article" for outer, _, _ in stack)):
+                    asides += 1
+                    around = (*around, asides)
+                stack.append((tag, path, around))
+                if tag in ("article", "h1"):
+                    articles.add(around)
+                elif tag == "p" and any(outer == "form" for outer, _, _ in stack):
+                    forms.add(around)
+            links = 0
+    finish()
+    return outside_asides(found, articles or forms)
+
+
+def outside_asides(found: list[tuple[tuple[int, ...], tuple[str, str, float]]], articles: set[tuple[int, ...]]) -> list[tuple[str, str, float]]:
+    """The blocks outside asides; where all articles stand in asides, those around most of the prose are none."""
+    size: dict[tuple[int, ...], float] = defaultdict(float)
+    for around, block in found:
+        size[around] += prose([block])
+    released: set[int] = set()
+    if articles and () not in articles:
+        most = max(sorted(articles), key=lambda around: size[around])
+        if size[most] > size[()]:
+            released.update(most)
+    return [block for around, block in found if released.issuperset(around)]
 
 
 def prose(found: list[tuple[str, str, float]]) -> float:
@@ -144,7 +184,7 @@ def votes(pages: DataFrame) -> DataFrame:
     """(host, path, score): the best container of each page that has prose, and how much."""
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages = (list(blocks(html.as_py() or "")) for html in batch["html"])
+            pages = (blocks(html.as_py() or "") for html in batch["html"])
             best = [(best_container(found), prose(found)) for found in pages]
             out = pa.record_batch([batch["host"], pa.array([p for p, _ in best], pa.string()),
                                    pa.array([s for _, s in best], pa.float64())], ["host", "path", "score"])
@@ -162,7 +202,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text_under(list(blocks(html.as_py() or "")), path.as_py()) for html, path in zip(batch["html"], batch["path"])]
+            texts = [text_under(blocks(html.as_py() or ""), path.as_py()) for html, path in zip(batch["html"], batch["path"])]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
     own = pages.select("page_id", "url", "html", host("url").alias("host"))
     return own.join(host_paths(pages), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
