@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import date_of_epoch_seconds
+from tidemark.operators.baskets import bought_with
 from tidemark.operators.detectors import click_blacklist, passing_clicks, unpaid_orders
 from tidemark.operators.joins import reconcile, unmatched_sides
 from tidemark.operators.sequences import next_step_outcomes
@@ -100,6 +101,20 @@ FROM v LEFT JOIN behavior_log b ON b.item_id = v.item_id AND b.user_id = v.user_
 GROUP BY v.item_id
 """
 
+def bought_together(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per item, the three other items bought by the greatest number of its buyers."""
+    bought = load_table(spark, table_dir, "behavior_log", BEHAVIOR_SCHEMA).where("behavior = 'buy'")
+    return bought_with(bought, "user_id", "item_id").withColumnRenamed("other", "other_item_id")
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM behavior_log WHERE behavior = 'buy'),
+pairs AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS buyers
+          FROM b a JOIN b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY buyers DESC, other_item_id) AS rank, other_item_id, buyers
+FROM pairs QUALIFY rank <= 3
+"""
+
 VIEWS_SQL = """
 views AS (
   SELECT user_id, item_id, ts, ts * 1000 AS ts_ms FROM behavior_log
