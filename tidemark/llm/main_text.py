@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
 from tidemark.llm.urls import host
 
 #: A comment, a tag with its attributes, or a declaration. Quotes count only right after an equals sign.
@@ -205,5 +206,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
             texts = [text_under(blocks(html.as_py() or ""), path.as_py()) for html, path in zip(batch["html"], batch["path"])]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
     own = pages.select("page_id", "url", "html", host("url").alias("host"))
-    return own.join(host_paths(pages), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    paths = stored(host_paths(pages), "host-paths")  # of known size: while they are few, no page is shuffled
+    return own.join(paths, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
         read, "page_id long, url string, text string")
