@@ -100,14 +100,15 @@ def running_sum_by_area(spark: SparkSession, table_dir: str) -> DataFrame:
     return summed.select("partition", "offset", "DQBM", F.col("total").cast("decimal(38,0)"))
 
 
-def capacity_flags(points: DataFrame) -> DataFrame:
+def capacity_flags(points: DataFrame, *also: str) -> DataFrame:
     """Points in the audit region billing more than 1000 and more than 400
-    times their capacity; JFDL and JFRL returned with two decimals."""
+    times their capacity; JFDL and JFRL returned with two decimals, and the
+    columns ``also`` as they are."""
     jfdl, jfrl = lenient_decimal("JFDL"), lenient_decimal("JFRL")
     flagged = points.where((F.col("DQBM") == AUDIT_REGION) & (jfdl > AUDIT_FLOOR)
                            & (jfdl > jfrl * AUDIT_FACTOR))
     return flagged.select("GZDBH", "DQBM", jfdl.cast("decimal(20,2)").alias("JFDL"),
-                          jfrl.cast("decimal(20,2)").alias("JFRL"))
+                          jfrl.cast("decimal(20,2)").alias("JFRL"), *also)
 
 
 def capacity_audit(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -156,12 +157,8 @@ def asset_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def audit_with_asset_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Capacity-audit hits, each with its greatest meter asset number."""
-    points = metering_points(spark, table_dir)
-    flagged = capacity_flags(points)
-    keys = points.select("GZDBH", "JLDBH", "DFNY", "DQBM")
-    enriched = _asset_numbers(spark, table_dir, keys)
-    return flagged.join(enriched.select("GZDBH", "max_zcbh"), "GZDBH", "left").select(
-        "GZDBH", "DQBM", "JFDL", "JFRL", "max_zcbh")
+    flagged = capacity_flags(metering_points(spark, table_dir), "JLDBH", "DFNY")
+    return _asset_numbers(spark, table_dir, flagged).select("GZDBH", "DQBM", "JFDL", "JFRL", "max_zcbh")
 
 
 def scan_where_points(spark: SparkSession, table_dir: str) -> DataFrame:
