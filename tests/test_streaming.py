@@ -4,6 +4,7 @@ and its final output must equal the batch job over the whole input."""
 
 import shutil
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -89,3 +90,22 @@ def test_reconciliation_restart_equals_batch(spark, sf_dir, tmp_path):
         result = streams.payment_reconciliation_stream(spark, str(tmp_path), run_id="restart-reconcile",
                                                        close=i == len(bounds) - 1, max_files=1)
     assert rows_of(result) == rows_of(behaviour.payment_reconciliation(spark, sf_dir))
+
+
+def test_reconciliation_keeps_only_waiting_transactions(spark, tmp_path):
+    from tidemark.session import job_folder
+
+    # Made-up transactions: the receipt of "far" comes an hour after its payment.
+    parts = [([("1", "pay", "near", 100), ("2", "pay", "far", 100), ("3", "pay", "twice", 101), ("3", "pay", "twice", 100)],
+              [("near", "card", 100_500), ("alone", "card", 101_000)]),
+             ([("4", "pay", "last", 3_700)], [("far", "card", 3_700_000), ("twice", "card", 3_700_000)])]
+    for i, (orders, receipts) in enumerate(parts):
+        end = ".parquet" if i == 0 else f".part-{i}.parquet"
+        pd.DataFrame(orders, columns=["order_id", "action", "tx_id", "ts"]).to_parquet(tmp_path / f"order_events{end}", index=False)
+        pd.DataFrame(receipts, columns=["tx_id", "pay_channel", "ts"]).to_parquet(tmp_path / f"receipts{end}", index=False)
+        found = streams.payment_reconciliation_stream(spark, str(tmp_path), run_id="waiting-only", close=i == 1)
+    assert rows_of(found) == [("alone", None, 101_000, "receipt_only"), ("far", 100_000, 3_700_000, "apart"), ("last", 3_700_000, None, "pay_only"),
+                              ("near", 100_000, 100_500, "matched"), ("twice", 100_000, 3_700_000, "apart")]
+    waiting = spark.read.parquet(f"{job_folder(spark, 'payment_reconciliation_stream', 'waiting-only')}/waiting")
+    kept = {v: {r.tx_id for r in waiting.where(f"v = {v}").collect()} for v in (0, 1)}
+    assert kept == {0: {"near", "far", "twice", "alone"}, 1: {"last", "far", "twice"}}

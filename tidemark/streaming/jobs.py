@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.durations import to_ms
+from tidemark.operators.joins import reconciled_outcome
 from tidemark.operators.topk import top_n
+from tidemark.plans.behaviour import RECONCILE_TOLERANCE_MS
 from tidemark.sources.files import behavior_rows
 from tidemark.streaming.replay import END_OF_INPUT_TS_S, Replay, bounded_delay_time, in_order_time
+from tidemark.streaming.replicas import VersionedSnapshots
 
 VIEW = "pv"
+BEFORE_ALL_TIMES = -(1 << 62)
 
 
 def _per_batch(sink: str):
@@ -28,6 +33,16 @@ def _read_batches(spark: SparkSession, sink: str, columns: list[str]) -> DataFra
     return spark.read.parquet(sink).select(*columns)
 
 
+def _watermark(rows: DataFrame, ts_ms: str, delay: str) -> int:
+    """Epoch ms that trail the greatest ``ts_ms`` by ``delay``; before all times when there is none.
+
+    The row with the greatest time is never behind its own watermark, so what
+    a job keeps of the rows ahead of the watermark is enough to find it again.
+    """
+    latest = rows.agg(F.max(ts_ms)).first()[0]
+    return BEFORE_ALL_TIMES if latest is None else latest - to_ms(delay)
+
+
 def _closed_window_ranking(spark: SparkSession, replay: Replay, rows: DataFrame, item: str, measure: str,
                            size: str, slide: str, delay: str, n: int = 3) -> DataFrame:
     """Counts per item and sliding window as a streaming aggregation in append
@@ -196,39 +211,45 @@ def order_outcomes_stream(spark: SparkSession, table_dir: str, run_id: str | Non
 
 
 def payment_reconciliation_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,
-                     close: bool = True, max_files: int | None = None) -> DataFrame:
+                     close: bool = True, max_files: int | None = None, delay: str = "5 seconds") -> DataFrame:
     """Payments and receipts reconciled as both streams arrive; unmatched
-    payments and unmatched receipts go to their own outputs. The result is the
-    last report per transaction."""
-    from tidemark.streaming.stateful import RECONCILE_OUTPUT, RECONCILE_STATE, reconciler
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    from pyspark.sql import Window
+    payments and unmatched receipts go to their own outputs.
 
+    A transaction waits with its earliest payment and receipt until the
+    watermark has passed its last row by the tolerance. It is then reported
+    and no longer kept: should its other side come later, that is reported
+    too, and the result joins all reports of a transaction. Waiting
+    transactions are kept as a snapshot version per micro-batch.
+    """
     replay = Replay(spark, "payment_reconciliation_stream", run_id)
     pays = (replay.table_stream(table_dir, "order_events", max_files)
                   .where((F.col("action") == "pay") & F.col("tx_id").isNotNull())
-                  .select("tx_id", F.lit("pay").alias("side"), (F.col("ts") * 1000).alias("ts_ms")))
+                  .select("tx_id", (F.col("ts") * 1000).alias("pay_ts")))
     receipts = replay.with_end_marker(replay.table_stream(table_dir, "receipts", max_files),
                                       {"tx_id": "\u0000end-of-input", "ts": END_OF_INPUT_TS_S * 1000}, close)
-    receipts = receipts.select("tx_id", F.lit("receipt").alias("side"), F.col("ts").alias("ts_ms"))
-    both = bounded_delay_time(pays.unionByName(receipts).withColumn("event_time", F.timestamp_millis("ts_ms")),
-                              "event_time", "5 seconds")
-    out = both.groupBy("tx_id").applyInPandasWithState(
-        reconciler(1000), RECONCILE_OUTPUT, RECONCILE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    both = pays.unionByName(receipts.select("tx_id", F.col("ts").alias("receipt_ts")), allowMissingColumns=True)
+    both = both.withColumn("latest", F.coalesce("pay_ts", "receipt_ts"))
+    waiting = VersionedSnapshots(spark, replay.sink("waiting"), lambda: spark.createDataFrame([], both.schema))
     reports = replay.sink("reports")
+    earliest = [F.min("pay_ts").alias("pay_ts"), F.min("receipt_ts").alias("receipt_ts")]
+    outcome = reconciled_outcome(RECONCILE_TOLERANCE_MS).alias("outcome")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{reports}/batch={batch_id}")
-
-    replay.run(out.writeStream.outputMode("append").foreachBatch(write))
-    rows = spark.read.parquet(reports)
-    latest = Window.partitionBy("tx_id").orderBy(F.desc("batch_id"))
-    last = (rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-                .select("tx_id", "pay_ts", "receipt_ts", "outcome"))
+        before = waiting.version(batch_id - 1)
+        passed = _watermark(before, "latest", delay)
+        rows = before.unionByName(batch.where(F.col("latest") > passed))
+        passed = _watermark(rows, "latest", delay)
+        known = rows.groupBy("tx_id").agg(*earliest, F.max("latest").alias("latest"))
+        settled = F.col("latest") + RECONCILE_TOLERANCE_MS <= passed
+        known.where(settled).select("tx_id", "pay_ts", "receipt_ts", outcome).write.mode("overwrite").parquet(
+            f"{reports}/batch_id={batch_id}")
+        waiting.write(known.where(~settled), batch_id)
+
+    replay.run(both.writeStream.foreachBatch(write))
+    found = spark.read.parquet(reports).groupBy("tx_id").agg(*earliest).select("tx_id", "pay_ts", "receipt_ts", outcome)
     for side, alone in (("unmatched_pays", "pay_only"), ("unmatched_receipts", "receipt_only")):
-        last.where(F.col("outcome").isin(alone, "apart")).write.mode("overwrite").parquet(replay.sink(side))
-    return last
+        found.where(F.col("outcome").isin(alone, "apart")).write.mode("overwrite").parquet(replay.sink(side))
+    return found
 
 
 def graded_runs_stream(spark: SparkSession, table_dir: str, run_id: str | None = None,

@@ -40,69 +40,6 @@ ORDER_OUTPUT = StructType([
 ])
 
 
-RECONCILE_STATE = StructType([
-    StructField("pay_ts", LongType()),
-    StructField("receipt_ts", LongType()),
-    StructField("reported", StringType()),
-])
-RECONCILE_OUTPUT = StructType([
-    StructField("tx_id", StringType()),
-    StructField("pay_ts", LongType()),
-    StructField("receipt_ts", LongType()),
-    StructField("outcome", StringType()),
-])
-
-
-def reconciler(tolerance_ms: int):
-    """Per transaction: keep the earliest payment and receipt times. A pair is
-    reported once both times are settled (the watermark has passed both); a
-    lone side is released as unmatched once the watermark passes its time
-    plus the tolerance. A partner arriving after a release reports the pair
-    again, which supersedes the release. The two times stay in state so a
-    transaction is never reported twice the same way."""
-
-    def outcome(p, r):
-        if p is None:
-            return "receipt_only"
-        if r is None:
-            return "pay_only"
-        return "matched" if abs(r - p) <= tolerance_ms else "apart"
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (tx_id,) = key
-        p = r = None
-        reported = None
-        if state.exists:
-            p, r, reported = state.get
-        if not state.hasTimedOut:
-            for pdf in batches:
-                side = pdf["side"].to_numpy()
-                ts = pdf["ts_ms"].to_numpy()
-                pays, recs = ts[side == "pay"], ts[side == "receipt"]
-                if len(pays):
-                    p = int(pays.min()) if p is None else min(p, int(pays.min()))
-                if len(recs):
-                    r = int(recs.min()) if r is None else min(r, int(recs.min()))
-        wm = state.getCurrentWatermarkMs()
-        if p is not None and r is not None:
-            due = max(p, r)
-        else:
-            due = (p if p is not None else r) + tolerance_ms
-        now = outcome(p, r)
-        out = None
-        if due <= wm:
-            if reported != now:
-                out = pd.DataFrame([(tx_id, p, r, now)], columns=[f.name for f in RECONCILE_OUTPUT])
-                reported = now
-        else:
-            state.setTimeoutTimestamp(int(due))
-        state.update((p, r, reported))
-        if out is not None:
-            yield out
-
-    return step
-
-
 RUNS_STATE = StructType([
     StructField("ts", ArrayType(LongType())),
     StructField("value", ArrayType(LongType())),
