@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import sliding_count
+from tidemark.functions import floor_to, pane_window_ends
+from tidemark.functions.durations import to_ms
+from tidemark.operators.windows import merge_panes, pane_aggregate
 
 REPORT_RULE = "=" * 33  # separator line of the ranking report: 33 '=' characters
 
@@ -28,11 +32,52 @@ def hot_items(views: DataFrame, ts_ms: str | Column, item: str = "item_id", n: i
               measure: str = "views") -> DataFrame:
     """The ``n`` most frequent ``item`` values per sliding window:
     ``window_end, rank, item, measure``."""
-    counts = sliding_count(views, ts_ms, [item], size, slide, name=measure, many_keys=True)
+    panes = pane_aggregate(views, ts_ms, [item], size, slide, {measure: F.count(F.lit(1))})
+    return rank_panes(panes, item, n, size, slide, measure)
+
+
+def rank_panes(panes: DataFrame, item: str, n: int, size: str | int, slide: str | int, measure: str) -> DataFrame:
+    """:func:`hot_items` from counts per item and pane (``_pane, item, measure``)."""
+    counts = merge_panes(contenders(panes, item, n, size, slide, measure), [item], size, slide, {measure: F.sum(measure)})
     return top_n(counts, "window_end", measure, item, n).select(
         "window_end", F.col("rank").cast("int").alias("rank"), item, measure)
 
 
+def contenders(panes: DataFrame, item: str, n: int, size: str | int, slide: str | int, measure: str) -> DataFrame:
+    """The panes of items that can be among the ``n`` first of a window around them.
+
+    Time is cut into parts so short that every window holds a whole one. The
+    ``n``-th item of that part has at least this count in the window, so an
+    item ranked behind it even with all its counts of the windows around a
+    pane is in none of their rankings, and its pane need not be expanded into
+    windows. Panes near a part with fewer than ``n`` items all stay.
+    """
+    size_ms, slide_ms = to_ms(size), to_ms(slide)
+    pane_ms = gcd(size_ms, slide_ms)
+    part_ms = max(pane_ms, min(size_ms // 2, size_ms - slide_ms + pane_ms) // pane_ms * pane_ms)
+
+    def place(count: str) -> Column:
+        return F.struct((-F.col(count)).alias("count"), F.col(item).alias("item"))  # the first in rank is the least
+
+    # Both uses below read this one shuffle. Its partitions are numbered, so that small ones are not merged:
+    # counted rows take far more memory than shuffled ones.
+    panes = panes.repartition(int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), item)
+    parts = panes.groupBy(floor_to("_pane", part_ms).alias("_part"), item).agg(F.sum(measure).alias(measure))
+    nth = top_n(parts, "_part", measure, item, n).where(F.col("rank") == n)
+    windows = nth.select(F.explode(pane_window_ends("_part", part_ms, size_ms, slide_ms)).alias("end"),
+                         place(measure).alias("_last")).groupBy("end").agg(F.min("_last").alias("_last"))
+    touched = F.sequence(floor_to(F.col("end") - size_ms, part_ms), floor_to(F.col("end") - 1, part_ms), F.lit(part_ms).cast("long"))
+    around = (floor_to(F.col("_part") + part_ms - 1, slide_ms) - floor_to(F.col("_part") - size_ms, slide_ms)) / slide_ms
+    last = (windows.select(F.explode(touched).alias("_part"), "_last").groupBy("_part")
+                   .agg(F.max("_last").alias("_last"), F.count(F.lit(1)).alias("_windows"))
+                   .where(F.col("_windows") == around).drop("_windows"))
+    near = Window.partitionBy(item).orderBy("_pane").rangeBetween(pane_ms - size_ms, size_ms - pane_ms)
+    counted = panes.withColumn("_most", F.sum(measure).over(near)).withColumn("_part", floor_to("_pane", part_ms))
+    # One row per part of the time covered, however many rows and items there are.
+    judged = counted.join(F.broadcast(last), "_part", "left")
+    return judged.where(F.col("_last").isNull() | (place("_most") <= F.col("_last"))).select("_pane", item, measure)
+
+
 def ranking_report(top: DataFrame, item: str = "item_id", measure: str = "views",
                    label: str = "ItemViewCount") -> DataFrame:
     """One text block per window, ranks in ascending order:

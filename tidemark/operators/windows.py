@@ -72,32 +72,39 @@ def mean_of(total: str, count: str) -> Column:
 
 def sliding_aggregate(df: DataFrame, ts_ms: str | Column, keys: Sequence[str],
                       size: str | int, slide: str | int,
-                      partials: dict[str, Column], merges: dict[str, Column], many_keys: bool = False) -> DataFrame:
+                      partials: dict[str, Column], merges: dict[str, Column]) -> DataFrame:
     """Aggregate per key and sliding window, through panes.
 
     ``partials`` aggregates rows of one pane; ``merges`` combines the pane
     results of one window (they refer to the partial names). Both must form a
     decomposable aggregate: count then sum, sum then sum, min then min, ...
-    With ``many_keys`` the pane results are dealt by key before they are
-    expanded into windows, so each moves once and not once per window.
     """
+    return merge_panes(pane_aggregate(df, ts_ms, keys, size, slide, partials), keys, size, slide, merges)
+
+
+def pane_aggregate(df: DataFrame, ts_ms: str | Column, keys: Sequence[str], size: str | int, slide: str | int,
+                   partials: dict[str, Column]) -> DataFrame:
+    """Aggregate per key and pane, with the pane's start as ``_pane``."""
+    pane_ms = gcd(to_ms(size), to_ms(slide))
+    return (df.groupBy(floor_to(_ms(df, ts_ms), pane_ms).alias("_pane"), *keys)
+              .agg(*[c.alias(n) for n, c in partials.items()]))
+
+
+def merge_panes(panes: DataFrame, keys: Sequence[str], size: str | int, slide: str | int,
+                merges: dict[str, Column]) -> DataFrame:
+    """Combine pane results into those of the sliding windows: ``window_end, *keys, ...``."""
     size_ms, slide_ms = to_ms(size), to_ms(slide)
-    pane_ms = gcd(size_ms, slide_ms)
-    panes = (df.groupBy(floor_to(_ms(df, ts_ms), pane_ms).alias("_pane"), *keys)
-               .agg(*[c.alias(n) for n, c in partials.items()]))
-    panes = panes.repartition(*keys) if many_keys else panes
-    expanded = panes.select(
-        F.explode(pane_window_ends("_pane", pane_ms, size_ms, slide_ms)).alias("window_end"),
-        *keys, *partials.keys())
-    return expanded.groupBy("window_end", *keys).agg(*[c.alias(n) for n, c in merges.items()])
+    ends = pane_window_ends("_pane", gcd(size_ms, slide_ms), size_ms, slide_ms)
+    return (panes.withColumn("window_end", F.explode(ends)).groupBy("window_end", *keys)
+                 .agg(*[c.alias(n) for n, c in merges.items()]))
 
 
 def sliding_count(df: DataFrame, ts_ms: str | Column, keys: Sequence[str],
                   size: str | int = "10 seconds", slide: str | int = "2 seconds",
-                  name: str = "n", many_keys: bool = False) -> DataFrame:
+                  name: str = "n") -> DataFrame:
     """Rows per key in sliding windows: ``window_end, *keys, n``."""
     return sliding_aggregate(df, ts_ms, keys, size, slide,
-                             {name: F.count(F.lit(1))}, {name: F.sum(name)}, many_keys)
+                             {name: F.count(F.lit(1))}, {name: F.sum(name)})
 
 
 def sliding_sum(df: DataFrame, ts_ms: str | Column, keys: Sequence[str], value: str,
