@@ -109,3 +109,18 @@ def test_reconciliation_keeps_only_waiting_transactions(spark, tmp_path):
     waiting = spark.read.parquet(f"{job_folder(spark, 'payment_reconciliation_stream', 'waiting-only')}/waiting")
     kept = {v: {r.tx_id for r in waiting.where(f"v = {v}").collect()} for v in (0, 1)}
     assert kept == {0: {"near", "far", "twice", "alone"}, 1: {"last", "far", "twice"}}
+
+
+@pytest.mark.parametrize("table,ts,time,stream,item", [
+    ("behavior_log", "ts", None, streams.hot_items_stream, "item_id"),
+], ids=["hot_items_stream"])
+def test_ranking_keeps_one_count_per_open_pane(spark, sf_dir, tmp_path, table, ts, time, stream, item):
+    from tidemark.session import job_folder
+
+    for path, frame in split_by_time(f"{sf_dir}/{table}.parquet", tmp_path, table, ts, parts=2, key=time):
+        frame.to_parquet(path, index=False)
+        stream(spark, str(tmp_path), run_id="open-panes", close=False)
+    panes = spark.read.parquet(f"{job_folder(spark, stream.__name__, 'open-panes')}/panes").select("v", "_pane", item, "latest").toPandas()
+    closed = panes[panes.v == 0].latest.max() - 2_000
+    assert not panes.duplicated(["v", "_pane", item]).any()
+    assert panes[panes.v == 0]._pane.min() + 3_600_000 <= closed < panes[panes.v == 1]._pane.min() + 3_600_000

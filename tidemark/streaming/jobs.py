@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.durations import to_ms
 from tidemark.operators.joins import reconciled_outcome
-from tidemark.operators.topk import top_n
+from tidemark.operators.topk import rank_panes
+from tidemark.operators.windows import pane_aggregate
 from tidemark.plans.behaviour import RECONCILE_TOLERANCE_MS
 from tidemark.sources.files import behavior_rows
 from tidemark.streaming.replay import END_OF_INPUT_TS_S, Replay, bounded_delay_time, in_order_time
@@ -45,21 +46,31 @@ def _watermark(rows: DataFrame, ts_ms: str, delay: str) -> int:
 
 def _closed_window_ranking(spark: SparkSession, replay: Replay, rows: DataFrame, item: str, measure: str,
                            size: str, slide: str, delay: str, n: int = 3) -> DataFrame:
-    """Counts per item and sliding window as a streaming aggregation in append
-    mode (a window's counts are emitted in the one micro-batch where the
-    watermark passes its end), ranked per micro-batch by a batch top-n."""
-    counts = (bounded_delay_time(rows, "ts", delay)
-              .groupBy(F.window("ts", size, slide), item)
-              .agg(F.count(F.lit(1)).alias(measure)))
+    """The ``n`` most frequent items per sliding window, put out in the one
+    micro-batch where the watermark passes the window's end.
+
+    Between batches the counts per item and pane are kept as a snapshot
+    version per batch, one row per pane and not one per window. A row that
+    comes late still counts in those of its windows that are open.
+    """
+    def counted(some: DataFrame) -> DataFrame:
+        ts_ms = F.unix_millis("ts")
+        return pane_aggregate(some, ts_ms, [item], size, slide, {measure: F.count(F.lit(1)), "latest": F.max(ts_ms)})
+
+    panes = VersionedSnapshots(spark, replay.sink("panes"), lambda: spark.createDataFrame([], counted(rows).schema))
     sink = replay.sink()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.unix_millis("window.end").alias("window_end"), item, measure)
-        ranked = top_n(closed, "window_end", measure, item, n)
-        ranked.select("window_end", F.col("rank").cast("int").alias("rank"), item, measure).write.mode(
-            "overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    replay.run(counts.writeStream.outputMode("append").foreachBatch(write))
+        before = panes.version(batch_id - 1)
+        closed = _watermark(before, "latest", delay)
+        still_open = before.unionByName(counted(batch)).where(F.col("_pane") + to_ms(size) > closed)
+        panes.write(still_open.groupBy("_pane", item).agg(F.sum(measure).alias(measure), F.max("latest").alias("latest")), batch_id)
+        now = panes.version(batch_id)
+        ranked = rank_panes(now.drop("latest"), item, n, size, slide, measure)
+        due = (F.col("window_end") > closed) & (F.col("window_end") <= _watermark(now, "latest", delay))
+        ranked.where(due).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    replay.run(rows.select("ts", item).writeStream.foreachBatch(write))
     return _read_batches(spark, sink, ["window_end", "rank", item, measure])
 
 
