@@ -113,7 +113,9 @@ def test_reconciliation_keeps_only_waiting_transactions(spark, tmp_path):
 
 @pytest.mark.parametrize("table,ts,time,stream,item", [
     ("behavior_log", "ts", None, streams.hot_items_stream, "item_id"),
-], ids=["hot_items_stream"])
+    ("access_log", "line", lambda line: pd.to_datetime(str(line).partition(" - - ")[2][:19], format="%d/%m/%Y:%H:%M:%S", errors="coerce"),
+     streams.hot_urls_stream, "url"),
+], ids=["hot_items_stream", "hot_urls_stream"])
 def test_ranking_keeps_one_count_per_open_pane(spark, sf_dir, tmp_path, table, ts, time, stream, item):
     from tidemark.session import job_folder
 
