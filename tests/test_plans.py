@@ -41,7 +41,7 @@ def test_hot_items_limit_per_task_before_shuffle(spark, sf_dir):
     assert "EqualTo(behavior,pv)" in plan
 
 
-@pytest.mark.parametrize("job", [behaviour.ranking_report_job], ids=["ranking_report"])
+@pytest.mark.parametrize("job", [behaviour.ranking_report_job, behaviour.hot_urls_top3], ids=["ranking_report", "hot_urls_top3"])
 def test_rankings_drop_hopeless_counts_before_expanding_windows(spark, sf_dir, job):
     plan = plan_of(job(spark, sf_dir))  # the last operator comes first
     assert 0 < plan.find("Generate explode") < plan.find("_most")
