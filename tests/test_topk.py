@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
-from tidemark.operators.topk import contenders, hot_items
+from tidemark.operators.topk import contenders, dealt, hot_items, window_counts
 from tidemark.operators.windows import merge_panes, pane_aggregate
 
 
@@ -32,3 +32,19 @@ def test_only_contenders_are_expanded_into_windows(spark):
     kept = contenders(panes, "item", 3, "1 hour", "1 minute", "n").where("_pane between 7200000 and 28800000")
     assert {r.item for r in kept.select("item").distinct().collect()} == {0, 1, 2}
     assert merge_panes(kept, ["item"], "1 hour", "1 minute", {"n": F.sum("n")}).count() < panes.count()
+
+
+def test_an_item_gives_one_row_per_window_it_can_rank_in(spark):
+    # Item 1 is viewed twice a minute, item 2 once; a place behind two views of item 1 an hour is too low for item 2.
+    panes = spark.range(3_000).select((F.col("id") * 60_000).alias("_pane"), F.explode(F.expr("array(1L, 2L)")).alias("item"))
+    panes = panes.withColumn("n", 3 - F.col("item")).withColumn("_last", F.struct(F.lit(-100).cast("long").alias("count"), F.lit(1).cast("long").alias("item")))
+    counts = window_counts(panes, "item", "1 hour", "1 minute", "n", 6_000)
+    minutes = {(r.window_end // 60_000, r.item): r.n for r in counts.collect()}
+    assert counts.count() == len(minutes)
+    assert minutes == {(end, 1): 2 * min(end, 60, 3_060 - end) for end in range(50, 3_011)}
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    items = spark.range(10)
+    assert [dealt(items, rows, "1 hour", "5 minutes", "id").rdd.getNumPartitions() for rows in (10, 50_000_000, 300_000_000)] == [8, 51, 301]
+    assert dealt(items, 4_000_000, "1 hour", "1 minute", "id").rdd.getNumPartitions() == 21

@@ -193,7 +193,7 @@ def hot_urls_top3(spark: SparkSession, table_dir: str) -> DataFrame:
     """Three most requested URLs per one-hour window sliding by one minute."""
     requests = access_log(spark, table_dir).rows.withColumn("ts_ms", F.unix_millis("ts"))
     return hot_items(requests, "ts_ms", "url", n=3, size="1 hour", slide="1 minute",
-                     measure="hits")
+                     measure="hits", rows=load_table(spark, table_dir, "access_log").count())
 
 
 ACCESS_LOG_SQL = """
