@@ -46,7 +46,8 @@ def read_behavior(spark: SparkSession, table_dir: str, folder: str | None = None
 def hot_items_ranking(spark: SparkSession, table_dir: str) -> DataFrame:
     """Three most viewed items per one-hour window sliding by five minutes."""
     return hot_items(views(spark, table_dir), "ts_ms", "item_id", n=3,
-                     size="1 hour", slide="5 minutes", measure="views")
+                     size="1 hour", slide="5 minutes", measure="views",
+                     rows=load_table(spark, table_dir, "behavior_log", BEHAVIOR_SCHEMA).count())
 
 
 def hot_items_top3(spark: SparkSession, table_dir: str) -> DataFrame:
