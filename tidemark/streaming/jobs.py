@@ -8,13 +8,15 @@ output instead of duplicating it.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import floor_to
 from tidemark.functions.durations import to_ms
 from tidemark.operators.joins import reconciled_outcome
 from tidemark.operators.topk import rank_panes
-from tidemark.operators.windows import pane_aggregate
 from tidemark.plans.behaviour import RECONCILE_TOLERANCE_MS
 from tidemark.sources.files import behavior_rows
 from tidemark.streaming.replay import END_OF_INPUT_TS_S, Replay, bounded_delay_time, in_order_time
@@ -53,17 +55,18 @@ def _closed_window_ranking(spark: SparkSession, replay: Replay, rows: DataFrame,
     version per batch, one row per pane and not one per window. A row that
     comes late still counts in those of its windows that are open.
     """
-    def counted(some: DataFrame) -> DataFrame:
+    def single(some: DataFrame) -> DataFrame:
         ts_ms = F.unix_millis("ts")
-        return pane_aggregate(some, ts_ms, [item], size, slide, {measure: F.count(F.lit(1)), "latest": F.max(ts_ms)})
+        return some.select(floor_to(ts_ms, gcd(to_ms(size), to_ms(slide))).alias("_pane"), item,
+                           F.lit(1).cast("long").alias(measure), ts_ms.alias("latest"))
 
-    panes = VersionedSnapshots(spark, replay.sink("panes"), lambda: spark.createDataFrame([], counted(rows).schema))
+    panes = VersionedSnapshots(spark, replay.sink("panes"), lambda: spark.createDataFrame([], single(rows).schema))
     sink = replay.sink()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         before = panes.version(batch_id - 1)
         closed = _watermark(before, "latest", delay)
-        still_open = before.unionByName(counted(batch)).where(F.col("_pane") + to_ms(size) > closed)
+        still_open = before.unionByName(single(batch)).where(F.col("_pane") + to_ms(size) > closed)
         panes.write(still_open.groupBy("_pane", item).agg(F.sum(measure).alias(measure), F.max("latest").alias("latest")), batch_id)
         now = panes.version(batch_id)
         ranked = rank_panes(now.drop("latest"), item, n, size, slide, measure)
