@@ -159,6 +159,22 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert repeats(spark, texts) == expected
 
 
+def test_each_round_reads_only_the_texts_it_compares(spark, monkeypatch):
+    read, keep = [], repeated_passages.stored_alone
+
+    def watched(frame, name):
+        kept = keep(frame, name)
+        if name == "compared-texts":
+            read.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(repeated_passages, "stored_alone", watched)
+    texts = [words(f"lead{k}", 20) + words("line", 45) + words(f"pair{k // 2}", 6) + words(f"end{k}", 20) for k in range(24)]
+    alone = [words(f"alone{k}", 90) for k in range(30)]
+    assert repeats(spark, texts + alone) == {k: [(20, 51)] if k < 24 else [] for k in range(54)}
+    assert len(read) > 1 and read[0] <= 24 and read[1] < read[0]
+
+
 def test_pieces_round_trip(documents, rows):
     from sentencepiece import SentencePieceProcessor
 

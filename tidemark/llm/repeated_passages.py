@@ -11,7 +11,8 @@ Where the centre shares less than a passage, the text goes on under a longer
 mark: the token and the place where the shared run breaks off. Texts that
 share more with each other meet again there; those with nothing but a short
 line in common do not. Each text thus meets a few centres, never all texts of
-a group, and each round's shared runs are longer than the last one's.
+a group, and each round's shared runs are longer than the last one's. A round
+reads the texts that still take part in it, not the whole table.
 
 The hash functions leave a small chance of missing a near-equal passage of the
 least length. Word-for-word copies agree on all functions.
@@ -23,22 +24,19 @@ no passages. A repeat within one text alone does not count.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.pair_texts import with_texts
-from tidemark.llm.storage import stored, stored_alone, stored_for_now
-from tidemark.llm.words import BASE, mix, runs_of, shingles_by_text, signed
+from tidemark.llm.storage import stored, stored_alone
+from tidemark.llm.words import BASE, SPACED, mix, runs_of, shingles_by_text, signed, text_slices, word_bounds
 
 TOKEN_WORDS = 5
 #: Hash functions, and how many of them must agree on a stretch before texts are compared.
 HASHES, AGREE = 6, 2
-#: Hash functions whose windows are on disk at once.
-TOGETHER = 2
 #: Tokens in a mark, from the one with the smallest hash on; lines shorter than this bring no texts together.
 MARK_TOKENS = 3
 #: Tokens marked at once, or one text's, if it has more.
@@ -75,7 +73,7 @@ def compact_windows(order: np.ndarray, least: int) -> np.ndarray:
     return np.stack([around[0], places, around[1]], axis=1)[inner]
 
 
-def window_marks(tokens: np.ndarray, least: int, functions: range) -> tuple[np.ndarray, ...]:
+def window_marks(tokens: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """(mark, place, first, last) of the hash functions' windows over texts with a zero before, between and after them.
 
     Stretches of the least length that begin from first to last have the mark
@@ -83,7 +81,7 @@ def window_marks(tokens: np.ndarray, least: int, functions: range) -> tuple[np.n
     """
     runs = np.append(runs_of(tokens, MARK_TOKENS), np.zeros(MARK_TOKENS - 1, np.uint64))
     border, places, found = tokens == 0, np.arange(len(tokens), dtype=np.uint64), []
-    for seed in mix(np.array(functions, np.uint64) + np.uint64(1)):
+    for seed in mix(np.arange(1, HASHES + 1, dtype=np.uint64)):
         order = (tokens * (seed | np.uint64(1)) | (PLACE + np.uint64(1))) & ~PLACE
         order[border] = 0
         first, place, last = compact_windows(order | places, least).T
@@ -91,19 +89,16 @@ def window_marks(tokens: np.ndarray, least: int, functions: range) -> tuple[np.n
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def windows(texts: DataFrame, least: int, functions: range) -> DataFrame:
-    """(id, tokens, mark, place, first, last) of every text of ``least`` tokens or more; one row a text has its length alone."""
+def windows(texts: DataFrame, least: int) -> DataFrame:
+    """(id, mark, place, first, last) of every text of ``least`` tokens or more."""
     def marked(group: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         border = np.zeros(1, np.uint64)
         many = np.array([len(tokens) for _, tokens in group])
         starts = np.cumsum(many + 1) - many
-        mark, place, first, last = window_marks(np.concatenate([border, *(x for _, tokens in group for x in (tokens, border))]), least, functions)
+        mark, place, first, last = window_marks(np.concatenate([border, *(x for _, tokens in group for x in (tokens, border))]), least)
         text = np.searchsorted(starts, place, "right") - 1
-        ids = np.array([own for own, _ in group])
-        empty = pa.nulls(len(group), pa.int64())
-        columns = [np.concatenate([ids, ids[text]]), pa.concat_arrays([pa.array(many), pa.nulls(len(text), pa.int64())])]
-        columns += [pa.concat_arrays([empty, pa.array(x)]) for x in (signed(mark), *(x - starts[text] for x in (place, first, last)))]
-        return pa.record_batch([pa.array(x) for x in columns], ["id", "tokens", "mark", "place", "first", "last"])
+        columns = [np.array([own for own, _ in group])[text], signed(mark), *(x - starts[text] for x in (place, first, last))]
+        return pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["id", "mark", "place", "first", "last"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,13 +112,20 @@ def windows(texts: DataFrame, least: int, functions: range) -> DataFrame:
                     group, held = [], 0
             if group:
                 yield marked(group)
-    return texts.select("id", "text").mapInArrow(read, "id long, tokens long, mark long, place long, first long, last long")
+    return texts.select("id", "text").mapInArrow(read, "id long, mark long, place long, first long, last long")
+
+
+def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each text's number of tokens in place of the text."""
+    for batch in batches:
+        many = [np.diff(word_bounds(data, offsets, SPACED)[2]) for _, data, offsets in text_slices(batch["text"])]
+        tokens = np.concatenate([np.empty(0, np.int64), *many]) - TOKEN_WORDS + 1
+        yield pa.record_batch([batch["doc_id"], batch["id"], pa.array(tokens)], ["doc_id", "id", "tokens"])
 
 
 def centred(marks: DataFrame) -> DataFrame:
     """Rows of marks that several texts hold, with the smallest of their ids as ``centre``; the centre's own rows go."""
-    several = marks.groupBy("mark").agg(F.min("id").alias("centre"), F.max("id").alias("high")).where("centre < high")
-    return marks.join(several.drop("high").hint("shuffle_hash"), "mark").where("id != centre")
+    return marks.withColumn("centre", F.min("id").over(Window.partitionBy("mark"))).where("id != centre")
 
 
 def agreeing(own: DataFrame) -> DataFrame:
@@ -131,12 +133,27 @@ def agreeing(own: DataFrame) -> DataFrame:
 
     Windows of one function never share a stretch, so the windows over a stretch count the functions.
     """
-    steps = F.array_sort(F.flatten(F.transform("windows", lambda w: F.array(
-        F.struct(w["first"].alias("at"), F.lit(1).alias("step")), F.struct((w["last"] + 1).alias("at"), F.lit(-1).alias("step"))))))
-    most = F.aggregate(steps, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), lambda s, x: F.struct(
-        (s["now"] + x["step"]).alias("now"), F.greatest(s["most"], s["now"] + x["step"]).alias("most")), lambda s: s["most"])
-    pairs = own.groupBy("id", "centre").agg(F.collect_set(F.struct("mark", "place", "first", "last")).alias("windows"))
-    return pairs.where(most >= AGREE).select("id", "centre", F.expr("transform(windows, w -> struct(w.mark, w.place))").alias("marks"))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                kept = pc.greater_equal(pa.array(most_at_once(batch["windows"])), AGREE)
+                batch = batch.filter(kept)
+                ends, inner = batch["windows"].offsets, batch["windows"].values
+                marks = pa.StructArray.from_arrays([inner.field("mark"), inner.field("place")], ["mark", "place"])
+                yield pa.record_batch([batch["id"], batch["centre"], pa.ListArray.from_arrays(ends, marks)], ["id", "centre", "marks"])
+
+    return own.groupBy("id", "centre").agg(F.collect_set(F.struct("mark", "place", "first", "last")).alias("windows")).mapInArrow(
+        read, "id long, centre long, marks array<struct<mark: long, place: long>>")
+
+
+def most_at_once(lists: pa.ListArray) -> np.ndarray:
+    """The largest number of each list's first..last stretches that lie over one place; no list is empty."""
+    ends = lists.offsets.to_numpy().astype(np.int64)
+    first, last = (lists.values.field(k).to_numpy()[ends[0]:ends[-1]] for k in ("first", "last"))
+    row = np.repeat(np.arange(len(lists)), np.diff(ends)) << 32
+    # Sorted by list and place; the last bit tells a start from an end, which comes before it.
+    steps = np.sort(np.concatenate([(row + first) * 2 + 1, (row + last + 1) * 2]))
+    return np.maximum.reduceat(np.cumsum((steps & 1) * 2 - 1), 2 * (ends[:-1] - ends[0]))
 
 
 def longer_marks(tokens: np.ndarray, runs: np.ndarray, marks: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +206,8 @@ def chains(runs: np.ndarray, least: int) -> list[np.ndarray]:
         p, q, many = run
         band = (q - p) // (SLACK + 1)
         chain, repeated = None, False
-        for near in (latest.get(band), latest.get(band - 1), latest.get(band + 1)):
+        for other in (band, band - 1, band + 1):
+            near = latest.get(other)
             if near is None:
                 continue
             last_p, last_q, last_many = near[-1]
@@ -228,19 +246,19 @@ def common_passages(runs: np.ndarray, least: int, percent: int) -> tuple[list[tu
     for chain in chains(runs, least):
         p, q, many = chain.T
         shared = np.cumsum(many)
+        # Runs k to m share enough if gain[m] >= cost[k]; the last such m makes the longest part.
+        gain = (100 + percent) * shared - percent * (p + q + 2 * many)
+        cost = (100 + percent) * (shared - many) - percent * (p + q)
+        best = np.maximum.accumulate(gain[::-1])
+        last = len(chain) - 1 - np.searchsorted(best, cost)
+        ends = np.maximum(last, 0)
+        long = np.maximum(p[ends] + many[ends] - p, q[ends] + many[ends] - q) >= least
         parts: list[list[int]] = []  # first and last run
-        for k in range(len(chain) - 1):
-            both = shared[k:] - shared[k] + many[k]
-            in_a, in_b = p[k:] + many[k:] - p[k], q[k:] + many[k:] - q[k]
-            good = np.flatnonzero((np.maximum(in_a, in_b) >= least) & (100 * both >= percent * (in_a + in_b - both)))
-            if len(good) and good[-1]:
-                last = k + int(good[-1])
-                if parts and k <= parts[-1][1]:
-                    parts[-1][1] = max(parts[-1][1], last)
-                else:
-                    parts.append([k, last])
-                if last == len(chain) - 1:
-                    break  # later parts lie inside this one
+        for k in np.flatnonzero((last > np.arange(len(chain))) & long).tolist():
+            if parts and k <= parts[-1][1]:
+                parts[-1][1] = max(parts[-1][1], int(last[k]))
+            else:
+                parts.append([k, int(last[k])])
         found += [(int(p[k]), int(p[m] + many[m] - 1), int(q[k]), int(q[m] + many[m] - 1)) for k, m in parts]
     return outermost([f[:2] for f in found]), outermost([f[2:] for f in found])
 
@@ -256,42 +274,51 @@ def repeated_passages(documents: DataFrame, passage: int = 50, percent: int = 80
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple] = []
-            longer: list[tuple] = []
+            owners: list[int] = []
+            longer = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+            ids, others, ends = (x.to_numpy() for x in (batch["a"], batch["b"], batch["marks"].offsets))
+            marks, places = (batch["marks"].values.field(k).to_numpy() for k in ("mark", "place"))
             texts = zip(shingles_by_text(batch["a_text"], TOKEN_WORDS), shingles_by_text(batch["b_text"], TOKEN_WORDS))
             for (row, a), (_, b) in texts:
-                own, other = batch["a"][row].as_py(), batch["b"][row].as_py()
+                own, other = int(ids[row]), int(others[row])
                 runs = unbroken_runs(a, b)
                 in_a, in_b = common_passages(runs, least, percent)
                 found += [(own, *span, other) for span in in_a] + [(other, *span, own) for span in in_b]
-                mark, place = (batch["marks"][row].values.field(k).to_numpy() for k in (0, 1))
-                left = ~np.any([(first <= place) & (place <= last) for first, last in in_a], axis=0) if in_a else slice(None)
-                mark, place = longer_marks(a, runs, mark[left].view(np.uint64), place[left])
-                longer += zip([own] * len(mark), signed(mark).tolist(), place.tolist())
-            columns = [*zip(*(f + (None, None) for f in found), *((own, None, None, None, mark, place) for own, mark, place in longer))] or [[]] * 6
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["id", "first", "last", "other", "mark", "place"])
+                mark, place = (x[ends[row]:ends[row + 1]] for x in (marks, places))
+                if in_a:
+                    first, last = np.array(in_a).T
+                    left = np.append(-1, last)[np.searchsorted(first, place, "right")] < place
+                    mark, place = mark[left], place[left]
+                longer.append(longer_marks(a, runs, mark.view(np.uint64), place))
+                owners.append(own)
+            spans = np.array(found, np.int64).reshape(-1, 4).T
+            mark, place = (np.concatenate(x) for x in zip(*longer))
+            owner = np.repeat(np.array(owners, np.int64), [len(x) for x, _ in longer[1:]])
+            none = [pa.nulls(n, pa.int64()) for n in (len(mark), len(found))]
+            columns = [pa.array(np.concatenate([spans[0], owner])), *(pa.concat_arrays([pa.array(x), none[0]]) for x in spans[1:]),
+                       *(pa.concat_arrays([none[1], pa.array(x)]) for x in (signed(mark), place))]
+            yield pa.record_batch(columns, ["id", "first", "last", "other", "mark", "place"])
 
     texts = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("id"))
     rows = texts.select("doc_id", "id")
-    own = []
-    for k in range(0, HASHES, TOGETHER):
-        with stored_for_now(windows(texts, least, range(k, min(k + TOGETHER, HASHES))), "windows") as some:
-            if not own:
-                lengths = stored(some.where("mark is null").select("id", "tokens").distinct(), "lengths")
-            own.append(stored_alone(centred(some.where("mark is not null").drop("tokens")), "shared-marks"))
-    nodes = stored(rows.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("twin"), F.count("*").alias("copies"))
-                   .join(lengths, "id"), "texts")
-    sides = [nodes.select(F.col("id").alias(s), F.col("doc_id").alias(f"{s}_doc_id")) for s in "ab"]
-    pairs, found = agreeing(reduce(DataFrame.union, own)), None
-    while True:
-        pairs = stored_alone(pairs.withColumnsRenamed({"id": "a", "centre": "b"}).join(sides[0], "a").join(sides[1], "b"), "pairs")
-        if found is not None and pairs.isEmpty():
-            break
-        new = stored_alone(with_texts(pairs, texts).mapInArrow(
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    nodes = stored(texts.mapInArrow(lengths, f"doc_id {kind}, id long, tokens long").where(F.col("tokens") >= least).groupBy("id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("twin"), F.count("*").alias("copies"), F.min("tokens").alias("tokens")), "texts")
+    pairs = stored_alone(agreeing(stored_alone(centred(windows(texts, least)), "shared-marks")), "pairs")
+    ids = pairs.select(F.explode(F.array("id", "centre")).alias("key")).distinct()
+    one = nodes.join(ids, F.col("id") == F.col("key"), "left_semi").select(F.col("id").alias("key"), F.col("doc_id").alias("key_doc"))
+    held = texts.join(one, (F.col("id") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("key_doc"))).select("id", "text")
+    found = None
+    while found is None or not pairs.isEmpty():
+        held = stored_alone(held, "compared-texts")
+        sides = [held.select(F.col("id").alias(s), F.col("text").alias(f"{s}_text")) for s in "ab"]
+        new = stored_alone(pairs.withColumnsRenamed({"id": "a", "centre": "b"}).join(sides[0], "a").join(sides[1], "b").mapInArrow(
             compare, "id long, first long, last long, other long, mark long, place long"), "found")
         passages = new.where("mark is null").select("id", "first", "last", "other")
         found = passages if found is None else found.union(passages)
-        pairs = centred(new.where("mark is not null").select("id", "mark", "place")).groupBy("id", "centre").agg(
-            F.collect_set(F.struct("mark", "place")).alias("marks"))
+        pairs = stored_alone(centred(new.where("mark is not null").select("id", "mark", "place")).groupBy("id", "centre").agg(
+            F.collect_set(F.struct("mark", "place")).alias("marks")), "pairs")
+        held = held.join(pairs.select(F.explode(F.array("id", "centre")).alias("id")), "id", "left_semi")
     found = (found.join(nodes.select(F.col("id").alias("other"), F.col("doc_id").alias("other_doc_id")), "other").drop("other")
              .union(nodes.where("copies > 1").select("id", F.lit(0).cast("long"), F.col("tokens") - 1, "doc_id"))
              .groupBy("id", "first", "last").agg(F.min("other_doc_id").alias("other_doc_id")))
